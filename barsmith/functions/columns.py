@@ -50,10 +50,25 @@ def trailing(key: str, order: str, k: int) -> Window:
     return Window.partitionBy(key).orderBy(order).rowsBetween(-(k - 1), 0)
 
 
-def full_mean(x: Column, k: int, key: str = "symbol", order: str = "trade_date") -> Column:
-    """Mean of the last k rows, NULL until the frame holds k values."""
+# Prices and volumes are summed as decimals: a moving mean of cent prices is
+# then exact, so comparisons such as close > mean hold or fail exactly (flat
+# prices give equality, not a last-bit difference).
+EXACT = "decimal(24,6)"
+
+
+def exact(x: Column) -> Column:
+    return x.cast(EXACT)
+
+
+def full_mean_exact(x: Column, k: int, key: str = "symbol", order: str = "trade_date") -> Column:
+    """Exact decimal mean of the last k rows, NULL until the frame holds k values."""
     w = trailing(key, order, k)
-    return F.when(F.count(x).over(w) == k, F.avg(x).over(w))
+    return F.when(F.count(x).over(w) == k, F.avg(exact(x)).over(w))
+
+
+def full_mean(x: Column, k: int, key: str = "symbol", order: str = "trade_date") -> Column:
+    """Mean of the last k rows (exact, returned as double), NULL until the frame is full."""
+    return full_mean_exact(x, k, key, order).cast("double")
 
 
 def signum_int(x: Column) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import full_mean, safe_div, trailing
+from barsmith.functions.columns import full_mean, full_mean_exact, safe_div, trailing
 from barsmith.operators.recurrences import recurrence_pass
 from barsmith.sources.bars import CLEAN_BARS_CTE
 
@@ -38,6 +38,11 @@ def sma(k: int, x: str = "close") -> Column:
     return full_mean(F.col(x), k, KEY, ORDER)
 
 
+def sma_exact(k: int, x: str = "close") -> Column:
+    """The k-row mean as an exact decimal, for threshold comparisons."""
+    return full_mean_exact(F.col(x), k, KEY, ORDER)
+
+
 def trailing_returns(series: DataFrame, periods: Sequence[int] = (1, 3, 5, 10, 20)) -> DataFrame:
     cols = [ret_back(k).alias(f"ret_{k}d") for k in periods]
     return series.select(KEY, ORDER, *cols).withColumn("pct_chg", F.col("ret_1d") * 100.0)
@@ -63,9 +68,15 @@ def volume_ratios(series: DataFrame, periods: Sequence[int] = (5, 10, 20)) -> Da
     return series.select(KEY, ORDER, *volume_ratio_cols(periods))
 
 
+def surge_exact_col() -> Column:
+    """5-row over 20-row mean volume as a decimal; NULL before 20 rows or on zero volume."""
+    return F.try_divide(sma_exact(5, "volume"),
+                        F.when(sma_exact(20, "volume") != 0, sma_exact(20, "volume")))
+
+
 def surge_col() -> Column:
     """5-row mean volume over 20-row mean volume; NULL before 20 rows or on zero volume."""
-    return safe_div(sma(5, "volume"), sma(20, "volume"))
+    return surge_exact_col().cast("double")
 
 
 def volume_surge(series: DataFrame) -> DataFrame:

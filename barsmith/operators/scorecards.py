@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from barsmith.config import (DEFAULT_AS_OF, FUND_WEIGHTS, RISK, TECH_WEIGHTS, FundamentalWeights,
                              RiskRules, TechnicalWeights)
-from barsmith.functions.columns import safe_div
+from barsmith.functions.columns import exact, safe_div
 from barsmith.operators.fundamental_scores import (FUNDAMENTAL_SIGNALS, fund_weight_map,
                                                    fundamental_scores)
-from barsmith.operators.indicators import ret_back, sma, surge_col
+from barsmith.operators.indicators import ret_back, sma_exact, surge_exact_col
 from barsmith.operators.recurrences import recurrence_pass
 from barsmith.operators.signals import (macd_level_signal, macd_ternary_signal, rsi_signal,
                                         tech_weight_map, trend_signal, volume_signal,
@@ -58,8 +58,8 @@ def latest_signal_inputs(series: DataFrame, with_atr: bool) -> DataFrame:
     """Per symbol: last-row close, means, warm RSI-14, warm MACD, surge, 5-row return (ATR)."""
     outputs = ["rsi_14", "macd", "macd_signal", "macd_diff"] + (["atr_14"] if with_atr else [])
     rec = recurrence_pass(series, outputs)
-    frame = (rec.withColumn("ma20", sma(20)).withColumn("ma50", sma(50))
-             .withColumn("surge", surge_col()).withColumn("ret_5d", ret_back(5)))
+    frame = (rec.withColumn("ma20", sma_exact(20)).withColumn("ma50", sma_exact(50))
+             .withColumn("surge", surge_exact_col()).withColumn("ret_5d", ret_back(5)))
     cols = ["trade_date", "close", "ma20", "ma50", "rsi_14", "macd", "macd_signal",
             "macd_diff", "surge", "ret_5d"] + (["atr_14"] if with_atr else [])
     return _latest(frame, cols)
@@ -68,7 +68,7 @@ def latest_signal_inputs(series: DataFrame, with_atr: bool) -> DataFrame:
 def _tech_signals(ternary_macd: bool) -> dict[str, Column]:
     macd = (macd_ternary_signal(F.col("macd"), F.col("macd_signal"), F.col("macd_diff"))
             if ternary_macd else macd_level_signal(F.col("macd"), F.col("macd_signal")))
-    return {"trend": trend_signal(F.col("close"), F.col("ma20"), F.col("ma50"), -1),
+    return {"trend": trend_signal(exact(F.col("close")), F.col("ma20"), F.col("ma50"), -1),
             "rsi": rsi_signal(F.col("rsi_14")),
             "macd": macd,
             "volume": volume_signal(F.col("surge"), F.col("ret_5d"))}
@@ -189,10 +189,11 @@ def score_explanation(clean: DataFrame, profiles: DataFrame, as_of: dt.date = DE
     f = tech.join(fund.drop("trade_date", "close"), "symbol", "left")
     tw, fw = tech_weight_map(tech_weights), fund_weight_map(fund_weights)
     close, ma20, ma50 = F.col("close"), F.col("ma20"), F.col("ma50")
+    exact_close = exact(close)
     rsi = F.col("rsi_14")
-    trend_rule = (F.when(ma20.isNotNull() & (close > ma20) & (ma20 > ma50), "stacked_up")
-                  .when(ma20.isNotNull() & (close < ma20) & (ma20 < ma50), "stacked_down")
-                  .when(ma20.isNotNull() & (close > ma20), "above_ma20")
+    trend_rule = (F.when(ma20.isNotNull() & (exact_close > ma20) & (ma20 > ma50), "stacked_up")
+                  .when(ma20.isNotNull() & (exact_close < ma20) & (ma20 < ma50), "stacked_down")
+                  .when(ma20.isNotNull() & (exact_close > ma20), "above_ma20")
                   .otherwise("below_ma20"))
     rsi_rule = (F.when(rsi > 70, "overbought").when(rsi < 30, "oversold")
                 .when(rsi > 55, "strong").when(rsi < 45, "weak").otherwise("neutral"))

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.config import TECH_WEIGHTS, TechnicalWeights
-from barsmith.functions.columns import signum_int
-from barsmith.operators.indicators import ret_back, sma, surge_col
+from barsmith.functions.columns import exact, signum_int
+from barsmith.operators.indicators import ret_back, sma_exact, surge_exact_col
 from barsmith.operators.recurrences import recurrence_pass
 
 SIGNALS = ("trend", "rsi", "macd", "volume")
@@ -56,9 +56,10 @@ def macd_ternary_signal(line: Column, signal: Column, hist: Column) -> Column:
             .when((line < signal) & (hist < 0), -1).otherwise(0)).cast("int")
 
 
-def volume_signal(surge: Column, ret_5d: Column, threshold: float = 1.2) -> Column:
+def volume_signal(surge: Column, ret_5d: Column, threshold: str = "1.2") -> Column:
     """On a volume surge, the direction of the 5-row return; else 0."""
-    return (F.when((surge > threshold) & ret_5d.isNotNull(), signum_int(ret_5d))
+    return (F.when((surge > F.lit(threshold).cast("decimal(10,4)")) & ret_5d.isNotNull(),
+                   signum_int(ret_5d))
             .otherwise(0)).cast("int")
 
 
@@ -82,12 +83,17 @@ def tech_weight_map(w: TechnicalWeights = TECH_WEIGHTS) -> dict[str, float]:
 def backtest_signal_frame(series: DataFrame) -> DataFrame:
     """Series plus the inputs of the four backtest signals and the signals themselves."""
     rec = recurrence_pass(series, ["rsi_wilder", "dif", "dea"])
-    return (rec.withColumn("ma20", sma(20)).withColumn("ma50", sma(50))
-            .withColumn("surge", surge_col()).withColumn("ret_5d", ret_back(5))
-            .withColumn("trend", trend_signal(F.col("close"), F.col("ma20"), F.col("ma50"), 0))
-            .withColumn("rsi", rsi_signal(F.col("rsi_wilder")))
-            .withColumn("macd", macd_level_signal(F.col("dif"), F.col("dea")))
-            .withColumn("volume_sig", volume_signal(F.col("surge"), F.col("ret_5d"))))
+    frame = (rec.withColumn("_ma20", sma_exact(20)).withColumn("_ma50", sma_exact(50))
+             .withColumn("_surge", surge_exact_col()).withColumn("ret_5d", ret_back(5))
+             .withColumn("trend", trend_signal(exact(F.col("close")), F.col("_ma20"),
+                                               F.col("_ma50"), 0))
+             .withColumn("rsi", rsi_signal(F.col("rsi_wilder")))
+             .withColumn("macd", macd_level_signal(F.col("dif"), F.col("dea")))
+             .withColumn("volume_sig", volume_signal(F.col("_surge"), F.col("ret_5d"))))
+    return (frame.withColumn("ma20", F.col("_ma20").cast("double"))
+            .withColumn("ma50", F.col("_ma50").cast("double"))
+            .withColumn("surge", F.col("_surge").cast("double"))
+            .drop("_ma20", "_ma50", "_surge"))
 
 
 def technical_signals(series: DataFrame) -> DataFrame:
