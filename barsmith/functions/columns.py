@@ -50,25 +50,26 @@ def trailing(key: str, order: str, k: int) -> Window:
     return Window.partitionBy(key).orderBy(order).rowsBetween(-(k - 1), 0)
 
 
-# Prices and volumes are summed as decimals: a moving mean of cent prices is
-# then exact, so comparisons such as close > mean hold or fail exactly (flat
-# prices give equality, not a last-bit difference).
-EXACT = "decimal(24,6)"
-
+def full_mean(x: Column, k: int, key: str = "symbol", order: str = "trade_date") -> Column:
+    """Mean of the last k rows, NULL until the frame holds k values."""
+    w = trailing(key, order, k)
+    return F.when(F.count(x).over(w) == k, F.avg(x).over(w))
 
-def exact(x: Column) -> Column:
-    return x.cast(EXACT)
 
+def scaled_units(x: Column, scale: int) -> Column:
+    """x in whole units of 1/scale (for example micro-dollars) as a long."""
+    return F.round(x * F.lit(scale)).cast("long")
 
-def full_mean_exact(x: Column, k: int, key: str = "symbol", order: str = "trade_date") -> Column:
-    """Exact decimal mean of the last k rows, NULL until the frame holds k values."""
-    w = trailing(key, order, k)
-    return F.when(F.count(x).over(w) == k, F.avg(exact(x)).over(w))
 
+def full_sum_units(x: Column, k: int, scale: int, key: str = "symbol",
+                   order: str = "trade_date") -> Column:
+    """Exact sum of the last k values in units of 1/scale, NULL until the frame is full.
 
-def full_mean(x: Column, k: int, key: str = "symbol", order: str = "trade_date") -> Column:
-    """Mean of the last k rows (exact, returned as double), NULL until the frame is full."""
-    return full_mean_exact(x, k, key, order).cast("double")
+    Threshold rules compare such integer sums, so a close equal to its mean
+    (flat prices) compares as equal instead of differing in the last bit.
+    """
+    w = trailing(key, order, k)
+    return F.when(F.count(x).over(w) == k, F.sum(scaled_units(x, scale)).over(w))
 
 
 def signum_int(x: Column) -> Column:

@@ -83,6 +83,9 @@ def rank_ic(df: DataFrame, x: str, y: str, groups: Sequence[str] = (),
     Returns groups + n + ic.
     """
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*groups, x, y)
+    # The ranking reads the pairs several times; a reliable checkpoint computes
+    # them once and cuts the lineage back to the raw tables.
+    pairs = pairs.checkpoint(eager=True)
     ranked = average_ranks(pairs, x, groups, "_rx", slices)
     ranked = average_ranks(ranked, y, groups, "_ry", slices)
     return ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"),
@@ -113,5 +116,6 @@ def approx_rank_ic(df: DataFrame, x: str, y: str, buckets: int = 2000) -> DataFr
     Every row counts (no sampling); only the ranks are approximate.
     """
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(x, y)
+    pairs = pairs.checkpoint(eager=True)
     ranked = approx_ranks(approx_ranks(pairs, x, "_rx", buckets), y, "_ry", buckets)
     return ranked.agg(F.count(F.lit(1)).alias("n"), pearson("_rx", "_ry").alias("ic"))

@@ -60,9 +60,9 @@ def eligible_series(series: DataFrame, params: StudyParams = STUDY) -> DataFrame
 
 def factor_samples(series: DataFrame, horizon: int = 20, params: StudyParams = STUDY) -> DataFrame:
     """Pooled (symbol, date, score, forward return, bucket) samples."""
-    scored = with_backtest_score(with_positions(series).where(F.col("n") >= params.min_bars))
-    samples = (scored.withColumn("fwd_ret", ret_ahead(horizon))
-               .where(sample_mask(params, horizon)))
+    eligible = with_positions(series).where(F.col("n") >= params.min_bars)
+    scored = with_backtest_score(eligible, extra={"fwd_ret": ret_ahead(horizon)})
+    samples = scored.where(sample_mask(params, horizon))
     return (samples.select("symbol", "trade_date", "score", "fwd_ret")
             .withColumn("bucket", score_bucket(F.col("score")))
             .withColumn("bucket_label", bucket_label(F.col("bucket"))))
@@ -119,13 +119,14 @@ def signal_ic_matrix(frame: DataFrame, signals: Sequence[str], horizons: Sequenc
                      params: StudyParams = STUDY) -> DataFrame:
     """IC of every (signal, horizon) over shared samples of a scored series.
 
-    ``frame`` carries i, n, close and the signal columns.  Samples leave out
-    the last max(horizons) rows for every horizon, so all cells share one
-    sample set.  Cells drop pairs with a missing value before ranking.
+    ``frame`` carries i, n, the signal columns and fwd_<h> for each horizon.
+    Samples leave out the last max(horizons) rows for every horizon, so all
+    cells share one sample set.  Cells drop pairs with a missing value
+    before ranking.
     """
     longest = max(horizons)
     samples = (frame.select("symbol", "trade_date", "i", "n", *signals,
-                            *[ret_ahead(h).alias(f"fwd_{h}") for h in horizons])
+                            *[f"fwd_{h}" for h in horizons])
                .where(sample_mask(params, longest)))
     sig_stack = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"),
                                              F.col(s).cast("double").alias("x")) for s in signals]))
@@ -160,14 +161,15 @@ def custom_signal_ic(series: DataFrame, custom: dict[str, SignalBuilder],
     trade_date.
     """
     horizons = list(horizons or params.ic_horizons)
-    frame = with_backtest_score(eligible_series(series, params))
+    forward = {f"fwd_{h}": ret_ahead(h) for h in horizons}
+    frame = with_backtest_score(eligible_series(series, params), extra=forward)
     columns = {}
     if include_builtin:
         columns = {"trend": F.col("trend"), "rsi": F.col("rsi"), "macd": F.col("macd"),
                    "volume": F.col("volume_sig")}
     for name, build in custom.items():
         columns[name] = build()
-    frame = frame.select("symbol", "trade_date", "i", "n", "close",
+    frame = frame.select("symbol", "trade_date", "i", "n", *forward,
                          *[c.alias(f"sig_{name}") for name, c in columns.items()])
     result = signal_ic_matrix(frame, [f"sig_{name}" for name in columns], horizons, params)
     return result.withColumn("signal", F.regexp_replace("signal", "^sig_", ""))

@@ -33,17 +33,17 @@ def feature_matrix(series: DataFrame, start: dt.date = DEFAULT_STUDY_START,
     ranged = bars_range(series, start, end, symbols)
     complete = ranged.where(F.col("open").isNotNull() & F.col("high").isNotNull()
                             & F.col("low").isNotNull())
-    rec = recurrence_pass(complete, ["rsi_6", "rsi_14", "macd", "macd_signal", "macd_diff",
-                                     "atr_14"])
-    frame = rec.select(
-        "symbol", "trade_date", "close", "pct_chg",
+    windows = complete.select(
+        "symbol", "trade_date", "high", "low", "close", "pct_chg",
         *[ret_back(k).alias(f"ret_{k}d") for k in (1, 3, 5, 10, 20)],
         *ma_deviation_cols(), *volume_ratio_cols(),
-        "rsi_6", "rsi_14", "macd", "macd_signal", "macd_diff",
-        bollinger_pct_col().alias("bb_pct"), "atr_14",
-        safe_div(F.col("atr_14"), F.col("close")).alias("atr_pct"),
-        cci_col().alias("cci_14"),
+        bollinger_pct_col().alias("bb_pct"), cci_col().alias("cci_14"),
         direction_label_col().alias("label"))
+    # Windows first, the grouped recursive pass last: both use the bar
+    # source's partitioning by symbol, so the matrix costs one shuffle.
+    frame = recurrence_pass(windows, ["rsi_6", "rsi_14", "macd", "macd_signal", "macd_diff",
+                                      "atr_14"])
+    frame = frame.withColumn("atr_pct", safe_div(F.col("atr_14"), F.col("close")))
     keep = F.col("pct_chg").isNotNull()
     for name in FEATURES:
         keep = keep & F.col(name).isNotNull()

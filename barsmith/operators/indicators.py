@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import full_mean, full_mean_exact, safe_div, trailing
+from fractions import Fraction
+
+from barsmith.functions.columns import full_mean, full_sum_units, safe_div, scaled_units, trailing
 from barsmith.operators.recurrences import recurrence_pass
 from barsmith.sources.bars import CLEAN_BARS_CTE
 
@@ -38,9 +40,30 @@ def sma(k: int, x: str = "close") -> Column:
     return full_mean(F.col(x), k, KEY, ORDER)
 
 
-def sma_exact(k: int, x: str = "close") -> Column:
-    """The k-row mean as an exact decimal, for threshold comparisons."""
-    return full_mean_exact(F.col(x), k, KEY, ORDER)
+# Units of the exact comparisons: prices in micro-dollars, volumes in
+# thousandths of a share.  Sums of 50 such values stay far inside a long.
+PRICE_UNITS, VOLUME_UNITS = 1_000_000, 1_000
+
+
+def trend_terms() -> tuple[Column, Column, Column]:
+    """close, 20-row mean and 50-row mean on one exact integer scale (x 1000 micro-dollars).
+
+    close * 1000 = close * 20 * 50, sum20 * 50 and sum50 * 20 keep the
+    order of close, mean20 and mean50 exactly.
+    """
+    close = scaled_units(F.col("close"), PRICE_UNITS) * 1000
+    mean20 = full_sum_units(F.col("close"), 20, PRICE_UNITS, KEY, ORDER) * 50
+    mean50 = full_sum_units(F.col("close"), 50, PRICE_UNITS, KEY, ORDER) * 20
+    return close, mean20, mean50
+
+
+def surge_above(threshold: float = 1.2) -> Column:
+    """Exactly whether mean volume over 5 rows exceeds threshold x the 20-row mean."""
+    frac = Fraction(str(threshold))
+    s5 = full_sum_units(F.col("volume"), 5, VOLUME_UNITS, KEY, ORDER)
+    s20 = full_sum_units(F.col("volume"), 20, VOLUME_UNITS, KEY, ORDER)
+    # s5 / 5 > t * s20 / 20  <=>  20 * den * s5 > 5 * num * s20
+    return (s20 > 0) & (s5 * (20 * frac.denominator) > s20 * (5 * frac.numerator))
 
 
 def trailing_returns(series: DataFrame, periods: Sequence[int] = (1, 3, 5, 10, 20)) -> DataFrame:
@@ -68,15 +91,9 @@ def volume_ratios(series: DataFrame, periods: Sequence[int] = (5, 10, 20)) -> Da
     return series.select(KEY, ORDER, *volume_ratio_cols(periods))
 
 
-def surge_exact_col() -> Column:
-    """5-row over 20-row mean volume as a decimal; NULL before 20 rows or on zero volume."""
-    return F.try_divide(sma_exact(5, "volume"),
-                        F.when(sma_exact(20, "volume") != 0, sma_exact(20, "volume")))
-
-
 def surge_col() -> Column:
     """5-row mean volume over 20-row mean volume; NULL before 20 rows or on zero volume."""
-    return surge_exact_col().cast("double")
+    return safe_div(sma(5, "volume"), sma(20, "volume"))
 
 
 def volume_surge(series: DataFrame) -> DataFrame:

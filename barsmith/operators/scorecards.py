@@ -25,14 +25,12 @@ from pyspark.sql import functions as F
 
 from barsmith.config import (DEFAULT_AS_OF, FUND_WEIGHTS, RISK, TECH_WEIGHTS, FundamentalWeights,
                              RiskRules, TechnicalWeights)
-from barsmith.functions.columns import exact, safe_div
+from barsmith.functions.columns import safe_div
 from barsmith.operators.fundamental_scores import (FUNDAMENTAL_SIGNALS, fund_weight_map,
                                                    fundamental_scores)
-from barsmith.operators.indicators import ret_back, sma_exact, surge_exact_col
 from barsmith.operators.recurrences import recurrence_pass
 from barsmith.operators.signals import (macd_level_signal, macd_ternary_signal, rsi_signal,
-                                        tech_weight_map, trend_signal, volume_signal,
-                                        weighted_score)
+                                        tech_weight_map, weighted_score, window_signals)
 from barsmith.sources.bars import bars_lookback
 
 LOOKBACK_DAYS = 310
@@ -55,23 +53,27 @@ def _latest(frame: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def latest_signal_inputs(series: DataFrame, with_atr: bool) -> DataFrame:
-    """Per symbol: last-row close, means, warm RSI-14, warm MACD, surge, 5-row return (ATR)."""
+    """Per symbol, from the last row: close, means, RSI-14, MACD, surge and the window signals.
+
+    Window columns come first and the grouped recursive pass last, so both
+    share the bar source's partitioning by symbol.
+    """
     outputs = ["rsi_14", "macd", "macd_signal", "macd_diff"] + (["atr_14"] if with_atr else [])
-    rec = recurrence_pass(series, outputs)
-    frame = (rec.withColumn("ma20", sma_exact(20)).withColumn("ma50", sma_exact(50))
-             .withColumn("surge", surge_exact_col()).withColumn("ret_5d", ret_back(5)))
+    needed = series if with_atr else series.drop("open", "high", "low")
+    rec = recurrence_pass(window_signals(needed.drop("open"), warmup_trend=-1), outputs)
     cols = ["trade_date", "close", "ma20", "ma50", "rsi_14", "macd", "macd_signal",
-            "macd_diff", "surge", "ret_5d"] + (["atr_14"] if with_atr else [])
-    return _latest(frame, cols)
+            "macd_diff", "surge", "ret_5d", "trend", "volume_sig"] + (
+        ["atr_14"] if with_atr else [])
+    return _latest(rec, cols)
 
 
 def _tech_signals(ternary_macd: bool) -> dict[str, Column]:
     macd = (macd_ternary_signal(F.col("macd"), F.col("macd_signal"), F.col("macd_diff"))
             if ternary_macd else macd_level_signal(F.col("macd"), F.col("macd_signal")))
-    return {"trend": trend_signal(exact(F.col("close")), F.col("ma20"), F.col("ma50"), -1),
+    return {"trend": F.col("trend"),
             "rsi": rsi_signal(F.col("rsi_14")),
             "macd": macd,
-            "volume": volume_signal(F.col("surge"), F.col("ret_5d"))}
+            "volume": F.col("volume_sig")}
 
 
 def technical_verdict(score: Column) -> Column:
@@ -95,8 +97,10 @@ def technical_scorecard(clean: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     latest = latest_signal_inputs(scorecard_series(clean, as_of, lookback_days, True), True)
     sig = _tech_signals(ternary_macd=True)
     out = latest.select("symbol", "trade_date", "close",
-                        *[c.alias(n) for n, c in sig.items()],
+                        *[c.alias(f"_{n}") for n, c in sig.items()],
                         (F.lit(100.0) * safe_div(F.col("atr_14"), F.col("close"))).alias("atr_pct"))
+    out = out.select("symbol", "trade_date", "close",
+                     *[F.col(f"_{n}").alias(n) for n in sig], "atr_pct")
     score = weighted_score({n: F.col(n) for n in sig}, tech_weight_map(weights))
     return (out.withColumn("score", score)
             .withColumn("verdict", technical_verdict(F.col("score"))))
@@ -189,11 +193,11 @@ def score_explanation(clean: DataFrame, profiles: DataFrame, as_of: dt.date = DE
     f = tech.join(fund.drop("trade_date", "close"), "symbol", "left")
     tw, fw = tech_weight_map(tech_weights), fund_weight_map(fund_weights)
     close, ma20, ma50 = F.col("close"), F.col("ma20"), F.col("ma50")
-    exact_close = exact(close)
     rsi = F.col("rsi_14")
-    trend_rule = (F.when(ma20.isNotNull() & (exact_close > ma20) & (ma20 > ma50), "stacked_up")
-                  .when(ma20.isNotNull() & (exact_close < ma20) & (ma20 < ma50), "stacked_down")
-                  .when(ma20.isNotNull() & (exact_close > ma20), "above_ma20")
+    # The trend signal was taken on exact means; its value names the case.
+    trend_rule = (F.when(F.col("sig_trend") == 2, "stacked_up")
+                  .when(F.col("sig_trend") == -2, "stacked_down")
+                  .when(F.col("sig_trend") == 1, "above_ma20")
                   .otherwise("below_ma20"))
     rsi_rule = (F.when(rsi > 70, "overbought").when(rsi < 30, "oversold")
                 .when(rsi > 55, "strong").when(rsi < 45, "weak").otherwise("neutral"))

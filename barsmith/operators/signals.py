@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.config import TECH_WEIGHTS, TechnicalWeights
-from barsmith.functions.columns import exact, signum_int
-from barsmith.operators.indicators import ret_back, sma_exact, surge_exact_col
+from barsmith.functions.columns import signum_int
+from barsmith.operators.indicators import ret_back, sma, surge_above, surge_col, trend_terms
 from barsmith.operators.recurrences import recurrence_pass
 
 SIGNALS = ("trend", "rsi", "macd", "volume")
@@ -56,10 +56,10 @@ def macd_ternary_signal(line: Column, signal: Column, hist: Column) -> Column:
             .when((line < signal) & (hist < 0), -1).otherwise(0)).cast("int")
 
 
-def volume_signal(surge: Column, ret_5d: Column, threshold: str = "1.2") -> Column:
-    """On a volume surge, the direction of the 5-row return; else 0."""
-    return (F.when((surge > F.lit(threshold).cast("decimal(10,4)")) & ret_5d.isNotNull(),
-                   signum_int(ret_5d))
+def volume_signal(surging: Column, ret_5d: Column) -> Column:
+    """On a volume surge (5-row mean volume above 1.2 x the 20-row mean), the
+    direction of the 5-row return; else 0."""
+    return (F.when(surging & ret_5d.isNotNull(), signum_int(ret_5d))
             .otherwise(0)).cast("int")
 
 
@@ -80,20 +80,34 @@ def tech_weight_map(w: TechnicalWeights = TECH_WEIGHTS) -> dict[str, float]:
     return {"trend": w.trend, "rsi": w.rsi, "macd": w.macd, "volume": w.volume}
 
 
-def backtest_signal_frame(series: DataFrame) -> DataFrame:
-    """Series plus the inputs of the four backtest signals and the signals themselves."""
-    rec = recurrence_pass(series, ["rsi_wilder", "dif", "dea"])
-    frame = (rec.withColumn("_ma20", sma_exact(20)).withColumn("_ma50", sma_exact(50))
-             .withColumn("_surge", surge_exact_col()).withColumn("ret_5d", ret_back(5))
-             .withColumn("trend", trend_signal(exact(F.col("close")), F.col("_ma20"),
-                                               F.col("_ma50"), 0))
-             .withColumn("rsi", rsi_signal(F.col("rsi_wilder")))
-             .withColumn("macd", macd_level_signal(F.col("dif"), F.col("dea")))
-             .withColumn("volume_sig", volume_signal(F.col("_surge"), F.col("ret_5d"))))
-    return (frame.withColumn("ma20", F.col("_ma20").cast("double"))
-            .withColumn("ma50", F.col("_ma50").cast("double"))
-            .withColumn("surge", F.col("_surge").cast("double"))
-            .drop("_ma20", "_ma50", "_surge"))
+def window_signals(series: DataFrame, warmup_trend: int = 0) -> DataFrame:
+    """Signals that need only windows over close and volume: trend and volume-price.
+
+    Both rules compare exact integer sums, so ties (flat prices) are exact;
+    the frame also carries the double means (ma20, ma50, surge) for reports.
+    """
+    close, mean20, mean50 = trend_terms()
+    return (series.withColumn("ma20", sma(20)).withColumn("ma50", sma(50))
+            .withColumn("surge", surge_col()).withColumn("ret_5d", ret_back(5))
+            .withColumn("trend", trend_signal(close, mean20, mean50, warmup_trend))
+            .withColumn("volume_sig", volume_signal(F.coalesce(surge_above(1.2), F.lit(False)),
+                                                    F.col("ret_5d"))))
+
+
+def backtest_signal_frame(series: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Series plus the inputs of the four backtest signals and the signals themselves.
+
+    Every window column (the signals' and the caller's ``extra`` ones, such
+    as forward returns) is computed before the grouped recursive pass, so
+    the windows and the pass share the bar source's partitioning by symbol
+    and the plan holds a single shuffle.
+    """
+    frame = series.drop("open", "high", "low")
+    for name, column in (extra or {}).items():
+        frame = frame.withColumn(name, column)
+    rec = recurrence_pass(window_signals(frame, 0), ["rsi_wilder", "dif", "dea"])
+    return (rec.withColumn("rsi", rsi_signal(F.col("rsi_wilder")))
+            .withColumn("macd", macd_level_signal(F.col("dif"), F.col("dea"))))
 
 
 def technical_signals(series: DataFrame) -> DataFrame:
@@ -102,9 +116,10 @@ def technical_signals(series: DataFrame) -> DataFrame:
                     F.col("volume_sig").alias("volume"))
 
 
-def with_backtest_score(series: DataFrame, weights: TechnicalWeights = TECH_WEIGHTS) -> DataFrame:
+def with_backtest_score(series: DataFrame, weights: TechnicalWeights = TECH_WEIGHTS,
+                        extra: dict[str, Column] | None = None) -> DataFrame:
     """Series rows with the four signals and the technical score on every date."""
-    f = backtest_signal_frame(series)
+    f = backtest_signal_frame(series, extra)
     sig = {"trend": F.col("trend"), "rsi": F.col("rsi"), "macd": F.col("macd"),
            "volume": F.col("volume_sig")}
     return f.withColumn("score", weighted_score(sig, tech_weight_map(weights)))

@@ -42,15 +42,16 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     Exact repeats count once (``deliveries`` is the number of distinct
     deliveries).  A later delivery overrides an earlier one even when it
     carries NULLs.  Input order does not matter.
+
+    Each column is picked with its own ``max_by``, so a job that needs only
+    close and volume reads only those columns from storage, and the distinct
+    count disappears from plans that do not use it.
     """
-    d = (normalize_deliveries(raw)
-         .repartition("symbol")
-         .dropDuplicates(["symbol", "trade_date", "received_at"]))
-    newest = F.max_by(F.struct(*PRICE_COLUMNS, "received_at"), "received_at")
+    d = normalize_deliveries(raw).repartition("symbol")
     return (d.groupBy("symbol", "trade_date")
-            .agg(newest.alias("b"), F.count(F.lit(1)).cast("int").alias("deliveries"))
-            .select("symbol", "trade_date", *[F.col(f"b.{c}").alias(c) for c in PRICE_COLUMNS],
-                    F.col("b.received_at").alias("received_at"), "deliveries"))
+            .agg(*[F.max_by(c, "received_at").alias(c) for c in PRICE_COLUMNS],
+                 F.max("received_at").alias("received_at"),
+                 F.count_distinct("received_at").cast("int").alias("deliveries")))
 
 
 def quarantined_bars(clean: DataFrame) -> DataFrame:
