@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.config import FUND_WEIGHTS, FundamentalWeights
 from barsmith.operators.signals import weighted_score
+from barsmith.sources.fundamentals import LATEST_PROFILES_CTE
 
 FUNDAMENTAL_SIGNALS = ("valuation", "profitability", "growth", "balance")
 
@@ -65,3 +66,27 @@ def fundamental_scores(profiles: DataFrame,
         balance_score(F.col("debt_to_equity"), F.col("free_cashflow")).alias("balance"))
     parts = {name: F.col(name) for name in FUNDAMENTAL_SIGNALS}
     return scored.withColumn("fund_score", weighted_score(parts, fund_weight_map(weights)))
+
+
+# DuckDB statement of the same result (see barsmith.sources.fundamentals).
+FUNDAMENTAL_SCORES_SQL = LATEST_PROFILES_CTE + """
+, scored AS (
+  SELECT symbol,
+    CAST(CASE WHEN trailing_pe IS NULL OR trailing_pe <= 0 THEN 0
+              WHEN forward_pe > 0 AND forward_pe < trailing_pe * 0.7 THEN 1
+              WHEN trailing_pe < 15 THEN 1 WHEN trailing_pe > 40 THEN -1 ELSE 0 END AS INTEGER)
+      AS valuation,
+    CAST(least(greatest(
+      (CASE WHEN profit_margins > 0.15 THEN 1 WHEN profit_margins < 0.02 THEN -1 ELSE 0 END)
+      + (CASE WHEN return_on_equity > 0.15 THEN 1 WHEN return_on_equity < 0.05 THEN -1 ELSE 0 END),
+      -2), 2) AS INTEGER) AS profitability,
+    CAST(CASE WHEN revenue_growth > 0.15 THEN 2 WHEN revenue_growth > 0.05 THEN 1
+              WHEN revenue_growth < -0.05 THEN -2 ELSE 0 END AS INTEGER) AS growth,
+    CAST(least(greatest(
+      (CASE WHEN debt_to_equity > 150 THEN -1 WHEN debt_to_equity < 50 THEN 1 ELSE 0 END)
+      + (CASE WHEN free_cashflow > 0 THEN 1 WHEN free_cashflow <= 0 THEN -1 ELSE 0 END),
+      -2), 2) AS INTEGER) AS balance
+  FROM profiles)
+SELECT *, (valuation * 1.5 + profitability * 1.5 + growth * 1.5 + balance * 1.0) / 11.0 * 100.0
+          AS fund_score
+FROM scored"""

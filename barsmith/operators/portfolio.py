@@ -204,3 +204,32 @@ def decision_log(watchlist: DataFrame, exits: DataFrame, allocations: DataFrame,
             .join(F.broadcast(tier), "as_of"))
     return universe.unionByName(body.select("logged_at", "account_id", "action", "symbol",
                                             "tier", "reason", "detail"))
+
+
+# DuckDB statements of the same results over the raw tables registered as
+# views (accounts, positions).  Tests compare the jobs with them.
+ACCOUNT_EXPOSURE_SQL = """
+WITH acc AS (
+  SELECT account_id, status, TRY_CAST(trim(equity) AS DOUBLE) AS equity,
+         TRY_CAST(trim(cash) AS DOUBLE) AS cash FROM accounts
+), held AS (
+  SELECT account_id, CAST(count(*) AS INTEGER) AS positions,
+         sum(TRY_CAST(trim(market_value) AS DOUBLE)) AS market_value
+  FROM (SELECT DISTINCT ON (account_id, symbol) * FROM positions) GROUP BY account_id
+)
+SELECT a.account_id, a.status, a.equity, a.cash, coalesce(h.positions, 0) AS positions,
+       coalesce(h.market_value, 0.0) AS market_value,
+       CASE WHEN NOT (a.equity > 0) OR a.equity IS NULL THEN NULL
+            WHEN coalesce(h.positions, 0) = 0 THEN 0.0
+            ELSE coalesce(h.market_value, 0.0) / a.equity END AS exposure
+FROM acc a LEFT JOIN held h USING (account_id)"""
+
+POSITION_STATUS_SQL = """
+SELECT a.account_id, TRY_CAST(trim(a.equity) AS DOUBLE) AS equity,
+       TRY_CAST(trim(a.cash) AS DOUBLE) AS cash, p.symbol,
+       TRY_CAST(trim(p.qty) AS DOUBLE) AS qty,
+       TRY_CAST(trim(p.avg_entry_price) AS DOUBLE) AS avg_entry_price,
+       TRY_CAST(trim(p.current_price) AS DOUBLE) AS current_price,
+       TRY_CAST(trim(p.unrealized_plpc) AS DOUBLE) AS unrealized_plpc
+FROM accounts a LEFT JOIN (SELECT DISTINCT ON (account_id, symbol) * FROM positions) p
+  USING (account_id)"""

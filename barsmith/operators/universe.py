@@ -138,3 +138,49 @@ def tiered_watchlist(thematic: DataFrame, liquidity: DataFrame) -> DataFrame:
     w = Window.partitionBy("as_of").orderBy("position")
     return first.select("as_of", "tier", F.row_number().over(w).cast("int").alias("position"),
                         "symbol")
+
+
+# DuckDB statements of the same results over the raw tables registered as
+# views (assets, snapshots).  Tests compare the jobs with them.
+_FUND_WORDS_SQL = " OR ".join(f"contains(upper(coalesce(name, '')), '{w}')"
+                              for w in FUND_NAME_WORDS)
+
+ELIGIBLE_ASSETS_CTE = f"""
+WITH eligible AS (
+  SELECT symbol, name FROM assets
+  WHERE status = 'active' AND asset_class = 'us_equity' AND tradable AND fractionable
+    AND regexp_full_match(symbol, '\\p{{L}}{{1,5}}') AND NOT ({_FUND_WORDS_SQL})
+)"""
+
+ELIGIBLE_ASSETS_SQL = ELIGIBLE_ASSETS_CTE + "\nSELECT * FROM eligible"
+
+SNAPSHOT_DOLLAR_VOLUME_CTE = ELIGIBLE_ASSETS_CTE + """
+, newest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT s.*, CAST(timezone('UTC', taken_at) AS DATE) AS snapshot_date,
+           row_number() OVER (PARTITION BY s.symbol, CAST(timezone('UTC', taken_at) AS DATE)
+                              ORDER BY taken_at DESC) AS rn
+    FROM snapshots s SEMI JOIN eligible e ON s.symbol = e.symbol)
+  WHERE rn = 1
+), chosen AS (
+  SELECT symbol, snapshot_date,
+         CASE WHEN daily_bar IS NOT NULL THEN daily_bar ELSE previous_daily_bar END AS bar,
+         CASE WHEN daily_bar IS NOT NULL THEN 'daily'
+              WHEN previous_daily_bar IS NOT NULL THEN 'previous' END AS source
+  FROM newest
+), dollar_volume AS (
+  SELECT symbol, snapshot_date, bar.close AS close, bar.volume AS volume,
+         bar.close * bar.volume AS dollar_volume, source
+  FROM chosen
+  WHERE bar IS NOT NULL AND bar.close IS NOT NULL AND bar.volume IS NOT NULL AND bar.close >= 5
+)"""
+
+SNAPSHOT_DOLLAR_VOLUME_SQL = SNAPSHOT_DOLLAR_VOLUME_CTE + "\nSELECT * FROM dollar_volume"
+
+DAILY_LIQUIDITY_RANK_SQL = SNAPSHOT_DOLLAR_VOLUME_CTE + """
+SELECT snapshot_date, CAST(rank AS INTEGER) AS rank, symbol, dollar_volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_date
+                               ORDER BY dollar_volume DESC, symbol DESC) AS rank,
+         count(*) OVER (PARTITION BY snapshot_date) AS n
+  FROM dollar_volume)
+WHERE n >= 100 AND rank <= 100"""

@@ -81,3 +81,31 @@ def buys_today(accounts: DataFrame, updates: DataFrame, as_of: dt.date = DEFAULT
             .groupBy("account_id").agg(F.count(F.lit(1)).alias("n")))
     return (accounts.select("account_id").join(buys, "account_id", "left")
             .select("account_id", F.coalesce("n", F.lit(0)).cast("int").alias("buys_today")))
+
+
+# DuckDB statements of the same results over the raw tables registered as
+# views (accounts, order_updates; decision day 2026-01-02).
+BUYS_TODAY_SQL = """
+SELECT a.account_id, CAST(coalesce(b.n, 0) AS INTEGER) AS buys_today
+FROM accounts a LEFT JOIN (
+  SELECT account_id, count(DISTINCT order_id) AS n FROM order_updates
+  WHERE side = 'buy' AND submitted_at >= TIMESTAMPTZ '2026-01-02 00:00:00+00'
+    AND submitted_at < TIMESTAMPTZ '2026-01-03 00:00:00+00'
+  GROUP BY account_id) b USING (account_id)"""
+
+ORDER_STATUS_SQL = """
+WITH events AS (
+  SELECT DISTINCT ON (order_id, event, event_at) *,
+    CASE event WHEN 'new' THEN 0 WHEN 'partial_fill' THEN 1
+               WHEN 'fill' THEN 2 WHEN 'canceled' THEN 2 WHEN 'rejected' THEN 2
+               WHEN 'expired' THEN 2 ELSE -1 END AS stage
+  FROM order_updates
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_at DESC, stage DESC) AS rn,
+         CAST(count(*) OVER (PARTITION BY order_id) AS INTEGER) AS events,
+         max(TRY_CAST(trim(filled_qty) AS DOUBLE)) OVER (PARTITION BY order_id) AS max_filled
+  FROM events
+)
+SELECT order_id, account_id, symbol, side, submitted_at, status, event_at AS last_event_at,
+       events, max_filled AS filled_qty
+FROM ranked WHERE rn = 1"""

@@ -34,3 +34,19 @@ def latest_profiles(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame
     newest = F.max_by(F.struct(*PROFILE_COLUMNS), "fetched_at")
     return (rows.groupBy("symbol").agg(newest.alias("p"))
             .select("symbol", *[F.col(f"p.{c}").alias(c) for c in PROFILE_COLUMNS]))
+
+
+# DuckDB statement of the same result over the raw table registered as a view
+# named fundamentals (decision day 2026-01-02).  Tests compare the job with it.
+LATEST_PROFILES_CTE = """
+WITH fetches AS (
+  SELECT DISTINCT symbol, fetched_at, short_name, quote_type,
+    """ + ",\n    ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in METRICS) + """
+  FROM fundamentals WHERE fetched_at < TIMESTAMPTZ '2026-01-03 00:00:00+00'
+), profiles AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC) AS rn FROM fetches)
+  WHERE rn = 1
+)"""
+
+LATEST_PROFILES_SQL = LATEST_PROFILES_CTE + "\nSELECT * FROM profiles"
