@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.config import DEFAULT_AS_OF, MODEL, RISK, STUDY, UNIVERSE
+from barsmith.schemas import CLEAN_BARS
 from barsmith.operators import (factors, features, indicators, model, performance, portfolio,
                                 scorecards, signals, universe)
 from barsmith.operators import fundamental_scores as fundamental_rules
@@ -54,21 +55,30 @@ def _profiles(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) ->
 
 # Clean bars and their side tables --------------------------------------------
 
-def ingest_daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Newest delivery per (symbol, trade_date), written as the clean bars table."""
-    return _clean(spark, root)
-
+def publish_clean_bars(spark: SparkSession, root: str, out: str) -> None:
+    """Write the clean bars table (partitioned by symbol) and the quarantine table.
 
-def write_clean_bars(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Publish the clean bars table (rerun replaces it) and the quarantine table."""
+    A rerun replaces both tables; nothing is appended.  The clean bars are
+    computed once (checkpointed) and feed both writes.
+    """
     clean = _clean(spark, root).checkpoint(eager=True)
     clean.write.mode("overwrite").partitionBy("symbol").parquet(f"{out}/clean_bars")
     bar_source.quarantined_bars(clean).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean_bars")
+
+
+def ingest_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the clean bars (newest delivery per symbol and day) and return them as stored."""
+    out = _state(spark, root, "bars")
+    publish_clean_bars(spark, root, out)
+    return (spark.read.schema(CLEAN_BARS).parquet(f"{out}/clean_bars")
+            .select(*CLEAN_BARS.fieldNames()))
 
 
 def quarantine_bad_bars(spark: SparkSession, root: str) -> DataFrame:
-    return bar_source.quarantined_bars(_clean(spark, root))
+    """Publish the clean bars and the quarantine side table; return the quarantine rows."""
+    out = _state(spark, root, "bars")
+    publish_clean_bars(spark, root, out)
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def merge_bar_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +128,10 @@ def select_thematic_universe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_status_current(spark: SparkSession, root: str) -> DataFrame:
-    return broker.order_status_current(read_table(spark, root, "order_updates"))
+    """Upsert the order feed into the orders event table and return each order's state."""
+    events = order_streams.order_event_store(spark, _state(spark, root, "orders"))
+    events.merge(read_table(spark, root, "order_updates"))
+    return broker.order_status_current(events.read())
 
 
 # Series views ------------------------------------------------------------------
@@ -493,14 +506,16 @@ def allocate_buys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_intents(spark: SparkSession, root: str) -> DataFrame:
-    return _cycle(spark, root).intents
+    """Run the day's cycle (writing its tables) and return the stored order intents."""
+    return cycle.run_cycle(spark, root, _state(spark, root, "cycle"), DEFAULT_AS_OF)
 
 
 def decision_log(spark: SparkSession, root: str) -> DataFrame:
-    frames = _cycle(spark, root)
-    t = dt.datetime.combine(DEFAULT_AS_OF, dt.time(14, 0), tzinfo=dt.timezone.utc)
-    return portfolio.decision_log(frames.watchlist, frames.exits, frames.allocations,
-                                  DEFAULT_AS_OF, t)
+    """Run the day's cycle (writing its tables) and return the day's stored log rows."""
+    out = _state(spark, root, "cycle")
+    cycle.run_cycle(spark, root, out, DEFAULT_AS_OF)
+    return (spark.read.parquet(f"{out}/decision_log")
+            .where(F.col("as_of") == F.lit(DEFAULT_AS_OF)).drop("as_of"))
 
 
 def rebalance_decisions(spark: SparkSession, root: str) -> DataFrame:

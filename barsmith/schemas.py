@@ -21,6 +21,12 @@ DAILY_BARS = _s(("symbol", S, False), ("trade_date", DateType(), False),
                 ("open", D, True), ("high", D, True), ("low", D, True),
                 ("close", D, True), ("volume", D, True), ("received_at", T, False))
 
+# The published clean bars table: newest delivery per (symbol, trade_date).
+CLEAN_BARS = _s(("symbol", S, False), ("trade_date", DateType(), False),
+                ("open", D, True), ("high", D, True), ("low", D, True),
+                ("close", D, True), ("volume", D, True), ("received_at", T, False),
+                ("deliveries", IntegerType(), False))
+
 FUNDAMENTALS = _s(("symbol", S, False), ("fetched_at", T, False),
                   ("short_name", S, True), ("quote_type", S, True),
                   ("trailing_pe", D, True), ("forward_pe", D, True),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from barsmith.schemas import ORDER_UPDATES
-from barsmith.sinks.keyed_store import PART, KeyedStore
+from barsmith.sinks.keyed_store import PART, KeyedStore, symbol_bucket
 from barsmith.streaming.bars import stream_reader
 
 BUY_ORDERS = StructType([StructField("account_id", LongType()), StructField("day", DateType()),
@@ -30,6 +30,17 @@ def _day_partition():
     return (F.year("day") * 100 + F.month("day")).cast("int")
 
 
+def order_event_store(spark: SparkSession, path: str, buckets: int = 64) -> KeyedStore:
+    """The orders table as a keyed set of order events: one row per (order, event, event time).
+
+    Upserting a batch of updates adds only events not seen before, so
+    duplicate deliveries and replays change nothing; an order's current state
+    is then resolved from its events regardless of arrival order.
+    """
+    return KeyedStore(spark, path, ORDER_UPDATES, ["order_id", "event", "event_at"], None,
+                      symbol_bucket(buckets, "order_id"))
+
+
 def buy_order_set(spark: SparkSession, path: str) -> KeyedStore:
     return KeyedStore(spark, path, BUY_ORDERS, ["account_id", "day", "order_id"], None,
                       _day_partition)
