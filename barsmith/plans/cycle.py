@@ -121,9 +121,14 @@ def run_cycle(spark: SparkSession, root: str, out_root: str, as_of: dt.date = DE
     cycle_time = cycle_time or dt.datetime.combine(as_of, dt.time(14, 0), tzinfo=dt.timezone.utc)
     frames = build_cycle(spark, root, as_of, rules, params,
                          cache_path=f"{out_root}/universe_cache", cut_lineage=True)
+    # Exits, the watchlist and the allocations feed both the intents and the
+    # log; each is computed once (per-account and per-day sized tables).
+    exits = frames.exits.checkpoint(eager=True)
+    watchlist = frames.watchlist.checkpoint(eager=True)
+    allocations = frames.allocations.checkpoint(eager=True)
     intents_path, log_path = f"{out_root}/order_intents", f"{out_root}/decision_log"
-    _write_day(frames.intents, intents_path, as_of)
-    log = decision_log(frames.watchlist, frames.exits, frames.allocations, as_of, cycle_time)
+    _write_day(order_intents(exits, allocations), intents_path, as_of)
+    log = decision_log(watchlist, exits, allocations, as_of, cycle_time)
     _write_day(log, log_path, as_of)
     return (spark.read.parquet(intents_path).where(F.col("as_of") == F.lit(as_of))
             .drop("as_of"))

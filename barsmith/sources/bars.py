@@ -5,11 +5,12 @@ delivery order.  ``clean_bars`` keeps the newest delivery of every
 (symbol, trade_date); ``analysis_series`` keeps the bars that have both a
 close and a volume.  Bars that fail are listed by ``quarantined_bars``.
 
-Partitioning: the raw deliveries are hash-partitioned by ``symbol`` once.
-De-duplication, the newest-delivery pick and every per-symbol window after
-it reuse that partitioning, so the whole research pipeline runs on a single
-shuffle of the raw table.  A symbol's group is bounded by its trading days
-(about 252 per year), not by the size of the table.
+Partitioning: the newest-delivery pick aggregates by (symbol, trade_date)
+with map-side partial aggregation, so re-deliveries collapse before any
+shuffle and a symbol with a huge share of the raw feed is still spread over
+many tasks.  After that, a symbol holds at most one row per trading day
+(about 252 a year), and the per-symbol windows and the grouped recursive
+pass share one hash partitioning by symbol.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     close and volume reads only those columns from storage, and the distinct
     count disappears from plans that do not use it.
     """
-    d = normalize_deliveries(raw).repartition("symbol")
+    d = normalize_deliveries(raw)
     return (d.groupBy("symbol", "trade_date")
             .agg(*[F.max_by(c, "received_at").alias(c) for c in PRICE_COLUMNS],
                  F.max("received_at").alias("received_at"),
