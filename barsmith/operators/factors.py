@@ -9,6 +9,9 @@ symbols and dates:
   bucket, plus the base rate over all samples;
 * ``spread_ttest``: top-minus-bottom bucket spread with a Welch t statistic;
 * ``score_rank_ic``: pooled Spearman IC of the score;
+* ``bucket_study_by_year`` and ``score_ic_by_year``: the same two studies
+  per calendar year of the sample date, to show whether the edge is stable
+  over time;
 * ``factor_study``: IC of each signal at several horizons;
 * ``custom_signal_ic``: the same matrix for caller-supplied signals.
 """
@@ -82,6 +85,40 @@ def bucket_study(samples: DataFrame) -> DataFrame:
         "n", "mean_fwd_ret", "win_rate")
 
 
+def bucket_study_by_year(samples: DataFrame) -> DataFrame:
+    """Per calendar year of the sample date: the bucket study and the year's base rate.
+
+    One row per (year, non-empty bucket) and one ``all`` row per year; the
+    years are independent, so there is no grand total.
+    """
+    stats = (samples.withColumn("year", F.year("trade_date"))
+             .rollup("year", "bucket")
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.avg("fwd_ret").alias("mean_fwd_ret"),
+                  F.avg(F.when(F.col("fwd_ret") > 0, 1.0).otherwise(0.0)).alias("win_rate"),
+                  F.grouping("year").alias("_all_years"),
+                  F.grouping("bucket").alias("_total")))
+    return (stats.where(F.col("_all_years") == 0).select(
+        "year",
+        F.when(F.col("_total") == 0, F.col("bucket")).cast("int").alias("bucket"),
+        F.when(F.col("_total") == 1, F.lit("all")).otherwise(bucket_label(F.col("bucket")))
+        .alias("label"),
+        "n", "mean_fwd_ret", "win_rate"))
+
+
+def score_ic_by_year(samples: DataFrame, params: StudyParams = STUDY) -> DataFrame:
+    """Spearman IC of score against the forward return within each calendar year.
+
+    Ranks are taken inside the year, so each row is the IC a study limited
+    to that year would report; ``t_stat`` is ic * sqrt(n).
+    """
+    ic = rank_ic(samples.withColumn("year", F.year("trade_date")), "score", "fwd_ret", ["year"])
+    t = F.col("ic") * F.sqrt(F.col("n"))
+    return ic.select("year", "n", "ic", t.alias("t_stat"),
+                     F.coalesce(F.abs(t) > params.significance_t, F.lit(False))
+                     .alias("significant"))
+
+
 def spread_ttest(samples: DataFrame, params: StudyParams = STUDY) -> DataFrame:
     """Top (bucket 5) minus bottom (bucket 1) mean return with Welch's t.
 

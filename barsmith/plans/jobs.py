@@ -59,10 +59,13 @@ def publish_clean_bars(spark: SparkSession, root: str, out: str) -> None:
     """Write the clean bars table (partitioned by symbol) and the quarantine table.
 
     A rerun replaces both tables; nothing is appended.  The clean bars are
-    computed once (checkpointed) and feed both writes.
+    computed once (checkpointed) and feed both writes.  Each symbol is
+    written by one task (a symbol holds at most one row per trading day), so
+    the table has one file per symbol instead of one per task and symbol.
     """
     clean = _clean(spark, root).checkpoint(eager=True)
-    clean.write.mode("overwrite").partitionBy("symbol").parquet(f"{out}/clean_bars")
+    (clean.repartition("symbol").sortWithinPartitions("symbol", "trade_date")
+     .write.mode("overwrite").partitionBy("symbol").parquet(f"{out}/clean_bars"))
     bar_source.quarantined_bars(clean).write.mode("overwrite").parquet(f"{out}/quarantine")
 
 
@@ -262,6 +265,14 @@ def score_rank_ic(spark: SparkSession, root: str) -> DataFrame:
     return factors.score_rank_ic(factor_samples(spark, root))
 
 
+def bucket_study_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return factors.bucket_study_by_year(factor_samples(spark, root))
+
+
+def score_ic_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return factors.score_ic_by_year(factor_samples(spark, root))
+
+
 def approx_pooled_ic(spark: SparkSession, root: str) -> DataFrame:
     return factors.approx_score_rank_ic(factor_samples(spark, root))
 

@@ -166,3 +166,33 @@ def test_factor_study_matrix(both):
                 assert pd.isna(row.ic)
             else:
                 assert abs(row.ic - exp) < 1e-12, (sig, h)
+
+
+def test_studies_by_year(both):
+    _, series, scored = both
+    s = pandas_samples(scored)
+    s["year"] = pd.to_datetime(s.trade_date).dt.year
+    samples = factors.factor_samples(series, 20)
+    got = factors.bucket_study_by_year(samples).toPandas()
+    assert got.year.notna().all()
+    assert len(got) == s.year.nunique() + s.groupby(["year", "bucket"]).ngroups
+    for year, g in s.groupby("year"):
+        total = got[(got.year == year) & (got.label == "all")].iloc[0]
+        assert total.n == len(g)
+        assert abs(total.mean_fwd_ret - g.fwd_ret.mean()) < 1e-12
+        for b, gb in g.groupby("bucket"):
+            row = got[(got.year == year) & (got.bucket == b)].iloc[0]
+            assert row.n == len(gb)
+            assert abs(row.mean_fwd_ret - gb.fwd_ret.mean()) < 1e-12
+            assert abs(row.win_rate - (gb.fwd_ret > 0).mean()) < 1e-12
+    ic = factors.score_ic_by_year(samples).toPandas().set_index("year")
+    assert sorted(ic.index) == sorted(s.year.unique())
+    for year, g in s.groupby("year"):
+        row = ic.loc[year]
+        assert row.n == len(g)
+        if g.score.nunique() < 2 or g.fwd_ret.nunique() < 2:
+            assert pd.isna(row.ic)
+        else:
+            exp = g[["score", "fwd_ret"]].corr(method="spearman").iloc[0, 1]
+            assert abs(row.ic - exp) < 1e-12, year
+            assert abs(row.t_stat - exp * math.sqrt(len(g))) < 1e-9
