@@ -60,35 +60,37 @@ def select_thematic_universe(parsed: DataFrame, days: DataFrame,
     """Per decision day: the thematic universe in force, or why there is none.
 
     For each source rank the visible file is the one modified last before
-    the end of the day (ties to the greater path): an as-of lookup done
-    with a running window over files and day markers, not a pairwise join.
-    Visible files are tried by rank, skipping corrupt and empty ones; the
-    first is chosen and judged as a whole: 'fresh' when at most
-    ``max_age_days`` old (future dates count as fresh), else 'stale'.
+    the end of the day (ties to the greater path).  Visible files are tried
+    by rank, skipping corrupt and empty ones; the first is chosen and judged
+    as a whole: 'fresh' when at most ``max_age_days`` old (future dates count
+    as fresh), else 'stale'.
+
+    The as-of lookup never orders a source's files in one task: files are
+    first collapsed to the last one per (source, modification day) with
+    map-side partial aggregation, so a source holding most of the files is
+    still spread over many tasks.  Each remaining row (at most one per
+    source and calendar day) covers the days up to the source's next
+    modification day, and the decision days are equi-joined to those
+    covered days.
     """
-    files = parsed.select("source_rank", F.col("modified_at").alias("t"),
-                          F.lit(1).alias("kind"),
-                          F.struct("modified_at", "path", "source_rank", "generated_at",
-                                   "tickers", "status").alias("file"),
-                          F.lit(None).cast("date").alias("as_of"))
-    ranks = parsed.select("source_rank").distinct()
-    # One marker per (day, source); the set of sources is a handful of
-    # configured locations, so this is a small fan-out of the day list.
-    markers = (days.join(F.broadcast(ranks), how="cross")
-               .select("source_rank",
-                       F.to_timestamp(F.date_add("as_of", 1)).alias("t"),
-                       F.lit(0).alias("kind"),
-                       F.lit(None).cast(files.schema["file"].dataType).alias("file"),
-                       "as_of"))
-    # At an equal instant the day marker sorts first: a file modified exactly
-    # at the end of the day is not yet visible.
-    w = (Window.partitionBy("source_rank").orderBy("t", "kind", "file.path")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    visible = (files.unionByName(markers)
-               .withColumn("seen", F.last("file", ignorenulls=True).over(w))
-               .where(F.col("kind") == 0)
-               .select("as_of", "source_rank", "seen"))
-    usable = visible.where(F.col("seen").isNotNull() & (F.col("seen.status") == "ok"))
+    file = F.struct("modified_at", "path", "source_rank", "generated_at", "tickers", "status")
+    daily = (parsed.groupBy("source_rank", F.to_date("modified_at").alias("fd"))
+             .agg(F.max_by(file, F.struct("modified_at", "path")).alias("seen")))
+    # One scalar: the span of decision days bounds the covered days.
+    first_day, last_day = days.agg(F.min("as_of"), F.max("as_of")).first()
+    if last_day is None:
+        first_day = last_day = DEFAULT_AS_OF
+    w = Window.partitionBy("source_rank").orderBy("fd")
+    spans = (daily.withColumn("next_fd", F.lead("fd").over(w))
+             .where((F.col("fd") <= F.lit(last_day))
+                    & (F.col("next_fd").isNull() | (F.col("next_fd") > F.lit(first_day)))))
+    covered = spans.select(
+        "source_rank", "seen",
+        F.explode(F.sequence(F.greatest("fd", F.lit(first_day)),
+                             F.least(F.coalesce(F.date_sub("next_fd", 1), F.lit(last_day)),
+                                     F.lit(last_day)))).alias("as_of"))
+    visible = days.join(covered, "as_of")
+    usable = visible.where(F.col("seen.status") == "ok")
     chosen = (usable.groupBy("as_of")
               .agg(F.min_by("seen", "source_rank").alias("c")))
     age = F.datediff(F.col("as_of"), F.col("c.generated_at"))

@@ -140,3 +140,36 @@ def test_tiered_watchlist_keeps_one_tier(spark):
                                   "as_of date, outcome string, symbols array<string>")
     got = universe.tiered_watchlist(stale, liquidity).collect()
     assert [(r.tier, r.symbol) for r in got] == [("liquidity", "Z")]
+
+
+def test_select_thematic_matches_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    base = dt.datetime(2025, 12, 1, tzinfo=UTC)
+    contents = ['{"all_tickers": ["A%d"], "generated_at": "2025-12-%02d"}',
+                '{"all_tickers": [], "generated_at": "2025-12-01"}', "not json"]
+    files = []
+    for k in range(300):
+        # Most files go to one source; several share an instant, some sit on midnight.
+        rank = 1 if rng.random() < 0.7 else rng.choice([2, 3])
+        minutes = rng.choice([0, 24 * 60]) * rng.randint(0, 40) if k % 9 == 0 \
+            else rng.randint(0, 40 * 24 * 60)
+        modified = base + dt.timedelta(minutes=minutes)
+        kind = rng.random()
+        text = (contents[0] % (k, rng.randint(1, 28)) if kind < 0.7
+                else contents[1] if kind < 0.85 else contents[2])
+        files.append(doc(f"/src{rank}/{k:03d}.json", rank, modified, text))
+    parsed = universe_files.parse_universe_files(spark.createDataFrame(files, UNIVERSE_FILES))
+    status = {r.path: r.status for r in parsed.collect()}
+    days = [dt.date(2025, 11, 30) + dt.timedelta(days=d) for d in range(0, 45, 2)]
+    got = {r.as_of: r.path for r in universe_files.select_thematic_universe(
+        parsed, universe_files.decision_days(spark, days)).collect()}
+    for day in days:
+        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0), tzinfo=UTC)
+        chosen = None
+        for rank in (1, 2, 3):
+            seen = [(m, p) for p, r, m, _ in files if r == rank and m < end]
+            if seen and status[max(seen)[1]] == "ok":
+                chosen = max(seen)[1]
+                break
+        assert got[day] == chosen, day
