@@ -11,7 +11,8 @@ in a distributed way:
    bounded sketch), hash-partition by slice, and take running counts inside
    each slice;
 3. offset every slice by the total of the slices below it (a table of at
-   most ``slices`` rows per group, safe to broadcast);
+   most ``slices`` rows per group, safe to broadcast; ``slices`` follows
+   the session's shuffle partition count, so it grows with the cluster);
 4. join the mid-ranks back on the value.
 
 Ties always land in one slice because the slice is a function of the
@@ -26,22 +27,34 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SLICES = 64
+MIN_SLICES = 64
+
+
+def default_slices(df: DataFrame) -> int:
+    """Slices per group: the session's shuffle partition count, at least ``MIN_SLICES``.
+
+    The shuffle partition count is what a deployment sizes to its data, so
+    the ranking's parallelism grows with it instead of staying fixed.
+    """
+    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return max(MIN_SLICES, int(configured))
 
 
 def _slice_cuts(counts: DataFrame, value: str, groups: Sequence[str], slices: int) -> DataFrame:
     """Per group: an ascending array of approximate quantiles of the distinct values."""
     probs = [k / slices for k in range(1, slices)]
+    accuracy = max(1000, 10 * slices)
     return counts.groupBy(*groups).agg(
-        F.array_distinct(F.percentile_approx(value, probs, 1000)).alias("_cuts"))
+        F.array_distinct(F.percentile_approx(value, probs, accuracy)).alias("_cuts"))
 
 
 def average_ranks(df: DataFrame, value: str, groups: Sequence[str] = (),
-                  out: str = "rank", slices: int = DEFAULT_SLICES) -> DataFrame:
+                  out: str = "rank", slices: int | None = None) -> DataFrame:
     """Adds the average rank (1-based) of ``value`` within each group of ``groups``.
 
     NULL values get a NULL rank and do not take a position.
     """
+    slices = slices or default_slices(df)
     groups = list(groups)
     key_cols = groups if groups else ["_all"]
     base = df if groups else df.withColumn("_all", F.lit(0))
@@ -76,7 +89,7 @@ def pearson(x: Column | str, y: Column | str) -> Column:
 
 
 def rank_ic(df: DataFrame, x: str, y: str, groups: Sequence[str] = (),
-            slices: int = DEFAULT_SLICES) -> DataFrame:
+            slices: int | None = None) -> DataFrame:
     """Exact pooled Spearman correlation of x and y per group.
 
     Rows where either value is NULL are dropped before ranking.
