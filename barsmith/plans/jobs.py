@@ -59,12 +59,13 @@ def publish_clean_bars(spark: SparkSession, root: str, out: str) -> None:
     """Write the clean bars table (partitioned by symbol) and the quarantine table.
 
     A rerun replaces both tables; nothing is appended.  The clean bars are
-    computed once (checkpointed) and feed both writes.  Each symbol is
-    written by one task (a symbol holds at most one row per trading day), so
-    the table has one file per symbol instead of one per task and symbol.
+    computed once (checkpointed) and feed both writes.  The write is
+    rebalanced by symbol, so a symbol's rows are gathered (one file per
+    symbol, not one per task and symbol) while adaptive execution still
+    splits an oversized symbol over several tasks.
     """
     clean = _clean(spark, root).checkpoint(eager=True)
-    (clean.repartition("symbol").sortWithinPartitions("symbol", "trade_date")
+    (clean.hint("rebalance", "symbol").sortWithinPartitions("symbol", "trade_date")
      .write.mode("overwrite").partitionBy("symbol").parquet(f"{out}/clean_bars"))
     bar_source.quarantined_bars(clean).write.mode("overwrite").parquet(f"{out}/quarantine")
 

@@ -11,7 +11,9 @@ The table is partitioned by a partition column derived from the row (a hash
 bucket of the symbol, or a day).  A merge rewrites only the partitions its
 batch touches: it reads those partitions, folds the batch in, cuts the
 lineage with a reliable checkpoint (so the write does not read the files it
-replaces) and overwrites exactly those partitions.
+replaces) and overwrites exactly those partitions.  The write is rebalanced
+by partition, so adaptive execution spreads a large partition over several
+tasks.
 """
 
 from __future__ import annotations
@@ -74,7 +76,10 @@ class KeyedStore:
         else:
             rows = incoming
         merged = self._newest(rows.drop(PART)).withColumn(PART, self.partition())
-        merged = merged.repartition(PART).checkpoint(eager=True)
+        # Rebalance by partition: rows of a partition are gathered, and
+        # adaptive execution splits a large partition over several tasks
+        # (and files) instead of writing it from one task.
+        merged = merged.hint("rebalance", PART).checkpoint(eager=True)
         n = merged.select(PART).distinct().count()
         if n == 0:
             return 0

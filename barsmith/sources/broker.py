@@ -50,11 +50,12 @@ def order_status_current(updates: DataFrame) -> DataFrame:
 
     Latest = greatest event_at, then the later stage.  Exact repeats count
     once (rows equal in order, event and event time are copies), so replaying
-    rows changes nothing.  The feed is partitioned by order once; removing
-    copies and resolving the state share that partitioning.
+    rows changes nothing.  Copies are removed before the feed is grouped by
+    order, and both steps aggregate map-side first, so an order (or one of
+    its events) repeated across a large share of the feed is reduced before
+    any shuffle and never lands whole in one task.
     """
-    rows = (updates.repartition("order_id")
-            .dropDuplicates(["order_id", "event", "event_at"])
+    rows = (updates.dropDuplicates(["order_id", "event", "event_at"])
             .withColumn("_stage", _stage(F.col("event"))))
     latest = F.max_by(F.struct("account_id", "symbol", "side", "submitted_at", "status",
                                "event_at"),
