@@ -9,8 +9,8 @@ symbols and dates:
   bucket, plus the base rate over all samples;
 * ``spread_ttest``: top-minus-bottom bucket spread with a Welch t statistic;
 * ``score_rank_ic``: pooled Spearman IC of the score;
-* ``bucket_study_by_year`` and ``score_ic_by_year``: the same two studies
-  per calendar year of the sample date, to show whether the edge is stable
+* ``bucket_study_by_year``, ``spread_ttest_by_year`` and
+  ``score_ic_by_year``: the same studies per calendar year of the sample date, to show whether the edge is stable
   over time;
 * ``factor_study``: IC of each signal at several horizons;
 * ``custom_signal_ic``: the same matrix for caller-supplied signals.
@@ -119,14 +119,10 @@ def score_ic_by_year(samples: DataFrame, params: StudyParams = STUDY) -> DataFra
                      .alias("significant"))
 
 
-def spread_ttest(samples: DataFrame, params: StudyParams = STUDY) -> DataFrame:
-    """Top (bucket 5) minus bottom (bucket 1) mean return with Welch's t.
-
-    No row unless both end buckets hold more than ``min_bucket`` samples.
-    """
+def _spread_stats(grouped, params: StudyParams, keys: list[str]) -> DataFrame:
     top, bottom = F.col("bucket") == len(BUCKET_LABELS), F.col("bucket") == 1
     r = F.col("fwd_ret")
-    agg = samples.agg(
+    agg = grouped.agg(
         F.count(F.when(top, 1)).alias("n_top"), F.count(F.when(bottom, 1)).alias("n_bottom"),
         F.avg(F.when(top, r)).alias("m_top"), F.avg(F.when(bottom, r)).alias("m_bottom"),
         F.var_samp(F.when(top, r)).alias("v_top"), F.var_samp(F.when(bottom, r)).alias("v_bottom"))
@@ -134,11 +130,29 @@ def spread_ttest(samples: DataFrame, params: StudyParams = STUDY) -> DataFrame:
     se = F.sqrt(F.col("v_top") / F.col("n_top") + F.col("v_bottom") / F.col("n_bottom"))
     t = F.try_divide(spread, F.when(se != 0, se))
     return (agg.where((F.col("n_top") > params.min_bucket) & (F.col("n_bottom") > params.min_bucket))
-            .select("n_top", "n_bottom", spread.alias("spread"), t.alias("t_stat"))
+            .select(*keys, "n_top", "n_bottom", spread.alias("spread"), t.alias("t_stat"))
             .withColumn("significant", F.coalesce(F.abs("t_stat") > params.significance_t,
                                                   F.lit(False))))
 
 
+def spread_ttest(samples: DataFrame, params: StudyParams = STUDY) -> DataFrame:
+    """Top (bucket 5) minus bottom (bucket 1) mean return with Welch's t.
+
+    No row unless both end buckets hold more than ``min_bucket`` samples.
+    """
+    return _spread_stats(samples, params, [])
+
+
+def spread_ttest_by_year(samples: DataFrame, params: StudyParams = STUDY) -> DataFrame:
+    """The spread t-test within each calendar year of the sample date.
+
+    A year gives a row only when both of its end buckets hold more than
+    ``min_bucket`` samples.
+    """
+    by_year = samples.withColumn("year", F.year("trade_date")).groupBy("year")
+    return _spread_stats(by_year, params, ["year"])
+
+
 def score_rank_ic(samples: DataFrame) -> DataFrame:
     """Pooled Spearman IC of score against the forward return: one row (n, ic)."""
     return rank_ic(samples, "score", "fwd_ret").select("n", "ic")

@@ -270,6 +270,10 @@ def bucket_study_by_year(spark: SparkSession, root: str) -> DataFrame:
     return factors.bucket_study_by_year(factor_samples(spark, root))
 
 
+def spread_ttest_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return factors.spread_ttest_by_year(factor_samples(spark, root))
+
+
 def score_ic_by_year(spark: SparkSession, root: str) -> DataFrame:
     return factors.score_ic_by_year(factor_samples(spark, root))
 

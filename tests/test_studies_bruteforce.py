@@ -196,3 +196,22 @@ def test_studies_by_year(both):
             exp = g[["score", "fwd_ret"]].corr(method="spearman").iloc[0, 1]
             assert abs(row.ic - exp) < 1e-12, year
             assert abs(row.t_stat - exp * math.sqrt(len(g))) < 1e-9
+
+
+def test_spread_ttest_by_year(both):
+    _, series, scored = both
+    s = pandas_samples(scored)
+    s["year"] = pd.to_datetime(s.trade_date).dt.year
+    got = factors.spread_ttest_by_year(factors.factor_samples(series, 20)).toPandas()
+    expected_years = []
+    for year, g in s.groupby("year"):
+        top, bot = g[g.bucket == 5].fwd_ret, g[g.bucket == 1].fwd_ret
+        if len(top) > 30 and len(bot) > 30:
+            expected_years.append(year)
+            row = got[got.year == year].iloc[0]
+            t = (top.mean() - bot.mean()) / math.sqrt(top.var() / len(top) + bot.var() / len(bot))
+            assert (row.n_top, row.n_bottom) == (len(top), len(bot))
+            assert abs(row.spread - (top.mean() - bot.mean())) < 1e-12
+            assert abs(row.t_stat - t) < 1e-9
+            assert row.significant == (abs(t) > 2)
+    assert sorted(got.year) == sorted(expected_years)
