@@ -213,7 +213,9 @@ def custom_signal_ic(series: DataFrame, custom: dict[str, SignalBuilder],
     """
     horizons = list(horizons or params.ic_horizons)
     forward = {f"fwd_{h}": ret_ahead(h) for h in horizons}
-    frame = with_backtest_score(eligible_series(series, params), extra=forward)
+    # Custom signals may read the whole bar, so the prices stay in the frame.
+    keep = ("open", "high", "low") if custom else ()
+    frame = with_backtest_score(eligible_series(series, params), extra=forward, keep=keep)
     columns = {}
     if include_builtin:
         columns = {"trend": F.col("trend"), "rsi": F.col("rsi"), "macd": F.col("macd"),

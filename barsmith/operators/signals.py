@@ -19,6 +19,8 @@ trend and 1 for the others).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,15 +96,18 @@ def window_signals(series: DataFrame, warmup_trend: int = 0) -> DataFrame:
                                                     F.col("ret_5d"))))
 
 
-def backtest_signal_frame(series: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+def backtest_signal_frame(series: DataFrame, extra: dict[str, Column] | None = None,
+                          keep: Sequence[str] = ()) -> DataFrame:
     """Series plus the inputs of the four backtest signals and the signals themselves.
 
     Every window column (the signals' and the caller's ``extra`` ones, such
     as forward returns) is computed before the grouped recursive pass, so
     the windows and the pass share the bar source's partitioning by symbol
-    and the plan holds a single shuffle.
+    and the plan holds a single shuffle.  Open, high and low are dropped
+    before the pass (the optimizer cannot prune columns through it) unless
+    named in ``keep``.
     """
-    frame = series.drop("open", "high", "low")
+    frame = series.drop(*[c for c in ("open", "high", "low") if c not in keep])
     for name, column in (extra or {}).items():
         frame = frame.withColumn(name, column)
     rec = recurrence_pass(window_signals(frame, 0), ["rsi_wilder", "dif", "dea"])
@@ -117,9 +122,10 @@ def technical_signals(series: DataFrame) -> DataFrame:
 
 
 def with_backtest_score(series: DataFrame, weights: TechnicalWeights = TECH_WEIGHTS,
-                        extra: dict[str, Column] | None = None) -> DataFrame:
+                        extra: dict[str, Column] | None = None,
+                        keep: Sequence[str] = ()) -> DataFrame:
     """Series rows with the four signals and the technical score on every date."""
-    f = backtest_signal_frame(series, extra)
+    f = backtest_signal_frame(series, extra, keep)
     sig = {"trend": F.col("trend"), "rsi": F.col("rsi"), "macd": F.col("macd"),
            "volume": F.col("volume_sig")}
     return f.withColumn("score", weighted_score(sig, tech_weight_map(weights)))

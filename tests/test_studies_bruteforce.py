@@ -215,3 +215,60 @@ def test_spread_ttest_by_year(both):
             assert abs(row.t_stat - t) < 1e-9
             assert row.significant == (abs(t) > 2)
     assert sorted(got.year) == sorted(expected_years)
+
+
+def test_custom_signal_ic_matches_pandas(both):
+    from pyspark.sql import functions as F
+
+    from barsmith.operators import indicators
+    _, series, scored = both
+    custom = {
+        "momentum_20": lambda: indicators.ret_back(20),
+        # NULL on down days, so cells must drop missing pairs before ranking.
+        "up_day_ret": lambda: F.when(F.col("close") > F.col("open"), indicators.ret_back(1)),
+    }
+    got = factors.custom_signal_ic(series, custom, (5, 20), include_builtin=False).toPandas()
+    assert sorted(got.signal.unique()) == ["momentum_20", "up_day_ret"]
+    parts = []
+    for _, g in scored.groupby("symbol", sort=False):
+        g = g.copy()
+        g["momentum_20"] = g.close / g.close.shift(20) - 1
+        g["up_day_ret"] = (g.close / g.close.shift(1) - 1).where(g.close > g.open)
+        for h in (5, 20):
+            g[f"f{h}"] = g.close.shift(-h) / g.close - 1
+        parts.append(g)
+    frame = pd.concat(parts)
+    s = frame[(frame.n >= 300) & (frame.i >= 60) & (frame.i < frame.n - 20)
+              & ((frame.i - 60) % 5 == 0)]
+    for sig in ("momentum_20", "up_day_ret"):
+        for h in (5, 20):
+            pair = s[[sig, f"f{h}"]].dropna()
+            row = got[(got.signal == sig) & (got.horizon == h)].iloc[0]
+            assert row.n == len(pair)
+            exp = pair.corr(method="spearman").iloc[0, 1]
+            assert abs(row.ic - exp) < 1e-12, (sig, h)
+            assert abs(row.t_stat - exp * math.sqrt(len(pair))) < 1e-9
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dataset_counts_match_pandas(spark, scale):
+    from barsmith.plans import jobs
+    root = data_dir(scale)
+    got = {r.measure: r.value for r in jobs.dataset_counts(spark, root).collect()}
+    raw = pd.read_parquet(os.path.join(root, "daily_bars.parquet"))
+    newest = (raw.drop_duplicates(["symbol", "trade_date", "received_at"])
+              .sort_values("received_at").groupby(["symbol", "trade_date"]).tail(1))
+    series = pandas_series(root)
+    scored = pandas_scores(series)
+    counts = series.groupby("symbol").size()
+    ic = scored[(scored.n >= 300) & (scored.i >= 60) & (scored.i < scored.n - 60)
+                & ((scored.i - 60) % 5 == 0)]
+    assert got["raw_rows"] == len(raw)
+    assert got["clean_bars"] == len(newest)
+    assert got["quarantined_bars"] == int((newest.close.isna() | newest.volume.isna()).sum())
+    assert got["analysis_bars"] == len(series)
+    assert got["symbols"] == series.symbol.nunique()
+    assert got["eligible_symbols"] == int((counts >= 300).sum())
+    assert got["bucket_samples"] == len(pandas_samples(scored))
+    assert got["ic_samples"] == len(ic)
+    assert got["feature_rows"] == got["train_rows"] + got["validation_rows"] + got["test_rows"]
