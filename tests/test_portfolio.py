@@ -9,6 +9,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith.config import RISK
 from barsmith.operators import portfolio
@@ -176,3 +177,39 @@ def test_order_status_and_buys_today(spark, order_rows):
     counts = {r.account_id: r.buys_today for r in
               broker.buys_today(accounts, updates, dt.date(2026, 1, 2)).collect()}
     assert counts == {10: 2, 11: 1, 12: 0}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cycle_writes_are_whole_and_rerun_safe(spark, scale):
+    import tempfile
+
+    from barsmith.config import DEFAULT_AS_OF
+    from barsmith.plans import cycle
+    from conftest import data_dir
+    root = data_dir(scale)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = cycle.run_cycle(spark, root, out, DEFAULT_AS_OF).collect()
+    frames = cycle.build_cycle(spark, root, DEFAULT_AS_OF, cache_path=f"{out}/universe_cache")
+    exits = frames.exits.collect()
+    allocations = frames.allocations.collect()
+    key = lambda r: (r.account_id, r.symbol, r.side, r.reason)
+    sells = [r for r in exits if r.action in ("SELL(stop)", "SELL(signal)")]
+    buys = [r for r in allocations if r.action == "BUY"]
+    assert sorted(map(key, first)) == sorted(
+        [(r.account_id, r.symbol, "sell", r.action) for r in sells]
+        + [(r.account_id, r.symbol, "buy", "BUY") for r in buys])
+    qty = {(r.account_id, r.symbol): r.qty for r in sells}
+    for r in first:
+        if r.side == "sell":
+            assert r.qty == qty[(r.account_id, r.symbol)] and r.notional is None
+        else:
+            assert r.qty is None and r.notional > 0
+    log = spark.read.parquet(f"{out}/decision_log").where(F.col("as_of") == DEFAULT_AS_OF)
+    logged = log.collect()
+    assert sum(r.action == "UNIVERSE" for r in logged) == 1
+    assert len(logged) == 1 + len(exits) + len(allocations)
+    # A rerun of the same day replaces the day's rows instead of adding to them.
+    second = cycle.run_cycle(spark, root, out, DEFAULT_AS_OF).collect()
+    assert sorted(map(key, second)) == sorted(map(key, first))
+    again = spark.read.parquet(f"{out}/decision_log").where(F.col("as_of") == DEFAULT_AS_OF)
+    assert again.count() == len(logged)
