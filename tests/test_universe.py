@@ -173,3 +173,15 @@ def test_select_thematic_matches_brute_force(spark):
                 chosen = max(seen)[1]
                 break
         assert got[day] == chosen, day
+
+
+def test_restrict_universe_reports_missing_symbols(spark):
+    from barsmith.sources import bars
+    series = spark.createDataFrame(
+        [("AAA", dt.date(2025, 1, d), 1.0, 1.0, 1.0, 1.0, 10.0) for d in range(1, 6)]
+        + [("BBB", dt.date(2025, 1, 1), 2.0, 2.0, 2.0, 2.0, 20.0)],
+        "symbol string, trade_date date, open double, high double, low double, close double, "
+        "volume double")
+    listed = spark.createDataFrame([("AAA",), ("CCC",), (None,), ("AAA",)], "symbol string")
+    got = {r.symbol: (r.n_bars, r.status) for r in bars.restrict_universe(series, listed).collect()}
+    assert got == {"AAA": (5, "kept"), "CCC": (0, "skipped")}
