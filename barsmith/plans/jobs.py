@@ -114,7 +114,7 @@ def stream_technical_scores(spark: SparkSession, root: str) -> DataFrame:
                                            _state(spark, root, "stream_scores", "checkpoint"),
                                            name_glob="daily_bars.parquet")
     query.awaitTermination()
-    return bar_streams.score_store(spark, scores_path).read()
+    return bar_streams.read_scores(spark, scores_path)
 
 
 def ingest_fundamentals(spark: SparkSession, root: str) -> DataFrame:

@@ -84,12 +84,23 @@ def rescore_touched(spark: SparkSession, store: KeyedStore, scores: KeyedStore,
     touched = normalize_deliveries(batch).select(store.partition().alias(PART)).distinct()
     bars = (spark.read.schema(store.stored_schema()).parquet(store.path)
             .join(touched, PART, "left_semi").drop(PART))
-    fresh = score_series(analysis_series(bars))
-    fresh = fresh.withColumn(PART, scores.partition()).repartition(PART).checkpoint(eager=True)
+    fresh = score_series(analysis_series(bars)).withColumn(PART, scores.partition())
+    # One marker row (NULL symbol) per touched bucket: the overwrite then
+    # replaces every touched bucket, also one whose symbols have no usable
+    # bar left, instead of leaving its old scores in place.
+    markers = touched.select(F.lit(None).cast("string").alias("symbol"),
+                             F.lit(None).cast("date").alias("trade_date"),
+                             F.lit(None).cast("double").alias("score"), PART)
+    fresh = fresh.unionByName(markers).hint("rebalance", PART).checkpoint(eager=True)
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(scores.path))
 
 
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The scores table kept by the score stream, without its bucket markers."""
+    return score_store(spark, path).read().where(F.col("symbol").isNotNull())
+
+
 def start_score_stream(spark: SparkSession, source: str, store_path: str, scores_path: str,
                        checkpoint: str, name_glob: str | None = None,
                        available_now: bool = True, max_files: int | None = None):
