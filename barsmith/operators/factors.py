@@ -9,8 +9,8 @@ symbols and dates:
   bucket, plus the base rate over all samples;
 * ``spread_ttest``: top-minus-bottom bucket spread with a Welch t statistic;
 * ``score_rank_ic``: pooled Spearman IC of the score;
-* ``bucket_study_by_year``, ``spread_ttest_by_year`` and
-  ``score_ic_by_year``: the same studies per calendar year of the sample date, to show whether the edge is stable
+* ``bucket_study_by_year``, ``spread_ttest_by_year``, ``score_ic_by_year``
+  and ``factor_study_by_year``: the same studies per calendar year of the sample date, to show whether the edge is stable
   over time;
 * ``factor_study``: IC of each signal at several horizons;
 * ``custom_signal_ic``: the same matrix for caller-supplied signals.
@@ -167,30 +167,34 @@ SignalBuilder = Callable[[], Column]
 
 
 def signal_ic_matrix(frame: DataFrame, signals: Sequence[str], horizons: Sequence[int],
-                     params: StudyParams = STUDY) -> DataFrame:
+                     params: StudyParams = STUDY, by_year: bool = False) -> DataFrame:
     """IC of every (signal, horizon) over shared samples of a scored series.
 
     ``frame`` carries i, n, the signal columns and fwd_<h> for each horizon.
     Samples leave out the last max(horizons) rows for every horizon, so all
     cells share one sample set.  Cells drop pairs with a missing value
-    before ranking.
+    before ranking.  With ``by_year`` every cell is also split by the
+    calendar year of the sample date (ranks taken inside the year).
     """
     longest = max(horizons)
     samples = (frame.select("symbol", "trade_date", "i", "n", *signals,
                             *[f"fwd_{h}" for h in horizons])
                .where(sample_mask(params, longest)))
+    keys = ["year"] if by_year else []
+    if by_year:
+        samples = samples.withColumn("year", F.year("trade_date"))
     sig_stack = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"),
                                              F.col(s).cast("double").alias("x")) for s in signals]))
     hor_stack = F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"),
                                              F.col(f"fwd_{h}").alias("y")) for h in horizons]))
-    long = (samples.select(sig_stack.alias("s"), *[f"fwd_{h}" for h in horizons])
-            .select("s.signal", "s.x", hor_stack.alias("h"))
-            .select("signal", "x", "h.horizon", "h.y"))
-    ic = rank_ic(long, "x", "y", ["signal", "horizon"])
+    long = (samples.select(*keys, sig_stack.alias("s"), *[f"fwd_{h}" for h in horizons])
+            .select(*keys, "s.signal", "s.x", hor_stack.alias("h"))
+            .select(*keys, "signal", "x", "h.horizon", "h.y"))
+    ic = rank_ic(long, "x", "y", [*keys, "signal", "horizon"])
     return (ic.withColumn("t_stat", F.col("ic") * F.sqrt(F.col("n")))
             .withColumn("significant", F.coalesce(F.abs("t_stat") > params.significance_t,
                                                   F.lit(False)))
-            .select("signal", F.col("horizon").cast("int").alias("horizon"), "n", "ic",
+            .select(*keys, "signal", F.col("horizon").cast("int").alias("horizon"), "n", "ic",
                     "t_stat", "significant"))
 
 
@@ -200,9 +204,15 @@ def factor_study(series: DataFrame, horizons: Sequence[int] | None = None,
     return custom_signal_ic(series, {}, horizons, True, params)
 
 
+def factor_study_by_year(series: DataFrame, horizons: Sequence[int] | None = None,
+                         params: StudyParams = STUDY) -> DataFrame:
+    """The factor study within each calendar year of the sample date."""
+    return custom_signal_ic(series, {}, horizons, True, params, by_year=True)
+
+
 def custom_signal_ic(series: DataFrame, custom: dict[str, SignalBuilder],
                      horizons: Sequence[int] | None = None, include_builtin: bool = True,
-                     params: StudyParams = STUDY) -> DataFrame:
+                     params: StudyParams = STUDY, by_year: bool = False) -> DataFrame:
     """IC matrix for caller-supplied signals, optionally beside the built-in four.
 
     A custom signal is a function returning a ``Column`` over the series
@@ -224,5 +234,6 @@ def custom_signal_ic(series: DataFrame, custom: dict[str, SignalBuilder],
         columns[name] = build()
     frame = frame.select("symbol", "trade_date", "i", "n", *forward,
                          *[c.alias(f"sig_{name}") for name, c in columns.items()])
-    result = signal_ic_matrix(frame, [f"sig_{name}" for name in columns], horizons, params)
+    result = signal_ic_matrix(frame, [f"sig_{name}" for name in columns], horizons, params,
+                              by_year)
     return result.withColumn("signal", F.regexp_replace("signal", "^sig_", ""))

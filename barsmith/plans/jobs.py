@@ -286,6 +286,10 @@ def factor_study(spark: SparkSession, root: str) -> DataFrame:
     return factors.factor_study(_series(spark, root))
 
 
+def factor_study_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return factors.factor_study_by_year(_series(spark, root))
+
+
 def custom_signal_ic(spark: SparkSession, root: str) -> DataFrame:
     """The built-in four plus 20-row momentum and the 50-row mean gap, at 5/20/60 rows."""
     custom = {

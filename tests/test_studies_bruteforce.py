@@ -272,3 +272,31 @@ def test_dataset_counts_match_pandas(spark, scale):
     assert got["bucket_samples"] == len(pandas_samples(scored))
     assert got["ic_samples"] == len(ic)
     assert got["feature_rows"] == got["train_rows"] + got["validation_rows"] + got["test_rows"]
+
+
+def test_factor_study_by_year(both):
+    _, series, scored = both
+    got = factors.factor_study_by_year(series).toPandas()
+    parts = []
+    for _, g in scored.groupby("symbol", sort=False):
+        g = g.copy()
+        for h in (5, 20, 60):
+            g[f"f{h}"] = g.close.shift(-h) / g.close - 1
+        parts.append(g)
+    frame = pd.concat(parts)
+    s = frame[(frame.n >= 300) & (frame.i >= 60) & (frame.i < frame.n - 60)
+              & ((frame.i - 60) % 5 == 0)].copy()
+    s["year"] = pd.to_datetime(s.trade_date).dt.year
+    assert len(got) == s.year.nunique() * 12
+    for (year, sig, col, h) in [(y, sig, col, h) for y in s.year.unique()
+                                for sig, col in (("trend", "trend"), ("rsi", "rsi"),
+                                                 ("macd", "macd"), ("volume", "volume_sig"))
+                                for h in (5, 20, 60)]:
+        pair = s[s.year == year][[col, f"f{h}"]].dropna()
+        row = got[(got.year == year) & (got.signal == sig) & (got.horizon == h)].iloc[0]
+        assert row.n == len(pair)
+        if pair[col].nunique() < 2 or pair[f"f{h}"].nunique() < 2:
+            assert pd.isna(row.ic)
+        else:
+            exp = pair.corr(method="spearman").iloc[0, 1]
+            assert abs(row.ic - exp) < 1e-12, (year, sig, h)
