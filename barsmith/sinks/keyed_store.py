@@ -7,8 +7,8 @@ nothing) and order-free (batches may arrive in any order).  This is the
 property that lets a stream restart from its checkpoint and replay a batch
 without harm.
 
-The table is partitioned by a partition column derived from the row (a hash
-bucket of the symbol, or a day).  A merge rewrites only the partitions its
+The table is partitioned by a partition column derived from the row's key
+(the month of its date, or a hash bucket of the symbol).  A merge rewrites only the partitions its
 batch touches: it reads those partitions, folds the batch in, cuts the
 lineage with a reliable checkpoint (so the write does not read the files it
 replaces) and overwrites exactly those partitions.  The write is rebalanced
@@ -32,6 +32,15 @@ def symbol_bucket(buckets: int, column: str = "symbol") -> Callable[[], Column]:
     return lambda: F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
+def month_bucket(column: str) -> Callable[[], Column]:
+    """Partition builder: the month (yyyymm) of a date or timestamp key column.
+
+    Feeds deliver mostly recent rows, so a batch touches the latest months
+    (and the month of any late correction) instead of every partition.
+    """
+    return lambda: (F.year(F.col(column)) * 100 + F.month(F.col(column))).cast("int")
+
+
 class KeyedStore:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
                  version: str | None, partition: Callable[[], Column]):

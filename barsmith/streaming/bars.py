@@ -22,7 +22,7 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from barsmith.operators.signals import score_series
 from barsmith.schemas import DAILY_BARS
-from barsmith.sinks.keyed_store import PART, KeyedStore, symbol_bucket
+from barsmith.sinks.keyed_store import PART, KeyedStore, month_bucket, symbol_bucket
 from barsmith.sources.bars import analysis_series, normalize_deliveries
 
 BUCKETS = 64
@@ -32,10 +32,14 @@ SCORES = StructType([StructField("symbol", StringType()), StructField("trade_dat
                      StructField("score", DoubleType())])
 
 
-def bar_store(spark: SparkSession, path: str, buckets: int = BUCKETS) -> KeyedStore:
-    """The clean bars table: one row per (symbol, trade_date), newest delivery wins."""
+def bar_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The clean bars table: one row per (symbol, trade_date), newest delivery wins.
+
+    Partitioned by trade-date month: a day's deliveries rewrite the current
+    month, and a late correction only the month of the bar it corrects.
+    """
     return KeyedStore(spark, path, STORED_BARS, ["symbol", "trade_date"], "received_at",
-                      symbol_bucket(buckets))
+                      month_bucket("trade_date"))
 
 
 def score_store(spark: SparkSession, path: str, buckets: int = BUCKETS) -> KeyedStore:
@@ -80,9 +84,9 @@ def start_bar_ingest(spark: SparkSession, source: str, store_path: str, checkpoi
 
 def rescore_touched(spark: SparkSession, store: KeyedStore, scores: KeyedStore,
                     batch: DataFrame) -> None:
-    """Replace the scores of every bucket the batch touched, from full histories."""
-    touched = normalize_deliveries(batch).select(store.partition().alias(PART)).distinct()
-    bars = (spark.read.schema(store.stored_schema()).parquet(store.path)
+    """Replace the scores of every symbol bucket the batch touched, from full histories."""
+    touched = normalize_deliveries(batch).select(scores.partition().alias(PART)).distinct()
+    bars = (store.read().withColumn(PART, scores.partition())
             .join(touched, PART, "left_semi").drop(PART))
     fresh = score_series(analysis_series(bars)).withColumn(PART, scores.partition())
     # One marker row (NULL symbol) per touched bucket: the overwrite then

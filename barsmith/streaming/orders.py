@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from barsmith.schemas import ORDER_UPDATES
-from barsmith.sinks.keyed_store import PART, KeyedStore, symbol_bucket
+from barsmith.sinks.keyed_store import PART, KeyedStore, month_bucket
 from barsmith.streaming.bars import stream_reader
 
 BUY_ORDERS = StructType([StructField("account_id", LongType()), StructField("day", DateType()),
@@ -27,10 +27,10 @@ DAILY_BUYS = StructType([StructField("account_id", LongType()), StructField("day
 
 def _day_partition():
     """Month of the day (yyyymm): a partition holds a month of orders."""
-    return (F.year("day") * 100 + F.month("day")).cast("int")
+    return month_bucket("day")()
 
 
-def order_event_store(spark: SparkSession, path: str, buckets: int = 64) -> KeyedStore:
+def order_event_store(spark: SparkSession, path: str) -> KeyedStore:
     """The orders table as a keyed set of order events: one row per (order, event, event time).
 
     Upserting a batch of updates adds only events not seen before, so
@@ -38,7 +38,7 @@ def order_event_store(spark: SparkSession, path: str, buckets: int = 64) -> Keye
     is then resolved from its events regardless of arrival order.
     """
     return KeyedStore(spark, path, ORDER_UPDATES, ["order_id", "event", "event_at"], None,
-                      symbol_bucket(buckets, "order_id"))
+                      month_bucket("event_at"))
 
 
 def buy_order_set(spark: SparkSession, path: str) -> KeyedStore:
@@ -67,7 +67,7 @@ def recount_touched(spark: SparkSession, orders: KeyedStore, counts_path: str,
     stored = (spark.read.schema(orders.stored_schema()).parquet(orders.path)
               .join(touched, PART, "left_semi").drop(PART))
     fresh = count_buys(stored).withColumn(PART, _day_partition())
-    fresh = fresh.repartition(PART).checkpoint(eager=True)
+    fresh = fresh.hint("rebalance", PART).checkpoint(eager=True)
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(counts_path))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -115,3 +116,18 @@ def test_daily_buy_stream_equals_batch(spark, feed, small_root, tmp_path):
     updates = read_table(spark, small_root, "order_updates")
     exp = order_streams.count_buys(order_streams.buy_orders(updates))
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_late_correction_rewrites_only_its_month(spark, tmp_path):
+    # Made-up bars over three months, then one late correction of a January bar.
+    days = pd.bdate_range("2025-01-01", "2025-03-31").date
+    utc = dt.timezone.utc
+    rows = [("QQQQ", d, 1.0, 1.0, 1.0, 1.0 + k / 100, 10.0, dt.datetime(2025, 4, 1, tzinfo=utc))
+            for k, d in enumerate(days)]
+    schema = read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", "daily_bars").schema
+    store = bar_streams.bar_store(spark, str(tmp_path / "bars"))
+    assert bar_streams.merge_deliveries(store, spark.createDataFrame(rows, schema)) == 3
+    fix = [("QQQQ", days[3], 1.0, 1.0, 1.0, 9.0, 10.0, dt.datetime(2025, 4, 2, tzinfo=utc))]
+    assert bar_streams.merge_deliveries(store, spark.createDataFrame(fix, schema)) == 1
+    got = {r.trade_date: r.close for r in store.read().collect()}
+    assert len(got) == len(days) and got[days[3]] == 9.0 and got[days[4]] == 1.04
