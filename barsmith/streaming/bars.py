@@ -25,25 +25,35 @@ from barsmith.schemas import DAILY_BARS
 from barsmith.sinks.keyed_store import PART, KeyedStore, month_bucket, symbol_bucket
 from barsmith.sources.bars import analysis_series, normalize_deliveries
 
-BUCKETS = 64
+# Symbol hash buckets of the bar and score tables.  The bar table is
+# partitioned by (trade-date month, bucket) and the score table by bucket,
+# so rescoring a batch reads only the buckets whose symbols it touched.
+BUCKETS = 16
 
 STORED_BARS = StructType([f for f in DAILY_BARS.fields])
 SCORES = StructType([StructField("symbol", StringType()), StructField("trade_date", DateType()),
                      StructField("score", DoubleType())])
 
 
+def _bar_partition():
+    """yyyymm * 100 + symbol bucket of the bar."""
+    return month_bucket("trade_date")() * 100 + symbol_bucket(BUCKETS)()
+
+
 def bar_store(spark: SparkSession, path: str) -> KeyedStore:
     """The clean bars table: one row per (symbol, trade_date), newest delivery wins.
 
-    Partitioned by trade-date month: a day's deliveries rewrite the current
-    month, and a late correction only the month of the bar it corrects.
+    Partitioned by trade-date month and symbol bucket: a day's deliveries
+    rewrite the current month, and a late correction only the month (and
+    bucket) of the bar it corrects.
     """
     return KeyedStore(spark, path, STORED_BARS, ["symbol", "trade_date"], "received_at",
-                      month_bucket("trade_date"))
+                      _bar_partition)
 
 
-def score_store(spark: SparkSession, path: str, buckets: int = BUCKETS) -> KeyedStore:
-    return KeyedStore(spark, path, SCORES, ["symbol", "trade_date"], None, symbol_bucket(buckets))
+def score_store(spark: SparkSession, path: str) -> KeyedStore:
+    return KeyedStore(spark, path, SCORES, ["symbol", "trade_date"], None,
+                      symbol_bucket(BUCKETS))
 
 
 def merge_deliveries(store: KeyedStore, deliveries: DataFrame) -> int:
@@ -84,17 +94,23 @@ def start_bar_ingest(spark: SparkSession, source: str, store_path: str, checkpoi
 
 def rescore_touched(spark: SparkSession, store: KeyedStore, scores: KeyedStore,
                     batch: DataFrame) -> None:
-    """Replace the scores of every symbol bucket the batch touched, from full histories."""
-    touched = normalize_deliveries(batch).select(scores.partition().alias(PART)).distinct()
-    bars = (store.read().withColumn(PART, scores.partition())
-            .join(touched, PART, "left_semi").drop(PART))
+    """Replace the scores of every symbol bucket the batch touched, from full histories.
+
+    The touched buckets (at most ``BUCKETS`` numbers) prune the bar table's
+    partitions, so a small correction reads only its buckets' histories.
+    """
+    touched = [r[0] for r in normalize_deliveries(batch)
+               .select(scores.partition().alias(PART)).distinct().collect()]
+    if not touched:
+        return
+    bars = (spark.read.schema(store.stored_schema()).parquet(store.path)
+            .where((F.col(PART) % 100).isin(touched)).drop(PART))
     fresh = score_series(analysis_series(bars)).withColumn(PART, scores.partition())
     # One marker row (NULL symbol) per touched bucket: the overwrite then
     # replaces every touched bucket, also one whose symbols have no usable
     # bar left, instead of leaving its old scores in place.
-    markers = touched.select(F.lit(None).cast("string").alias("symbol"),
-                             F.lit(None).cast("date").alias("trade_date"),
-                             F.lit(None).cast("double").alias("score"), PART)
+    markers = spark.createDataFrame([(None, None, None, b) for b in touched],
+                                    scores.stored_schema())
     fresh = fresh.unionByName(markers).hint("rebalance", PART).checkpoint(eager=True)
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(scores.path))
