@@ -10,8 +10,8 @@ symbols and dates:
 * ``spread_ttest``: top-minus-bottom bucket spread with a Welch t statistic;
 * ``score_rank_ic``: pooled Spearman IC of the score;
 * ``bucket_study_by_year``, ``spread_ttest_by_year``, ``score_ic_by_year``
-  and ``factor_study_by_year``: the same studies per calendar year of the sample date, to show whether the edge is stable
-  over time;
+  and ``factor_study_by_year``: the same studies per calendar year of the
+  sample date, to show whether the edge is stable over time;
 * ``factor_study``: IC of each signal at several horizons;
 * ``custom_signal_ic``: the same matrix for caller-supplied signals.
 """
@@ -129,7 +129,8 @@ def _spread_stats(grouped, params: StudyParams, keys: list[str]) -> DataFrame:
     spread = F.col("m_top") - F.col("m_bottom")
     se = F.sqrt(F.col("v_top") / F.col("n_top") + F.col("v_bottom") / F.col("n_bottom"))
     t = F.try_divide(spread, F.when(se != 0, se))
-    return (agg.where((F.col("n_top") > params.min_bucket) & (F.col("n_bottom") > params.min_bucket))
+    enough = (F.col("n_top") > params.min_bucket) & (F.col("n_bottom") > params.min_bucket)
+    return (agg.where(enough)
             .select(*keys, "n_top", "n_bottom", spread.alias("spread"), t.alias("t_stat"))
             .withColumn("significant", F.coalesce(F.abs("t_stat") > params.significance_t,
                                                   F.lit(False))))

@@ -8,12 +8,12 @@ property that lets a stream restart from its checkpoint and replay a batch
 without harm.
 
 The table is partitioned by a partition column derived from the row's key
-(the month of its date, or a hash bucket of the symbol).  A merge rewrites only the partitions its
-batch touches: it reads those partitions, folds the batch in, cuts the
-lineage with a reliable checkpoint (so the write does not read the files it
-replaces) and overwrites exactly those partitions.  The write is rebalanced
-by partition, so adaptive execution spreads a large partition over several
-tasks.
+(the month of its date, a hash bucket of the symbol, or both).  A merge
+rewrites only the partitions its batch touches: it reads those partitions,
+folds the batch in, cuts the lineage with a reliable checkpoint (so the
+write does not read the files it replaces) and overwrites exactly those
+partitions.  The write is rebalanced by partition, so adaptive execution
+spreads a large partition over several tasks.
 """
 
 from __future__ import annotations
