@@ -13,6 +13,8 @@ symbols and dates:
   and ``factor_study_by_year``: the same studies per calendar year of the
   sample date, to show whether the edge is stable over time;
 * ``factor_study``: IC of each signal at several horizons;
+* ``fundamental_factor_study``: the same matrix for the four fundamental
+  rule scores, each sample paired with the profile known before its day;
 * ``custom_signal_ic``: the same matrix for caller-supplied signals.
 """
 
@@ -20,14 +22,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.config import STUDY, StudyParams
+from barsmith.functions.columns import nan_to_null
 from barsmith.functions.ranks import approx_rank_ic, rank_ic
+from barsmith.operators import fundamental_scores as fundamental_rules
 from barsmith.operators.indicators import ret_ahead
 from barsmith.operators.signals import with_backtest_score
 from barsmith.sources.bars import with_positions
+from barsmith.sources.fundamentals import METRICS
 
 # Score buckets: right-closed bins with these upper edges, lowest first.
 BUCKET_EDGES = (-50.0, -20.0, 20.0, 50.0)
@@ -238,3 +243,60 @@ def custom_signal_ic(series: DataFrame, custom: dict[str, SignalBuilder],
     result = signal_ic_matrix(frame, [f"sig_{name}" for name in columns], horizons, params,
                               by_year)
     return result.withColumn("signal", F.regexp_replace("signal", "^sig_", ""))
+
+
+def profiles_known_before(samples: DataFrame, raw_profiles: DataFrame) -> DataFrame:
+    """Each sample row with ``profile``: the latest fetch made before the sample day began.
+
+    Only fetches from earlier days count, so no sample sees a profile from
+    its own day or later.  Fetches are first collapsed to the last one per
+    (symbol, fetch day) with map-side partial aggregation, so the as-of
+    window over a symbol holds at most one profile row per calendar day
+    plus its samples, however often the symbol was fetched.  A sample with
+    no earlier fetch gets a NULL profile.
+    """
+    profile = F.struct("fetched_at", *[nan_to_null(m).alias(m) for m in METRICS])
+    daily = (raw_profiles.groupBy("symbol", F.to_date("fetched_at").alias("fd"))
+             .agg(F.max_by(profile, "fetched_at").alias("profile")))
+    # A profile fetched on day d is visible from day d + 1; at an equal day
+    # the profile row sorts before the samples.
+    marks = daily.select("symbol", F.date_add("fd", 1).alias("_t"), F.lit(0).alias("_kind"),
+                         "profile")
+    rows = samples.select("*", F.col("trade_date").alias("_t"), F.lit(1).alias("_kind"))
+    w = (Window.partitionBy("symbol").orderBy("_t", "_kind")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    joined = (rows.unionByName(marks, allowMissingColumns=True)
+              .withColumn("profile", F.last("profile", ignorenulls=True).over(w)))
+    return joined.where(F.col("_kind") == 1).drop("_t", "_kind")
+
+
+def fundamental_factor_study(series: DataFrame, raw_profiles: DataFrame,
+                             horizons: Sequence[int] | None = None,
+                             params: StudyParams = STUDY) -> DataFrame:
+    """IC of the valuation, profitability, growth and balance scores at each horizon.
+
+    Samples are those of the factor study; each is scored from the profile
+    known before its day.  Samples without such a profile have no score and
+    drop out of every cell, so ``n`` counts only scored samples.
+    """
+    horizons = list(horizons or params.ic_horizons)
+    forward = {f"fwd_{h}": ret_ahead(h) for h in horizons}
+    eligible = with_positions(series).where(F.col("n") >= params.min_bars)
+    samples = (eligible.select("symbol", "trade_date", "i", "n",
+                               *[c.alias(name) for name, c in forward.items()])
+               .where(sample_mask(params, max(horizons))))
+    known = profiles_known_before(samples, raw_profiles)
+    p = lambda m: F.col(f"profile.{m}")
+    rules = {
+        "valuation": fundamental_rules.valuation_score(p("trailing_pe"), p("forward_pe")),
+        "profitability": fundamental_rules.profitability_score(p("profit_margins"),
+                                                               p("return_on_equity")),
+        "growth": fundamental_rules.growth_score(p("revenue_growth")),
+        "balance": fundamental_rules.balance_score(p("debt_to_equity"), p("free_cashflow")),
+    }
+    has_profile = F.col("profile").isNotNull()
+    frame = known.select("symbol", "trade_date", "i", "n", *forward,
+                         *[F.when(has_profile, rule).alias(f"sig_{name}")
+                           for name, rule in rules.items()])
+    result = signal_ic_matrix(frame, [f"sig_{name}" for name in rules], horizons, params)
+    return result.withColumn("signal", F.regexp_replace("signal", "^sig_", ""))

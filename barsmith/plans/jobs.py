@@ -286,6 +286,11 @@ def factor_study(spark: SparkSession, root: str) -> DataFrame:
     return factors.factor_study(_series(spark, root))
 
 
+def fundamental_factor_study(spark: SparkSession, root: str) -> DataFrame:
+    return factors.fundamental_factor_study(_series(spark, root),
+                                            read_table(spark, root, "fundamentals"))
+
+
 def factor_study_by_year(spark: SparkSession, root: str) -> DataFrame:
     return factors.factor_study_by_year(_series(spark, root))
 

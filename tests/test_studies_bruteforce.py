@@ -300,3 +300,54 @@ def test_factor_study_by_year(both):
         else:
             exp = pair.corr(method="spearman").iloc[0, 1]
             assert abs(row.ic - exp) < 1e-12, (year, sig, h)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fundamental_factor_study_pairs_profiles_known_before(spark, scale):
+    from pyspark.sql import functions as F
+
+    from barsmith.operators import fundamental_scores as rules
+    root = data_dir(scale)
+    series = load_series(spark, root)
+    scored = pandas_scores(pandas_series(root))
+    raw = pd.read_parquet(os.path.join(root, "fundamentals.parquet"))
+    raw["fd"] = raw.fetched_at.dt.tz_convert("UTC").dt.tz_localize(None).dt.normalize()
+    daily = raw.sort_values("fetched_at").groupby(["symbol", "fd"]).tail(1)
+    daily = daily.assign(visible=daily.fd + pd.Timedelta(days=1)).sort_values("visible")
+    parts = []
+    for _, g in scored.groupby("symbol", sort=False):
+        g = g.copy()
+        for h in (5, 20, 60):
+            g[f"f{h}"] = g.close.shift(-h) / g.close - 1
+        parts.append(g)
+    frame = pd.concat(parts)
+    s = frame[(frame.n >= 300) & (frame.i >= 60) & (frame.i < frame.n - 60)
+              & ((frame.i - 60) % 5 == 0)].copy()
+    s["day"] = pd.to_datetime(s.trade_date)
+    picked = pd.merge_asof(s.sort_values("day"), daily[["symbol", "visible", "fetched_at"]],
+                           left_on="day", right_on="visible", by="symbol", direction="backward")
+    samples = spark.createDataFrame(s[["symbol", "trade_date"]])
+    known = factors.profiles_known_before(samples, spark.read.parquet(
+        os.path.join(root, "fundamentals.parquet")))
+    got = {(r.symbol, r.trade_date): r.fetched_at for r in
+           known.select("symbol", "trade_date", "profile.fetched_at").collect()}
+    assert len(got) == len(picked)
+    for r in picked.itertuples():
+        g = got[(r.symbol, r.trade_date)]
+        if pd.isna(r.fetched_at):
+            assert g is None
+        else:
+            assert pd.Timestamp(g).tz_localize("UTC") == r.fetched_at
+    study = factors.fundamental_factor_study(series, spark.read.parquet(
+        os.path.join(root, "fundamentals.parquet"))).toPandas()
+    scores = known.select(
+        "symbol", "trade_date",
+        F.when(F.col("profile").isNotNull(),
+               rules.growth_score(F.col("profile.revenue_growth"))).alias("growth")).toPandas()
+    merged = s.merge(scores, on=["symbol", "trade_date"])
+    for h in (5, 20, 60):
+        pair = merged[["growth", f"f{h}"]].dropna()
+        row = study[(study.signal == "growth") & (study.horizon == h)].iloc[0]
+        assert row.n == len(pair)
+        if pair.growth.nunique() > 1:
+            assert abs(row.ic - pair.corr(method="spearman").iloc[0, 1]) < 1e-12
