@@ -286,7 +286,10 @@ def fundamental_factor_study(series: DataFrame, raw_profiles: DataFrame,
                                *[c.alias(name) for name, c in forward.items()])
                .where(sample_mask(params, max(horizons))))
     known = profiles_known_before(samples, raw_profiles)
-    p = lambda m: F.col(f"profile.{m}")
+
+    def p(metric: str) -> Column:
+        return F.col(f"profile.{metric}")
+
     rules = {
         "valuation": fundamental_rules.valuation_score(p("trailing_pe"), p("forward_pe")),
         "profitability": fundamental_rules.profitability_score(p("profit_margins"),
