@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barsmith.llm.decontamination import contamination_report, find_benchmark_passages
+from barsmith.llm.language_id import predict_language, train_language_id
+from barsmith.llm.language_model import score_texts, train_word_model
+from barsmith.llm.quality_classifier import score_quality, train_quality
+from barsmith.llm.repeated_passages import remove_repeated_passages
+from barsmith.llm.samples import fold
 from barsmith.llm.sequence_packing import pack_documents
+from barsmith.llm.simhash import near_duplicates
 from barsmith.llm.text_batches import read_text_table
 from barsmith.llm.token_files import document_checksums, read_token_files, write_token_files
 from barsmith.llm.tokenize_texts import default_tokenizer, read_tokenizer
@@ -23,3 +31,45 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens."""
     return pack_documents(read_text_table(spark, root, "documents"),
                           read_tokenizer(default_tokenizer()))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Which words of every document repeat ten words of a benchmark item."""
+    return contamination_report(find_benchmark_passages(
+        read_text_table(spark, root, "documents"), read_text_table(spark, root, "benchmark")))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's quality; a third of the ids is held out from training."""
+    docs = read_text_table(spark, root, "documents")
+    labels = read_text_table(spark, root, "labels").where(fold() != 1)
+    return (score_quality(docs, train_quality(docs, labels))
+            .withColumn("held_out", fold() == 1).select("doc_id", "held_out", "score", "predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every document's language; a third of the ids is held out from training."""
+    docs = read_text_table(spark, root, "documents")
+    return (predict_language(docs, train_language_id(docs.where(fold() != 1)))
+            .withColumn("held_out", fold() == 1).select("doc_id", "held_out", "lang_pred", "score"))
+
+
+def simhash_components(spark: SparkSession, root: str) -> DataFrame:
+    """Link all documents whose 64-bit fingerprints differ in at most three bits."""
+    return near_duplicates(read_text_table(spark, root, "documents"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document with a language model; a seventh of the ids is held out from training."""
+    docs = read_text_table(spark, root, "documents")
+    held_out = fold(folds=7) == 2
+    return (score_texts(docs, train_word_model(docs.where(~held_out)))
+            .withColumn("held_out", held_out)
+            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Remove every passage of 400 bytes that occurs elsewhere; counts and a digest of what is left."""
+    made = remove_repeated_passages(read_text_table(spark, root, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "passages.n_bytes", "passages.n_removed", "passages.n_spans",
+                       F.sha2("passages.kept", 256).alias("kept_sha256"))

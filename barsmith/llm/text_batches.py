@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.sources.tables import table_path
@@ -56,8 +57,29 @@ def slices(batch: pa.RecordBatch, column: str = "text",
         first = last
 
 
+def series_slices(texts: pd.Series) -> Iterator[pa.Array]:
+    """The texts of a pandas column as consecutive Arrow arrays of bounded size; null becomes empty."""
+    texts = texts.fillna("").astype(object)
+    sizes = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+    first = 0
+    while first < len(texts):
+        done = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, side="right")))
+        yield pa.array(texts.iloc[first:last], pa.large_string())
+        first = last
+
+
 def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` in each range offsets[i]:offsets[i + 1]; empty ranges give 0."""
     running = np.zeros(len(values) + 1, np.result_type(values.dtype, np.int64))
     np.cumsum(values, out=running[1:])
     return running[offsets[1:]] - running[offsets[:-1]]
+
+
+def decoded(column: str) -> Column:
+    """A binary column as text; bytes that are no whole character are left out."""
+    @F.pandas_udf("string")
+    def decode(values: pd.Series) -> pd.Series:
+        return values.map(lambda raw: None if raw is None else raw.decode(errors="ignore"))
+
+    return decode(column)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -47,20 +47,28 @@ class _Numbering(dict):
 
 
 class TextEncoder:
-    """Encodes texts with one tokenizer; keeps the ids of at most ``remember`` different parts."""
+    """Encodes texts with one tokenizer and keeps the ids of about ``remember`` different parts.
 
-    def __init__(self, tokenizer_json: str, remember: int = 600_000) -> None:
+    When there are more, the later half goes: frequent parts are met early.
+    """
+
+    def __init__(self, tokenizer_json: str, remember: int = 1_000_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remember = remember
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers = _Numbering()
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
 
+    def _forget(self) -> None:
+        keep = self.remember // 2
+        early = _Numbering()
+        early.update(islice(self.numbers.items(), keep))
+        self.numbers = early
+        self.starts, self.sizes = self.starts[:keep], self.sizes[:keep]
+        self.ids = self.ids[: int(self.sizes.sum())]
+
     def _parts(self, text: str) -> list:
         """Parts of a text; the first is a tuple, all others follow a space that is left out."""
         if any(s in text for s in self.special):
