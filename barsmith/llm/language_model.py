@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import nsmallest
 from itertools import chain, repeat
 
 import numpy as np
@@ -31,7 +32,7 @@ from barsmith.session import work_path
 
 FREQUENT = 512
 SHARED = 256
-IN_MEMORY = 300_000
+IN_MEMORY = 200_000
 DIMENSIONS = 32
 NOISE = 20
 STEPS = 400
@@ -149,10 +150,24 @@ def train_contrastive(pairs: np.ndarray, dimensions: int = DIMENSIONS, noise: in
     return (scores - top - np.log(np.exp(scores - top).sum(1, keepdims=True))) / np.log(10)
 
 
+def frequency_limit(counts: DataFrame, most: int) -> int:
+    """The lowest count that at most ``most`` words reach.
+
+    It comes from how many words have each count, a table that hardly grows.
+    """
+    limit, reached = 1 << 62, 0
+    for n, words in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        reached += words
+        if reached > most:
+            break
+        limit = n
+    return limit
+
+
 def train_word_model(docs: DataFrame, text_col: str = "text", in_memory: int = IN_MEMORY) -> WordModel:
     """Learn from all whole texts of ``docs``; null texts count as empty.
 
-    The driver holds the ``in_memory`` most frequent words and one number for each
+    The driver holds at most ``in_memory`` words, the most frequent ones, and one number for each
     pair of classes, whatever the size of the corpus.
     """
     spark = docs.sparkSession
@@ -161,10 +176,11 @@ def train_word_model(docs: DataFrame, text_col: str = "text", in_memory: int = I
     count_words(docs).write.parquet(path)
     counts = spark.read.schema("word binary, n long").parquet(path)
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(in_memory).toPandas()
-    kept = dict(zip(map(bytes, top["word"]), top["n"].tolist(), strict=True))
+    often = frequency_limit(counts, in_memory)
+    rows = counts.where((F.col("n") >= often) | (F.col("word") == F.lit(END))).toPandas()
+    kept = dict(zip(map(bytes, rows["word"]), rows["n"].tolist(), strict=True))
     frequent = {END: 0}
-    for word in kept:
+    for word in nsmallest(FREQUENT, kept, key=lambda word: (-kept[word], word)):
         if len(frequent) < FREQUENT:
             frequent.setdefault(word, len(frequent))
     own = spark.createDataFrame([(bytearray(word),) for word in frequent], "word binary")

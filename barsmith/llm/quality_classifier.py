@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +19,8 @@ from barsmith.llm.text_batches import id_and_text, series_slices, text_bytes
 PASSAGE_BYTES = 512
 FEATURES = 768
 HIDDEN, GATES = 16, 8
-SAMPLE = 4000
-STEPS = 400
+SAMPLE = 2500
+STEPS = 300
 
 Weights = dict[str, np.ndarray]
 
@@ -94,7 +93,9 @@ def fit(texts: list[str], labels: list[int], steps: int = STEPS, seed: int = 7,
                .astype(np.float32) for name, shape in shapes.items()}
     if not texts:
         return weights
-    x, firsts = passage_features(*text_bytes(pa.array(texts, pa.large_string())))
+    parts = [passage_features(*text_bytes(part)) for part in series_slices(pd.Series(texts, dtype=object))]
+    x = np.concatenate([rows for rows, _ in parts])
+    firsts = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(ends) for _, ends in parts]))])
     y = np.asarray(labels, np.float32)
     mean = {k: np.zeros_like(v) for k, v in weights.items()}
     spread = {k: np.zeros_like(v) for k, v in weights.items()}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barsmith.sources.tables import table_path
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:

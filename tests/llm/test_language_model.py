@@ -45,7 +45,7 @@ def test_few_words_in_memory(spark):
     words = ["a", "b", "xy", "zy", "q"]
     docs = spark.createDataFrame([(i, " ".join(words[: 1 + i % 5])) for i in range(50)], "doc_id long, text string")
     model = train_word_model(docs, in_memory=2)
-    assert list(model.in_memory) == [END, b"a"]  # the other words are found by the join
+    assert set(model.in_memory) == {END, b"a"}  # the other words are found by the join
     before = model.table[model.frequent[END]]
     rows = score_texts(docs, model).collect()
     one = next(r for r in rows if r.n_tokens == 2)
