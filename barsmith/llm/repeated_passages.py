@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.byte_hashes import FACTOR, mix, powers
-from barsmith.llm.text_batches import slices, text_bytes
+from barsmith.llm.text_batches import limit_batches, slices, text_bytes
 from barsmith.session import work_path
 
 LENGTH = 400
@@ -276,6 +276,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, text_col: st
     rows of longer texts lose everything.  A column with the name ``into`` is
     replaced; the others stay.
     """
+    limit_batches(docs.sparkSession)
     row = docs.drop(into)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     held = row.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"),

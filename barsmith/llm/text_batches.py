@@ -18,15 +18,23 @@ from pyspark.sql import functions as F
 from barsmith.sources.tables import table_path
 
 SLICE_BYTES = 1_000_000
+BATCH_BYTES = 4_000_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time instead of 10,000 rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet text table below a data folder."""
+    limit_batches(spark)
     return spark.read.parquet(table_path(root, name))
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id (as long) and the text; null texts become empty, other columns are left out."""
+    limit_batches(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 

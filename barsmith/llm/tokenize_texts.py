@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from itertools import chain, islice
 
 import numpy as np
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
+AT_ONCE = 2000
 
 _SPACE_BEFORE_SPACE = re.compile(r" \s")
 _CUT = re.compile(r" (?=\S)")
@@ -52,7 +54,7 @@ class TextEncoder:
     When there are more, the later half goes: frequent parts are met early.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 500_000) -> None:
+    def __init__(self, tokenizer_json: str, remember: int = 300_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remember = remember
@@ -82,11 +84,17 @@ class TextEncoder:
         if not new:
             return
         texts = [k[0] if type(k) is tuple else " " + k for k in new]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        # The tokenizer returns much more than ids, so it gets a few parts at a time.
+        sizes, flat = array("q"), array("I")
+        for first in range(0, len(texts), AT_ONCE):
+            for encoding in self.tokenizer.encode_batch_fast(texts[first: first + AT_ONCE],
+                                                             add_special_tokens=False):
+                ids = encoding.ids
+                sizes.append(len(ids))
+                flat.extend(ids)
+        sizes = np.array(sizes)
         starts = len(self.ids) + np.cumsum(sizes) - sizes
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        self.ids = np.concatenate([self.ids, flat])
+        self.ids = np.concatenate([self.ids, np.array(flat, np.uint32)])
         self.starts = np.concatenate([self.starts, starts])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.numbers.new = []
