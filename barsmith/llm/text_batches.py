@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barsmith.sources.tables import table_path
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 BATCH_BYTES = 4_000_000
 
 

@@ -54,7 +54,7 @@ class TextEncoder:
     When there are more, the later half goes: frequent parts are met early.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 300_000) -> None:
+    def __init__(self, tokenizer_json: str, remember: int = 200_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remember = remember
