@@ -6,8 +6,6 @@ code generation; none calls back into Python.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
@@ -27,24 +25,11 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num, F.when(den != 0, den))
 
 
-def ratio_minus_one(num: Column, den: Column) -> Column:
-    """num / den - 1 with a NULL for a zero or missing denominator."""
-    return safe_div(num, den) - F.lit(1.0)
-
-
 def decimal_text(c: str | Column) -> Column:
     """Parse broker decimal text such as '1234.50' into a double."""
     return F.trim(col_or(c)).try_cast("double")
 
 
-def sum_columns(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a + b, cols)
-
-
-def series_window(key: str = "symbol", order: str = "trade_date") -> Window:
-    return Window.partitionBy(key).orderBy(order)
-
-
 def trailing(key: str, order: str, k: int) -> Window:
     """The last k rows up to and including the current one."""
     return Window.partitionBy(key).orderBy(order).rowsBetween(-(k - 1), 0)

@@ -54,19 +54,23 @@ def position_status(accounts: DataFrame, positions: DataFrame) -> DataFrame:
 
 def exit_decisions(participants: DataFrame, positions: DataFrame, scores: DataFrame,
                    rules: RiskRules = RISK) -> DataFrame:
-    """Per holding: SELL(stop), HOLD(data-error), SELL(signal) or HOLD, first match wins."""
+    """Per holding: SELL(stop), HOLD(data-error), SELL(signal) or HOLD, first match wins.
+
+    A holding with entry price 0 has no pnl and is never stopped for it.
+    """
     pos = (parse_positions(positions)
            .join(participants.select("account_id"), "account_id", "left_semi"))
     joined = pos.join(scores.select("symbol", "combined", "error"), "symbol", "left")
-    pnl = F.col("current_price") / F.col("avg_entry_price") - 1.0
+    pnl = safe_div(F.col("current_price"), F.col("avg_entry_price")) - 1.0
+    stopped = F.coalesce(pnl < -rules.stop_loss, F.lit(False))
     failed = F.col("error").isNotNull() | F.col("combined").isNull()
-    action = (F.when(pnl < -rules.stop_loss, "SELL(stop)")
+    action = (F.when(stopped, "SELL(stop)")
               .when(failed, "HOLD(data-error)")
               .when(F.col("combined") <= rules.sell_threshold, "SELL(signal)")
               .otherwise("HOLD"))
     return joined.select(
         "account_id", "symbol", action.alias("action"), pnl.alias("pnl"),
-        F.when(~(pnl < -rules.stop_loss) & ~failed, F.col("combined")).alias("combined"),
+        F.when(~stopped & ~failed, F.col("combined")).alias("combined"),
         "qty", F.col("error"))
 
 
@@ -166,44 +170,37 @@ def order_intents(exits: DataFrame, allocations: DataFrame) -> DataFrame:
                     "reason"))
 
 
-def _signed(x: Column, fmt: str = "%+.0f") -> Column:
-    return F.format_string(fmt, x)
+def universe_decision(watchlist: DataFrame, as_of: dt.date, cycle_time: dt.datetime) -> DataFrame:
+    """One log row that names the tier which the day's watchlist comes from."""
+    return (watchlist.where(F.col("as_of") == F.lit(as_of))
+            .groupBy().agg(F.min("tier").alias("tier"), F.count(F.lit(1)).alias("symbols"))
+            .where("symbols > 0").select(
+                F.lit(cycle_time).alias("logged_at"), F.lit(None).cast("long").alias("account_id"),
+                F.lit("UNIVERSE").alias("action"), F.lit("-").alias("symbol"), "tier",
+                F.when(F.col("tier") == "thematic", "ai-thematic").otherwise("volume-fallback")
+                .alias("reason"), F.format_string("%d symbols", "symbols").alias("detail")))
 
 
 def decision_log(watchlist: DataFrame, exits: DataFrame, allocations: DataFrame,
                  as_of: dt.date, cycle_time: dt.datetime) -> DataFrame:
     """Audit rows of one cycle: the universe choice, every exit, every logged skip and buy."""
-    t = F.lit(cycle_time)
-    tier = (watchlist.where(F.col("as_of") == F.lit(as_of))
-            .groupBy("as_of").agg(F.first("tier").alias("tier")))
-    tier_value = F.col("tier")
-    universe = tier.select(
-        t.alias("logged_at"), F.lit(None).cast("long").alias("account_id"),
-        F.lit("UNIVERSE").alias("action"), F.lit("-").alias("symbol"), tier_value.alias("tier"),
-        F.when(tier_value == "thematic", "ai-thematic").otherwise("volume-fallback")
-        .alias("reason"), F.lit("").alias("detail"))
-    exit_reason = (F.when(F.col("action") == "SELL(stop)",
-                          F.concat(F.lit("stop:"), F.format_string("%.1f%%", F.col("pnl") * 100)))
-                   .when(F.col("action") == "HOLD(data-error)", F.substring(
-                       F.coalesce(F.col("error"), F.lit("no_score")), 1, 100))
-                   .when(F.col("action") == "SELL(signal)",
-                         F.concat(F.lit("score="), _signed(F.col("combined"))))
-                   .otherwise(F.concat(F.lit("score="), _signed(F.col("combined")),
-                                       F.lit(" pnl="), F.format_string("%+.1f%%", F.col("pnl") * 100))))
-    exit_rows = exits.select(t.alias("logged_at"), "account_id", "action", "symbol",
-                             exit_reason.alias("reason"),
-                             F.format_string("pnl=%.6f", F.col("pnl")).alias("detail"))
-    alloc_reason = F.concat(F.lit("score="), _signed(F.col("combined")))
+    universe = universe_decision(watchlist, as_of, cycle_time)
+    score = F.format_string("combined score %.1f", "combined")
+    change = F.coalesce(F.format_string("%.2f percent since entry", F.col("pnl") * 100),
+                        F.lit("no entry price"))
+    exit_rows = exits.select(
+        "account_id", "action", "symbol",
+        F.when(F.col("action") == "SELL(stop)", F.lit("loss beyond the stop"))
+        .when(F.col("action") == "HOLD(data-error)",
+              F.concat(F.lit("not scored: "), F.coalesce("error", F.lit("no score"))))
+        .otherwise(score).alias("reason"), change.alias("detail"))
     alloc_rows = allocations.select(
-        t.alias("logged_at"), "account_id", "action", "symbol",
-        F.when(F.col("action") == "BUY",
-               F.concat(alloc_reason, F.lit(" size=$"), F.format_string("%,.0f", F.col("notional"))))
-        .otherwise(alloc_reason).alias("reason"),
-        F.concat(F.lit("rank="), F.col("rank").cast("string")).alias("detail"))
-    body = (exit_rows.unionByName(alloc_rows).withColumn("as_of", F.lit(as_of))
-            .join(F.broadcast(tier), "as_of"))
-    return universe.unionByName(body.select("logged_at", "account_id", "action", "symbol",
-                                            "tier", "reason", "detail"))
+        "account_id", "action", "symbol", score.alias("reason"),
+        F.concat(F.format_string("candidate %d", "rank"), F.coalesce(
+            F.format_string(", order of %.2f dollars", "notional"), F.lit(""))).alias("detail"))
+    body = exit_rows.unionByName(alloc_rows).crossJoin(
+        F.broadcast(universe.select("logged_at", "tier")))  # a single row
+    return universe.unionByName(body)
 
 
 # DuckDB statements of the same results over the raw tables registered as

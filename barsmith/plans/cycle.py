@@ -3,8 +3,8 @@
 Tables in, tables out: the cycle scores each symbol once, decides exits,
 builds the tiered watchlist, allocates risk-gated buys and emits order
 intents and an audit log.  Re-running a day replaces that day's rows of the
-intent and log tables (dynamic partition overwrite by ``as_of``) and never
-touches earlier days.  One symbol that cannot be scored becomes a row with
+intent and log tables, even if it has none any more, and never touches
+other days.  One symbol that cannot be scored becomes a row with
 an error, never a failed job.
 """
 
@@ -94,7 +94,11 @@ def build_cycle(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
     exits = exit_decisions(participants, positions, scores, rules)
     thematic, liquidity, watchlist = watchlist_for(spark, root, as_of, params, cache_path)
     unheld = unheld_watchlist(participants, positions, watchlist, as_of)
-    candidates = buy_candidates(unheld, scores, rules)
+    # Only symbols worth buying are spread over the accounts.
+    wanted = watchlist.join(scores.where(F.col("error").isNull() & (
+        F.col("combined") >= rules.buy_threshold)).select("symbol"), "symbol", "left_semi")
+    candidates = buy_candidates(unheld_watchlist(participants, positions, wanted, as_of),
+                                scores, rules)
     state = allocation_state(participants, account_exposure(accounts, positions),
                              buys_today(accounts, read_table(spark, root, "order_updates"),
                                         as_of))
@@ -104,31 +108,37 @@ def build_cycle(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                        candidates, allocations, intents)
 
 
-def _write_day(df: DataFrame, path: str, as_of: dt.date) -> None:
-    (df.withColumn("as_of", F.lit(as_of)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
+def write_day(df: DataFrame, path: str, as_of: dt.date) -> DataFrame:
+    """Replace one day's rows of a table, also with none; other days stay.
+
+    The returned rows are checkpointed, so they outlive a later rerun of the day.
+    """
+    kept = df.checkpoint(eager=True)
+    kept.write.mode("overwrite").parquet(f"{path}/as_of={as_of.isoformat()}")
+    return kept
+
+
+def default_cycle_time(as_of: dt.date) -> dt.datetime:
+    return dt.datetime.combine(as_of, dt.time(14, 0), tzinfo=dt.timezone.utc)
 
 
 def run_cycle(spark: SparkSession, root: str, out_root: str, as_of: dt.date = DEFAULT_AS_OF,
               cycle_time: dt.datetime | None = None, rules: RiskRules = RISK,
-              params: UniverseParams = UNIVERSE) -> DataFrame:
-    """Run one cycle and write its outputs below ``out_root``.
+              params: UniverseParams = UNIVERSE,
+              cache_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Run one cycle and write its outputs below ``out_root``; the day's order intents and log.
 
     Writes ``order_intents`` and ``decision_log`` (partitioned by as_of,
-    replacing only that day) and the universe cache; returns the day's
-    order intents as stored.
+    replacing only that day) and the universe cache.
     """
-    cycle_time = cycle_time or dt.datetime.combine(as_of, dt.time(14, 0), tzinfo=dt.timezone.utc)
+    cycle_time = cycle_time or default_cycle_time(as_of)
     frames = build_cycle(spark, root, as_of, rules, params,
-                         cache_path=f"{out_root}/universe_cache", cut_lineage=True)
+                         cache_path=cache_path or f"{out_root}/universe_cache", cut_lineage=True)
     # Exits, the watchlist and the allocations feed both the intents and the
     # log; each is computed once (per-account and per-day sized tables).
     exits = frames.exits.checkpoint(eager=True)
     watchlist = frames.watchlist.checkpoint(eager=True)
     allocations = frames.allocations.checkpoint(eager=True)
-    intents_path, log_path = f"{out_root}/order_intents", f"{out_root}/decision_log"
-    _write_day(order_intents(exits, allocations), intents_path, as_of)
-    log = decision_log(watchlist, exits, allocations, as_of, cycle_time)
-    _write_day(log, log_path, as_of)
-    return (spark.read.parquet(intents_path).where(F.col("as_of") == F.lit(as_of))
-            .drop("as_of"))
+    return (write_day(order_intents(exits, allocations), f"{out_root}/order_intents", as_of),
+            write_day(decision_log(watchlist, exits, allocations, as_of, cycle_time),
+                      f"{out_root}/decision_log", as_of))

@@ -15,6 +15,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from barsmith.config import DEFAULT_AS_OF, MODEL, RISK, STUDY, UNIVERSE
 from barsmith.schemas import CLEAN_BARS
@@ -23,10 +24,11 @@ from barsmith.operators import (factors, features, indicators, model, performanc
 from barsmith.operators import fundamental_scores as fundamental_rules
 from barsmith.plans import cycle
 from barsmith.session import work_path
+from barsmith.sinks.keyed_store import KeyedStore
 from barsmith.sources import bars as bar_source
 from barsmith.sources import broker, universe_files
 from barsmith.sources.fundamentals import latest_profiles
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import read_table, stream_path, table_path
 from barsmith.operators.recurrences import recurrence_pass
 from barsmith.streaming import bars as bar_streams
 from barsmith.streaming import orders as order_streams
@@ -55,64 +57,77 @@ def _profiles(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) ->
 
 # Clean bars and their side tables --------------------------------------------
 
-def publish_clean_bars(spark: SparkSession, root: str, out: str) -> None:
-    """Write the clean bars table (partitioned by symbol) and the quarantine table.
+def publish_clean_bars(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the clean bars (partitioned by month) and the quarantine table; return both.
 
-    A rerun replaces both tables; nothing is appended.  The clean bars are
-    computed once (checkpointed) and feed both writes.  The write is
-    rebalanced by symbol, so a symbol's rows are gathered (one file per
-    symbol, not one per task and symbol) while adaptive execution still
-    splits an oversized symbol over several tasks.
+    A rerun replaces both tables as a whole.  The returned rows are
+    checkpointed, so they can still be read after a later rerun.  The write is
+    rebalanced by month, and adaptive execution splits a large month over
+    several tasks.
     """
     clean = _clean(spark, root).checkpoint(eager=True)
-    (clean.hint("rebalance", "symbol").sortWithinPartitions("symbol", "trade_date")
-     .write.mode("overwrite").partitionBy("symbol").parquet(f"{out}/clean_bars"))
-    bar_source.quarantined_bars(clean).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantine = bar_source.quarantined_bars(clean).checkpoint(eager=True)
+    (clean.withColumn("month", F.date_format("trade_date", "yyyy-MM")).hint("rebalance", "month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("month").parquet(f"{out}/clean_bars"))
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return clean.select(*CLEAN_BARS.fieldNames()), quarantine
 
 
 def ingest_daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the clean bars (newest delivery per symbol and day) and return them as stored."""
-    out = _state(spark, root, "bars")
-    publish_clean_bars(spark, root, out)
-    return (spark.read.schema(CLEAN_BARS).parquet(f"{out}/clean_bars")
-            .select(*CLEAN_BARS.fieldNames()))
+    """Publish the clean bars (newest delivery per symbol and day) and return them."""
+    return publish_clean_bars(spark, root, _state(spark, root, "bars"))[0]
 
 
 def quarantine_bad_bars(spark: SparkSession, root: str) -> DataFrame:
     """Publish the clean bars and the quarantine side table; return the quarantine rows."""
-    out = _state(spark, root, "bars")
-    publish_clean_bars(spark, root, out)
-    return spark.read.parquet(f"{out}/quarantine")
+    return publish_clean_bars(spark, root, _state(spark, root, "bars"))[1]
+
+
+def _input_version(spark: SparkSession, root: str, name: str, *parameters: object) -> str:
+    """A short name for a table's present files and the given parameters."""
+    files = (spark.read.parquet(table_path(root, name))
+             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+             .distinct().agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())
+    return hashlib.sha1(repr((tuple(files), parameters)).encode()).hexdigest()[:12]
 
 
 def merge_bar_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the feed to an empty bars table one received_at year at a time, newest first."""
+    """Apply the feed to a bars table one received_at year at a time, newest first.
+
+    Finished years are recorded beside the table.  A stopped run goes on with the
+    next year; a year that was cut short is merged again, which changes nothing twice.
+    """
     raw = read_table(spark, root, "daily_bars")
-    store = bar_streams.bar_store(spark, _state(spark, root, "merged_bars", unique=True))
-    years = sorted((r[0] for r in raw.select(F.year("received_at")).distinct().collect()),
-                   reverse=True)
-    for year in years:
-        bar_streams.merge_deliveries(store, raw.where(F.year("received_at") == year))
+    path = _state(spark, root, "merged_bars", _input_version(spark, root, "daily_bars"))
+    store = bar_streams.bar_store(spark, f"{path}/table")
+    finished = KeyedStore(spark, f"{path}/finished", StructType([StructField("year", IntegerType())]),
+                          ["year"], None, lambda: F.col("year"))
+    done = {row.year for row in finished.read().collect()}
+    years = {row[0] for row in raw.select(F.year("received_at")).distinct().collect()}
+    for year in sorted(years - done, reverse=True):
+        bar_streams.merge_deliveries(store, raw.where(
+            (F.col("received_at") >= F.lit(f"{year}-01-01").cast("timestamp"))
+            & (F.col("received_at") < F.lit(f"{year + 1}-01-01").cast("timestamp"))))
+        finished.merge(spark.createDataFrame([(year,)], finished.schema))
     return store.read()
 
 
 def stream_bar_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Run the delivery stream to the end of the input and return the clean bars table."""
     store_path = _state(spark, root, "stream_bars", "table")
-    query = bar_streams.start_bar_ingest(spark, root, store_path,
-                                         _state(spark, root, "stream_bars", "checkpoint"),
-                                         name_glob="daily_bars.parquet")
+    query = bar_streams.start_bar_ingest(spark, stream_path(root, "daily_bars"), store_path,
+                                         _state(spark, root, "stream_bars", "checkpoint"))
     query.awaitTermination()
     return bar_streams.bar_store(spark, store_path).read()
 
 
 def stream_technical_scores(spark: SparkSession, root: str) -> DataFrame:
     scores_path = _state(spark, root, "stream_scores", "scores")
-    query = bar_streams.start_score_stream(spark, root,
+    query = bar_streams.start_score_stream(spark, stream_path(root, "daily_bars"),
                                            _state(spark, root, "stream_scores", "bars"),
                                            scores_path,
-                                           _state(spark, root, "stream_scores", "checkpoint"),
-                                           name_glob="daily_bars.parquet")
+                                           _state(spark, root, "stream_scores", "checkpoint"))
     query.awaitTermination()
     return bar_streams.read_scores(spark, scores_path)
 
@@ -318,34 +333,40 @@ def time_split(spark: SparkSession, root: str) -> DataFrame:
     return _split(spark, root).select("symbol", "trade_date", "split", "row_in_symbol")
 
 
-def _fitted(spark: SparkSession, root: str, split: DataFrame):
-    """The study's fitted model: loaded when saved for these inputs, else fitted and saved."""
-    path = _state(spark, root, "direction_model")
+def _model_path(spark: SparkSession, root: str) -> str:
+    """Where the model of the present bars and parameters is kept."""
+    return _state(spark, root, "direction_model", _input_version(spark, root, "daily_bars", MODEL))
+
+
+def _fitted(spark: SparkSession, root: str, split: DataFrame | None = None):
+    """The study's model: loaded when kept for these inputs, else fitted (from ``split``) and kept."""
+    path = _model_path(spark, root)
     try:
-        return model.load_model(path), None
-    except Exception:
-        fitted = model.fit_direction_model(split, MODEL)
-        model.save_model(fitted, path)
-        return fitted.model, fitted
+        return model.load_model(path)
+    except Exception as err:
+        if not any(s in str(err) for s in ("PATH_NOT_FOUND", "does not exist", "No such file",
+                                           "Input path")):
+            raise
+    fitted = model.fit_direction_model(
+        split if split is not None else _split(spark, root).checkpoint(eager=True), MODEL)
+    model.save_model(fitted, path)
+    return fitted.model
 
 
 def train_direction_model(spark: SparkSession, root: str) -> DataFrame:
     split = _split(spark, root).checkpoint(eager=True)
     fitted = model.fit_direction_model(split, MODEL)
-    model.save_model(fitted, _state(spark, root, "direction_model"))
+    model.save_model(fitted, _model_path(spark, root))
     return model.training_summary(split, fitted)
 
 
 def predict_direction(spark: SparkSession, root: str) -> DataFrame:
     split = _split(spark, root).checkpoint(eager=True)
-    fitted_model, _ = _fitted(spark, root, split)
-    return model.predict_direction(split, fitted_model)
+    return model.predict_direction(split, _fitted(spark, root, split))
 
 
 def top_features(spark: SparkSession, root: str) -> DataFrame:
-    split = _split(spark, root).checkpoint(eager=True)
-    fitted_model, _ = _fitted(spark, root, split)
-    return model.top_features(spark, fitted_model)
+    return model.top_features(spark, _fitted(spark, root))
 
 
 def _rule_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -381,7 +402,7 @@ def model_study(spark: SparkSession, root: str) -> DataFrame:
     """
     split = _split(spark, root).checkpoint(eager=True)
     fitted = model.fit_direction_model(split, MODEL)
-    model.save_model(fitted, _state(spark, root, "direction_model"))
+    model.save_model(fitted, _model_path(spark, root))
     preds = model.predict_direction(split, fitted.model)
     test = (preds.where(F.col("split") == "test").select("symbol", "trade_date", "prediction")
             .join(split.select("symbol", "trade_date", "close", "label"),
@@ -477,8 +498,12 @@ def liquidity_screen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tiered_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """The day's watchlist; also logs which tier it comes from."""
     _, _, watchlist = cycle.watchlist_for(spark, root, DEFAULT_AS_OF, UNIVERSE,
                                           _state(spark, root, "universe_cache"))
+    cycle.write_day(portfolio.universe_decision(watchlist, DEFAULT_AS_OF,
+                                                cycle.default_cycle_time(DEFAULT_AS_OF)),
+                    _state(spark, root, "universe_log"), DEFAULT_AS_OF)
     return watchlist
 
 
@@ -501,10 +526,10 @@ def buys_today(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_daily_buys(spark: SparkSession, root: str) -> DataFrame:
     counts = _state(spark, root, "stream_buys", "counts")
-    query = order_streams.start_daily_buys(spark, root, _state(spark, root, "stream_buys", "set"),
+    query = order_streams.start_daily_buys(spark, stream_path(root, "order_updates"),
+                                           _state(spark, root, "stream_buys", "set"),
                                            counts,
-                                           _state(spark, root, "stream_buys", "checkpoint"),
-                                           name_glob="order_updates.parquet")
+                                           _state(spark, root, "stream_buys", "checkpoint"))
     query.awaitTermination()
     return order_streams.read_daily_buys(spark, counts)
 
@@ -530,20 +555,21 @@ def allocate_buys(spark: SparkSession, root: str) -> DataFrame:
     return _cycle(spark, root).allocations.drop("combined")
 
 
+def _run_cycle(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return cycle.run_cycle(spark, root, _state(spark, root, "cycle"), DEFAULT_AS_OF,
+                           cache_path=_state(spark, root, "universe_cache"))
+
+
 def order_intents(spark: SparkSession, root: str) -> DataFrame:
-    """Run the day's cycle (writing its tables) and return the stored order intents."""
-    return cycle.run_cycle(spark, root, _state(spark, root, "cycle"), DEFAULT_AS_OF)
+    """Run the day's cycle (writing its tables) and return its order intents."""
+    return _run_cycle(spark, root)[0]
 
 
 def decision_log(spark: SparkSession, root: str) -> DataFrame:
-    """Run the day's cycle (writing its tables) and return the day's stored log rows."""
-    out = _state(spark, root, "cycle")
-    cycle.run_cycle(spark, root, out, DEFAULT_AS_OF)
-    return (spark.read.parquet(f"{out}/decision_log")
-            .where(F.col("as_of") == F.lit(DEFAULT_AS_OF)).drop("as_of"))
+    """Run the day's cycle (writing its tables) and return its log rows."""
+    return _run_cycle(spark, root)[1]
 
 
 def rebalance_decisions(spark: SparkSession, root: str) -> DataFrame:
     """The whole cycle: writes intents, the decision log and the universe cache; returns intents."""
-    return cycle.run_cycle(spark, root, _state(spark, root, "cycle"), DEFAULT_AS_OF)
-
+    return _run_cycle(spark, root)[0]

@@ -6,8 +6,8 @@ upstream file fails loudly instead of silently changing types.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType,
-                               IntegerType, LongType, MapType, StringType,
+from pyspark.sql.types import (BooleanType, DateType, DoubleType,
+                               IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
 
@@ -65,21 +65,6 @@ ORDER_UPDATES = _s(("order_id", L, False), ("client_order_id", S, False),
 UNIVERSE_FILES = _s(("path", S, False), ("source_rank", IntegerType(), False),
                     ("modified_at", T, False), ("content", S, True))
 
-# JSON layout of one thematic-universe document.  Only all_tickers and
-# generated_at drive decisions; the rest is carried for reports.
-UNIVERSE_DOCUMENT = StructType([
-    StructField("market_regime", S),
-    StructField("themes", ArrayType(StructType([
-        StructField("name", S), StructField("thesis", S),
-        StructField("confidence", S), StructField("tickers", ArrayType(S))]))),
-    StructField("avoid", ArrayType(StructType([
-        StructField("what", S), StructField("reason", S)]))),
-    StructField("all_tickers", ArrayType(S)),
-    StructField("generated_at", S),
-    StructField("model", S),
-    StructField("usage", MapType(S, L)),
-])
-
 TABLES = {
     "daily_bars": DAILY_BARS,
     "fundamentals": FUNDAMENTALS,

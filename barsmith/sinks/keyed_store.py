@@ -75,12 +75,13 @@ class KeyedStore:
 
     def merge(self, batch: DataFrame) -> int:
         """Fold a batch into the table; returns the number of partitions rewritten."""
+        # A few partition numbers; as literals they prune the scan of the table.
         incoming = self._newest(batch.select(*self.schema.fieldNames())).withColumn(
             PART, self.partition())
-        touched = incoming.select(PART).distinct()
+        touched = [row[0] for row in incoming.select(PART).distinct().collect()]
         if self._exists():
             stored = (self.spark.read.schema(self.stored_schema()).parquet(self.path)
-                      .join(touched, PART, "left_semi"))
+                      .where(F.col(PART).isin(touched)))
             rows = stored.unionByName(incoming)
         else:
             rows = incoming

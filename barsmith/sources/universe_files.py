@@ -102,7 +102,3 @@ def select_thematic_universe(parsed: DataFrame, days: DataFrame,
         F.col("c.source_rank").alias("source_rank"), F.col("c.generated_at").alias("generated_at"),
         age.cast("int").alias("age_days"),
         F.when(outcome == "fresh", F.array_distinct("c.tickers")).alias("symbols"))
-
-
-def default_days(spark: SparkSession, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return decision_days(spark, [as_of])

@@ -46,10 +46,6 @@ def buy_order_set(spark: SparkSession, path: str) -> KeyedStore:
                       _day_partition)
 
 
-def daily_buy_counts(spark: SparkSession, path: str) -> KeyedStore:
-    return KeyedStore(spark, path, DAILY_BUYS, ["account_id", "day"], None, _day_partition)
-
-
 def buy_orders(updates: DataFrame) -> DataFrame:
     """Distinct (account, UTC submission day, order) of buy orders in a batch of updates."""
     return (updates.where(F.col("side") == "buy")
@@ -63,9 +59,10 @@ def count_buys(orders: DataFrame) -> DataFrame:
 
 def recount_touched(spark: SparkSession, orders: KeyedStore, counts_path: str,
                     batch_orders: DataFrame) -> None:
-    touched = batch_orders.select(orders.partition().alias(PART)).distinct()
+    touched = [row[0] for row in
+               batch_orders.select(orders.partition().alias(PART)).distinct().collect()]
     stored = (spark.read.schema(orders.stored_schema()).parquet(orders.path)
-              .join(touched, PART, "left_semi").drop(PART))
+              .where(F.col(PART).isin(touched)).drop(PART))
     fresh = count_buys(stored).withColumn(PART, _day_partition())
     fresh = fresh.hint("rebalance", PART).checkpoint(eager=True)
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

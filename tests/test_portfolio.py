@@ -188,7 +188,7 @@ def test_cycle_writes_are_whole_and_rerun_safe(spark, scale):
     from conftest import data_dir
     root = data_dir(scale)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    first = cycle.run_cycle(spark, root, out, DEFAULT_AS_OF).collect()
+    first = cycle.run_cycle(spark, root, out, DEFAULT_AS_OF)[0].collect()
     frames = cycle.build_cycle(spark, root, DEFAULT_AS_OF, cache_path=f"{out}/universe_cache")
     exits = frames.exits.collect()
     allocations = frames.allocations.collect()
@@ -209,7 +209,7 @@ def test_cycle_writes_are_whole_and_rerun_safe(spark, scale):
     assert sum(r.action == "UNIVERSE" for r in logged) == 1
     assert len(logged) == 1 + len(exits) + len(allocations)
     # A rerun of the same day replaces the day's rows instead of adding to them.
-    second = cycle.run_cycle(spark, root, out, DEFAULT_AS_OF).collect()
+    second = cycle.run_cycle(spark, root, out, DEFAULT_AS_OF)[0].collect()
     assert sorted(map(key, second)) == sorted(map(key, first))
     again = spark.read.parquet(f"{out}/decision_log").where(F.col("as_of") == DEFAULT_AS_OF)
     assert again.count() == len(logged)
