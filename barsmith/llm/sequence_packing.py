@@ -52,7 +52,10 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
     tell rows with equal ids apart.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(tokenizer_json)
+        with encoder_for(tokenizer_json) as encoder:
+            yield from pieces(encoder, batches)
+
+    def pieces(encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, made = TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in slices(batch):

@@ -85,7 +85,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: s
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(tokenizer_json)
+        with encoder_for(tokenizer_json) as encoder:
+            yield from encoded(encoder, batches)
+
+    def encoded(encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
         number, doc_ids, lengths, held = 0, [], [], []
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain, islice
 
 import numpy as np
@@ -54,7 +56,7 @@ class TextEncoder:
     When there are more, the later half goes: frequent parts are met early.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 200_000) -> None:
+    def __init__(self, tokenizer_json: str, remember: int = 300_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remember = remember
@@ -63,8 +65,8 @@ class TextEncoder:
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
 
-    def _forget(self) -> None:
-        keep = self.remember // 2
+    def keep(self, keep: int) -> None:
+        """Forget all parts but the first ones, which are the frequent ones."""
         early = _Numbering()
         early.update(islice(self.numbers.items(), keep))
         self.numbers = early
@@ -102,7 +104,7 @@ class TextEncoder:
     def encode(self, texts: list[str], end_id: int | None = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the n + 1 offsets of the texts; each text ends in ``end_id``."""
         if len(self.numbers) > self.remember:
-            self._forget()
+            self.keep(self.remember // 2)
         parts = [self._parts(text) for text in texts]
         n_parts = np.fromiter(map(len, parts), np.int64, len(parts))
         total = int(n_parts.sum())
@@ -118,12 +120,21 @@ class TextEncoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
+KEPT_BETWEEN_TASKS = 40_000
+
 _ENCODERS: dict[int, TextEncoder] = {}
 
 
-def encoder_for(tokenizer_json: str) -> TextEncoder:
-    """The worker process's encoder of a tokenizer, made on first use and kept for later tasks."""
+@contextmanager
+def encoder_for(tokenizer_json: str) -> Iterator[TextEncoder]:
+    """The worker process's encoder of a tokenizer, made on first use.
+
+    After a task it keeps only the most frequent parts, so an idle worker stays small.
+    """
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
         _ENCODERS[key] = TextEncoder(tokenizer_json)
-    return _ENCODERS[key]
+    try:
+        yield _ENCODERS[key]
+    finally:
+        _ENCODERS[key].keep(KEPT_BETWEEN_TASKS)
