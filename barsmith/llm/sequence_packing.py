@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.text_batches import id_and_text, slices
-from barsmith.llm.tokenize_texts import END_ID, encoder_for
+from barsmith.llm.tokenize_texts import END_ID, REMEMBER, encoder_for
 from barsmith.session import work_path
 
 CAPACITY = 2048
@@ -43,7 +43,8 @@ PIECE_SCHEMA = ("doc_id long, piece long, start long, length long, ids_crc32 lon
 
 
 def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
-               id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> DataFrame:
+               id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID,
+               remember: int = REMEMBER) -> DataFrame:
     """Token pieces of whole texts: doc_id, piece, start, length, ids_crc32.
 
     A document of at most ``capacity`` tokens is one piece.  A longer one is cut
@@ -52,7 +53,7 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
     tell rows with equal ids apart.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with encoder_for(tokenizer_json) as encoder:
+        with encoder_for(tokenizer_json, remember) as encoder:
             yield from pieces(encoder, batches)
 
     def pieces(encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,14 +211,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text",
+                   remember: int = REMEMBER) -> DataFrame:
     """Pack whole texts into as few sequences of ``capacity`` tokens as the search finds.
 
     The piece table is stored once in the shared work folder, so texts are
     tokenized once.  An empty table gives no rows; repeated rows are packed as
     often as they occur; columns other than the id and the text are ignored.
+    ``remember`` bounds the memory that an encoder spends on known text parts.
     """
     spark = docs.sparkSession
     path = work_path(spark, "packing", unique=True)
-    cut_pieces(docs, tokenizer_json, capacity, id_col, text_col).write.parquet(path)
+    cut_pieces(docs, tokenizer_json, capacity, id_col, text_col, remember=remember).write.parquet(path)
     return pack_pieces(spark.read.schema(PIECE_SCHEMA).parquet(path), capacity)

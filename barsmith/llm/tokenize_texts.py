@@ -21,6 +21,8 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 AT_ONCE = 2000
+# Different text parts whose ids an encoder keeps, at about 200 bytes each.  More save time.
+REMEMBER = 1_000_000
 
 _SPACE_BEFORE_SPACE = re.compile(r" \s")
 _CUT = re.compile(r" (?=\S)")
@@ -56,7 +58,7 @@ class TextEncoder:
     When there are more, the later half goes: frequent parts are met early.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 300_000) -> None:
+    def __init__(self, tokenizer_json: str, remember: int = REMEMBER) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remember = remember
@@ -120,13 +122,11 @@ class TextEncoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-KEPT_BETWEEN_TASKS = 40_000
-
 _ENCODERS: dict[int, TextEncoder] = {}
 
 
 @contextmanager
-def encoder_for(tokenizer_json: str) -> Iterator[TextEncoder]:
+def encoder_for(tokenizer_json: str, remember: int = REMEMBER) -> Iterator[TextEncoder]:
     """The worker process's encoder of a tokenizer, made on first use.
 
     After a task it keeps only the most frequent parts, so an idle worker stays small.
@@ -134,7 +134,8 @@ def encoder_for(tokenizer_json: str) -> Iterator[TextEncoder]:
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
         _ENCODERS[key] = TextEncoder(tokenizer_json)
+    _ENCODERS[key].remember = remember
     try:
         yield _ENCODERS[key]
     finally:
-        _ENCODERS[key].keep(KEPT_BETWEEN_TASKS)
+        _ENCODERS[key].keep(remember // 4)
