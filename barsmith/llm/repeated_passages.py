@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.byte_hashes import FACTOR, mix, powers
@@ -185,10 +185,15 @@ def repeated_range(shared: np.ndarray, before: list[bytes], length: int) -> tupl
     return least, greatest
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(digest, spans): the removed byte ranges of each different text that has any.
+def same_text(docs: DataFrame, id_col: str, other: DataFrame, other_id: str) -> Column:
+    """Join condition on digest and id; the id spreads the copies of one text over all tasks."""
+    return (docs["digest"] == other["digest"]) & docs[id_col].eqNullSafe(other[other_id])
 
-    ``docs`` has digest, doc_id and text.
+
+def repeated_spans(docs: DataFrame, id_col: str, length: int = LENGTH) -> DataFrame:
+    """(digest, doc_id, spans): the removed byte ranges of each document that has any.
+
+    ``docs`` has digest, text and the id column.
     """
     spark = docs.sparkSession
     path = work_path(spark, "passages", unique=True)
@@ -209,7 +214,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     pa.ListArray.from_arrays(lists, pa.array(places))],
                     names=["digest", "doc_id", "size", "grams", "places"])
 
-    docs.mapInArrow(find, ANCHOR_SCHEMA).write.parquet(path)
+    (docs.select("digest", F.col(id_col).cast("long").alias("doc_id"), "text")
+     .mapInArrow(find, ANCHOR_SCHEMA).write.parquet(path))
     found = spark.read.schema(ANCHOR_SCHEMA).parquet(path)
     texts = found.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("keeper"),
                                         F.max("size").alias("size"))
@@ -258,11 +264,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pd.DataFrame({"digest": [rows["digests"].iloc[order[i][0]][order[i][1]] for i in kept.tolist()],
                              "start": (places - greatest)[kept], "end": (places - least + length)[kept]})
 
-    spans = (docs.join(wanted, "digest").where(F.col("doc_id").eqNullSafe(F.col("keeper")))
-             .select("digest", "text", "wanted").mapInArrow(runs, RUN_SCHEMA)
+    spans = (docs.join(wanted, same_text(docs, id_col, wanted, "keeper"))
+             .select(docs["digest"], "text", "wanted").mapInArrow(runs, RUN_SCHEMA)
              .groupBy("bucket").applyInPandas(combine, "digest binary, start long, end long"))
-    return (spans.union(whole).groupBy("digest")
-            .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+    by_text = (spans.union(whole).groupBy("digest")
+               .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+    return found.select("digest", "doc_id").distinct().join(by_text, "digest")
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, text_col: str = "text",
@@ -278,10 +285,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, text_col: st
     """
     limit_batches(docs.sparkSession)
     row = docs.drop(into)
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    held = row.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"),
-                      text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
-    spans = repeated_spans(held.select("digest", "doc_id", "text"), length)
+    # Numbered names cannot clash with the columns added here.
+    names = [f"c{i}" for i in range(len(row.columns))]
+    places = dict(zip(row.columns, names, strict=True))
+    text = F.coalesce(F.col(places[text_col]).cast("string"), F.lit(""))
+    # Never null, so that both joins of the texts can share one shuffle.
+    digest = F.coalesce(F.substring(F.unhex(F.sha2(text, 256)), 1, 16), F.lit(b""))
+    held = row.toDF(*names).select("*", text.alias("text"), digest.alias("digest"))
+    spans = repeated_spans(held, places[id_col], length)
 
     @F.pandas_udf("struct<kept:binary, n_bytes:long, n_removed:long, n_spans:long>")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -299,5 +310,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, text_col: st
             made.append((left, len(raw), len(raw) - len(left), count))
         return pd.DataFrame(made, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (held.join(spans, "digest", "left").withColumn(into, cut("text", "spans"))
-            .select("row.*", into))
+    return (held.join(spans, same_text(held, places[id_col], spans, "doc_id"), "left")
+            .select(*[F.col(new).alias(old) for old, new in places.items()], cut("text", "spans").alias(into)))
