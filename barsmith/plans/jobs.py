@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from barsmith.config import DEFAULT_AS_OF, MODEL, RISK, STUDY, UNIVERSE
 from barsmith.schemas import CLEAN_BARS
-from barsmith.operators import (factors, features, indicators, model, performance, portfolio,
+from barsmith.operators import (audits, factors, features, indicators, model, performance, portfolio,
                                 scorecards, signals, universe)
 from barsmith.operators import fundamental_scores as fundamental_rules
 from barsmith.plans import cycle
@@ -573,3 +573,22 @@ def decision_log(spark: SparkSession, root: str) -> DataFrame:
 def rebalance_decisions(spark: SparkSession, root: str) -> DataFrame:
     """The whole cycle: writes intents, the decision log and the universe cache; returns intents."""
     return _run_cycle(spark, root)[0]
+
+
+# Audits ------------------------------------------------------------------------------
+
+def account_track_record(spark: SparkSession, root: str) -> DataFrame:
+    return audits.account_track_record(read_table(spark, root, "order_updates"))
+
+
+def risk_rule_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return audits.risk_rule_breaches(*(read_table(spark, root, name) for name in (
+        "accounts", "positions", "order_updates")))
+
+
+def price_source_check(spark: SparkSession, root: str) -> DataFrame:
+    return audits.price_source_check(_clean(spark, root), read_table(spark, root, "snapshots"))
+
+
+def universe_pick_returns(spark: SparkSession, root: str) -> DataFrame:
+    return audits.universe_pick_returns(parse_universe_files(spark, root), _series(spark, root))
