@@ -122,7 +122,9 @@ def return_histogram(ledger: DataFrame, bins: int = BINS) -> DataFrame:
     returns are all equal gets the range [value - 0.5, value + 0.5].  Empty
     bins are listed with a count of 0.
     """
-    values = ledger.where(F.col("strat_ret").isNotNull()).select("symbol", "strat_ret")
+    # Read three times below, so the ledger is computed once.
+    values = (ledger.where(F.col("strat_ret").isNotNull()).select("symbol", "strat_ret")
+              .checkpoint(eager=True))
     bounds = (values.groupBy("symbol").agg(F.min("strat_ret").alias("lo"),
                                            F.max("strat_ret").alias("hi"))
               .withColumn("flat", F.col("lo") == F.col("hi"))

@@ -425,7 +425,8 @@ def dataset_counts(spark: SparkSession, root: str) -> DataFrame:
     samples = factors.factor_samples(series, STUDY.horizon)
     ic_rows = (factors.eligible_series(series)
                .where(factors.sample_mask(STUDY, max(STUDY.ic_horizons))))
-    split = features.time_split(features.feature_matrix(series))
+    # Counted four times below, so the features are computed once.
+    split = features.time_split(features.feature_matrix(series)).select("split").checkpoint(eager=True)
 
     def one(name: str, df: DataFrame, expr=None) -> DataFrame:
         value = F.count(F.lit(1)) if expr is None else expr
