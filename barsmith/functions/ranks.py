@@ -4,19 +4,18 @@ The information coefficient is the Spearman correlation of a signal with a
 later return: the Pearson correlation of average ranks (tied values share
 the mean of their positions).  Ranking a pooled population with an
 unpartitioned window would put every row into one task, so ranks are built
-in a distributed way:
+from the counts of distinct values:
 
 1. count rows per distinct value (map-side partial aggregation);
-2. cut the value axis into ordered slices at approximate quantiles (a
-   bounded sketch), hash-partition by slice, and take running counts inside
-   each slice;
-3. offset every slice by the total of the slices below it (a table of at
-   most ``slices`` rows per group, safe to broadcast; ``slices`` follows
-   the session's shuffle partition count, so it grows with the cluster);
-4. join the mid-ranks back on the value.
-
-Ties always land in one slice because the slice is a function of the
-value, so the ranks are exact whatever the quantile sketch's error.
+2. range-partition the values, so that every partition is a slice of the value
+   axis, and take running counts inside each slice;
+3. offset every slice by the total of the slices below it.
+
+Equal values always share a slice, so the ranks are exact.
+
+A correlation needs only one side's ranks on the rows.  The other side's are
+multiplied with the sums of the first over each distinct value, so a signal with
+three values is never a join key.
 """
 
 from __future__ import annotations
@@ -27,57 +26,46 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_SLICES = 64
-
 
-def default_slices(df: DataFrame) -> int:
-    """Slices per group: the session's shuffle partition count, at least ``MIN_SLICES``.
+def ranked_values(counts: DataFrame, value: str, groups: Sequence[str], out: str,
+                  slices: int | None = None, centred: bool = False) -> DataFrame:
+    """Adds the average rank of each distinct ``value`` within its group.
 
-    The shuffle partition count is what a deployment sizes to its data, so
-    the ranking's parallelism grows with it instead of staying fixed.
+    ``counts`` has one row per group and value, with its number of rows in ``_c``.
+    A centred rank has the group's mean rank subtracted.  Without ``slices``,
+    adaptive execution sizes the slices to the data.
     """
-    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(MIN_SLICES, int(configured))
-
-
-def _slice_cuts(counts: DataFrame, value: str, groups: Sequence[str], slices: int) -> DataFrame:
-    """Per group: an ascending array of approximate quantiles of the distinct values."""
-    probs = [k / slices for k in range(1, slices)]
-    accuracy = max(1000, 10 * slices)
-    return counts.groupBy(*groups).agg(
-        F.array_distinct(F.percentile_approx(value, probs, accuracy)).alias("_cuts"))
+    numbers = [slices] if slices else []
+    # The slice numbers must not change between the two reads below.
+    sliced = (counts.repartitionByRange(*numbers, *groups, value)
+              .withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True))
+    totals = sliced.groupBy(*groups, "_slice").agg(F.sum("_c").alias("_t"))
+    group = Window.partitionBy(*groups)
+    lower = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    mean = (F.sum("_t").over(group) + 1) / 2.0 if centred else F.lit(0.0)
+    offsets = totals.select(*groups, "_slice", (
+        F.coalesce(F.sum("_t").over(lower), F.lit(0)) - mean).alias("_off"))
+    upto = (Window.partitionBy(*groups, "_slice").orderBy(value)
+            .rowsBetween(Window.unboundedPreceding, 0))
+    return (sliced.withColumn("_cum", F.sum("_c").over(upto)).join(offsets, [*groups, "_slice"])
+            .withColumn(out, F.col("_off") + F.col("_cum") - (F.col("_c") - 1) / 2.0)
+            .drop("_slice", "_cum", "_off"))
 
 
-def average_ranks(df: DataFrame, value: str, groups: Sequence[str] = (),
-                  out: str = "rank", slices: int | None = None) -> DataFrame:
+def average_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), out: str = "rank",
+                  slices: int | None = None, weight: str | None = None,
+                  centred: bool = False) -> DataFrame:
     """Adds the average rank (1-based) of ``value`` within each group of ``groups``.
 
-    NULL values get a NULL rank and do not take a position.
+    NULL values get a NULL rank and do not take a position.  With ``weight``, a
+    row stands for that many equal ones.
     """
-    slices = slices or default_slices(df)
-    groups = list(groups)
-    key_cols = groups if groups else ["_all"]
+    keys = list(groups) or ["_all"]
     base = df if groups else df.withColumn("_all", F.lit(0))
-    present = base.where(F.col(value).isNotNull())
-    counts = present.groupBy(*key_cols, value).agg(F.count(F.lit(1)).alias("_c"))
-    cuts = _slice_cuts(counts, value, key_cols, slices)
-    sliced = (counts.join(F.broadcast(cuts), key_cols)
-              .withColumn("_slice", F.size(F.filter("_cuts", lambda c: c <= F.col(value))))
-              .drop("_cuts")
-              .repartition(*key_cols, "_slice"))
-    w_in = (Window.partitionBy(*key_cols, "_slice").orderBy(value)
-            .rowsBetween(Window.unboundedPreceding, 0))
-    sliced = sliced.withColumn("_cum", F.sum("_c").over(w_in))
-    totals = sliced.groupBy(*key_cols, "_slice").agg(F.sum("_c").alias("_t"))
-    w_off = (Window.partitionBy(*key_cols).orderBy("_slice")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*key_cols, "_slice",
-                            F.coalesce(F.sum("_t").over(w_off), F.lit(0)).alias("_off"))
-    ranks = (sliced.join(F.broadcast(offsets), [*key_cols, "_slice"])
-             .select(*key_cols, value,
-                     (F.col("_off") + F.col("_cum") - (F.col("_c") - 1) / 2.0).alias(out)))
-    result = base.join(ranks, [*key_cols, value], "left")
-    return result.drop("_all") if not groups else result
+    size = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = base.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(size.alias("_c"))
+    ranks = ranked_values(counts, value, keys, out, slices, centred).drop("_c")
+    return base.join(ranks, [*keys, value], "left").drop("_all")
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
@@ -88,6 +76,30 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     return F.try_divide(F.covar_samp(x, y), F.when(den != 0, den))
 
 
+def rank_ics(rows: DataFrame, groups: Sequence[str], slices: int | None = None) -> DataFrame:
+    """Exact Spearman correlation of several signals with one outcome per group.
+
+    ``rows`` has the groups, the outcome ``y`` and ``signals``, an array of
+    (signal, x).  No value may be NULL.  The outcome is ranked once for all signals.
+    Returns groups + signal + n + ic; ic is NULL when either side is constant.
+    """
+    # Rows that agree in everything are counted first, which keeps an outcome that
+    # many rows share, such as a return of zero, small in the join on outcomes.
+    counted = (rows.groupBy(*groups, "y", "signals").agg(F.count(F.lit(1)).alias("rows"))
+               .checkpoint(eager=True))
+    ranked = average_ranks(counted, "y", groups, "_ry", slices, weight="rows", centred=True)
+    n, ry = F.col("rows"), F.col("_ry")
+    cells = [*groups, "signal"]
+    by_value = (ranked.select(*groups, "rows", "_ry", F.inline("signals")).groupBy(*cells, "x")
+                .agg(F.sum(n).alias("_c"), F.sum(n * ry).alias("_sum"),
+                     F.sum(n * ry * ry).alias("_squares")))
+    rx = F.col("_rx")
+    spread = F.sqrt(F.sum(F.col("_c") * rx * rx)) * F.sqrt(F.sum("_squares"))
+    return (ranked_values(by_value, "x", cells, "_rx", slices, centred=True).groupBy(*cells)
+            .agg(F.sum("_c").alias("n"),
+                 F.try_divide(F.sum(rx * F.col("_sum")), F.when(spread != 0, spread)).alias("ic")))
+
+
 def rank_ic(df: DataFrame, x: str, y: str, groups: Sequence[str] = (),
             slices: int | None = None) -> DataFrame:
     """Exact pooled Spearman correlation of x and y per group.
@@ -95,14 +107,10 @@ def rank_ic(df: DataFrame, x: str, y: str, groups: Sequence[str] = (),
     Rows where either value is NULL are dropped before ranking.
     Returns groups + n + ic.
     """
-    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*groups, x, y)
-    # The ranking reads the pairs several times; a reliable checkpoint computes
-    # them once and cuts the lineage back to the raw tables.
-    pairs = pairs.checkpoint(eager=True)
-    ranked = average_ranks(pairs, x, groups, "_rx", slices)
-    ranked = average_ranks(ranked, y, groups, "_ry", slices)
-    return ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"),
-                                       pearson("_rx", "_ry").alias("ic"))
+    signal = F.array(F.struct(F.lit(x).alias("signal"), F.col(x).alias("x")))
+    pairs = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+             .select(*groups, F.col(y).alias("y"), signal.alias("signals")))
+    return rank_ics(pairs, groups, slices).drop("signal")
 
 
 def approx_ranks(df: DataFrame, value: str, out: str, buckets: int = 2000,

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from barsmith.config import STUDY, StudyParams
 from barsmith.functions.columns import nan_to_null
-from barsmith.functions.ranks import approx_rank_ic, rank_ic
+from barsmith.functions.ranks import approx_rank_ic, rank_ic, rank_ics
 from barsmith.operators import fundamental_scores as fundamental_rules
 from barsmith.operators.indicators import ret_ahead
 from barsmith.operators.signals import with_backtest_score
@@ -173,14 +173,17 @@ SignalBuilder = Callable[[], Column]
 
 
 def signal_ic_matrix(frame: DataFrame, signals: Sequence[str], horizons: Sequence[int],
-                     params: StudyParams = STUDY, by_year: bool = False) -> DataFrame:
+                     params: StudyParams = STUDY, by_year: bool = False,
+                     complete: Sequence[str] = ()) -> DataFrame:
     """IC of every (signal, horizon) over shared samples of a scored series.
 
     ``frame`` carries i, n, the signal columns and fwd_<h> for each horizon.
     Samples leave out the last max(horizons) rows for every horizon, so all
     cells share one sample set.  Cells drop pairs with a missing value
-    before ranking.  With ``by_year`` every cell is also split by the
-    calendar year of the sample date (ranks taken inside the year).
+    before ranking.  The signals in ``complete`` have no missing values, so each
+    horizon's returns are ranked once for all of them.  With ``by_year`` every
+    cell is also split by the calendar year of the sample date (ranks taken
+    inside the year).
     """
     longest = max(horizons)
     samples = (frame.select("symbol", "trade_date", "i", "n", *signals,
@@ -189,14 +192,15 @@ def signal_ic_matrix(frame: DataFrame, signals: Sequence[str], horizons: Sequenc
     keys = ["year"] if by_year else []
     if by_year:
         samples = samples.withColumn("year", F.year("trade_date"))
-    sig_stack = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"),
-                                             F.col(s).cast("double").alias("x")) for s in signals]))
-    hor_stack = F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"),
-                                             F.col(f"fwd_{h}").alias("y")) for h in horizons]))
-    long = (samples.select(*keys, sig_stack.alias("s"), *[f"fwd_{h}" for h in horizons])
-            .select(*keys, "s.signal", "s.x", hor_stack.alias("h"))
-            .select(*keys, "signal", "x", "h.horizon", "h.y"))
-    ic = rank_ic(long, "x", "y", [*keys, "signal", "horizon"])
+    ranked_together = [list(complete), *[[s] for s in signals if s not in complete]]
+    sets = F.array(*[F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).cast("double").alias("x"))
+                               for s in names]) for names in ranked_together if names])
+    returns = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"fwd_{h}").alias("y"))
+                        for h in horizons])
+    rows = (samples.select(*keys, returns.alias("returns"), F.posexplode(sets).alias("set", "signals"))
+            .where(~F.exists("signals", lambda s: s["x"].isNull()))
+            .select(*keys, "set", "signals", F.inline("returns")).where(F.col("y").isNotNull()))
+    ic = rank_ics(rows, [*keys, "set", "horizon"])
     return (ic.withColumn("t_stat", F.col("ic") * F.sqrt(F.col("n")))
             .withColumn("significant", F.coalesce(F.abs("t_stat") > params.significance_t,
                                                   F.lit(False)))
@@ -241,7 +245,7 @@ def custom_signal_ic(series: DataFrame, custom: dict[str, SignalBuilder],
     frame = frame.select("symbol", "trade_date", "i", "n", *forward,
                          *[c.alias(f"sig_{name}") for name, c in columns.items()])
     result = signal_ic_matrix(frame, [f"sig_{name}" for name in columns], horizons, params,
-                              by_year)
+                              by_year, [f"sig_{name}" for name in columns if name not in custom])
     return result.withColumn("signal", F.regexp_replace("signal", "^sig_", ""))
 
 

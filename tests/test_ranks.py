@@ -6,8 +6,9 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from barsmith.functions.ranks import average_ranks, default_slices, rank_ic
+from barsmith.functions.ranks import average_ranks, rank_ic, rank_ics
 
 
 def rows(seed: int):
@@ -46,6 +47,17 @@ def test_rank_ic_per_group_matches_pandas(spark):
         assert abs(got[g].ic - part[["x", "y"]].corr(method="spearman").iloc[0, 1]) < 1e-12
 
 
-def test_default_slices_follow_shuffle_partitions(spark):
-    df = spark.range(1)
-    assert default_slices(df) >= 64
+def test_signals_that_share_an_outcome_match_pandas(spark):
+    rng = random.Random(3)
+    # A third of the outcomes are zero, and one signal never changes.
+    data = [(rng.choice([-1.0, 0.0, 1.0]), rng.gauss(0, 1), 2.0,
+             0.0 if rng.random() < 0.33 else rng.gauss(0, 1)) for _ in range(2000)]
+    df = spark.createDataFrame(data, "few double, many double, constant double, y double")
+    names = ["few", "many", "constant"]
+    signals = F.array(*[F.struct(F.lit(n).alias("signal"), F.col(n).alias("x")) for n in names])
+    got = {r.signal: r for r in rank_ics(
+        df.select(F.lit(1).alias("g"), "y", signals.alias("signals")), ["g"]).collect()}
+    frame = pd.DataFrame(data, columns=[*names, "y"])
+    assert {r.n for r in got.values()} == {2000} and got["constant"].ic is None
+    for name in ("few", "many"):
+        assert abs(got[name].ic - frame[[name, "y"]].corr(method="spearman").iloc[0, 1]) < 1e-12
