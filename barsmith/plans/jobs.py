@@ -147,10 +147,10 @@ def select_thematic_universe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_status_current(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the order feed into the orders event table and return each order's state."""
-    events = order_streams.order_event_store(spark, _state(spark, root, "orders"))
-    events.merge(read_table(spark, root, "order_updates"))
-    return broker.order_status_current(events.read())
+    """Upsert the order feed into the orders table and return each order's state."""
+    orders = order_streams.OrderTable(spark, _state(spark, root, "order_table"))
+    orders.merge(broker.order_events(read_table(spark, root, "order_updates")))
+    return broker.order_states(orders.read())
 
 
 # Series views ------------------------------------------------------------------

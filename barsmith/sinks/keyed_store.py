@@ -10,14 +10,16 @@ without harm.
 The table is partitioned by a partition column derived from the row's key
 (the month of its date, a hash bucket of the symbol, or both).  A merge
 rewrites only the partitions its batch touches: it reads those partitions,
-folds the batch in, cuts the lineage with a reliable checkpoint (so the
-write does not read the files it replaces) and overwrites exactly those
-partitions.  The write is rebalanced by partition, so adaptive execution
+folds the batch in, writes the result to a new folder beside the table and
+then overwrites exactly those partitions from it.  A note of that folder stays
+until the overwrite is done, so the next reader or merge completes one that was
+stopped half-way.  The result is rebalanced by partition, so adaptive execution
 spreads a large partition over several tasks.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,23 +49,40 @@ class KeyedStore:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.keys, self.version, self.partition = list(keys), version, partition
 
-    def _exists(self) -> bool:
+    def _written(self, path: str, schema: StructType | str) -> DataFrame | None:
+        """The Parquet rows at ``path``; None if nothing was ever written there."""
         try:
-            self.spark.read.schema(self.stored_schema()).parquet(self.path).take(1)
+            rows = self.spark.read.schema(schema).parquet(path)
+            rows.take(1)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return False
+                return None
             raise
-        return True
+        return rows
 
     def stored_schema(self) -> StructType:
         return StructType(list(self.schema.fields)).add(PART, IntegerType())
 
     def read(self) -> DataFrame:
         """The current table (empty with the declared schema before the first merge)."""
-        if not self._exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.stored_schema()).parquet(self.path).drop(PART)
+        self.finish_merge()
+        rows = self._written(self.path, self.stored_schema())
+        return self.spark.createDataFrame([], self.schema) if rows is None else rows.drop(PART)
+
+    def _note(self, folders: DataFrame) -> None:
+        folders.coalesce(1).write.mode("overwrite").parquet(f"{self.path}_merges/unfinished")
+
+    def finish_merge(self) -> None:
+        """Bring the last merge's result into the table, if that is not done yet."""
+        noted = self._written(f"{self.path}_merges/unfinished", "folder string")
+        for row in noted.collect() if noted is not None else ():
+            self.replace_partitions(self.spark.read.schema(self.stored_schema()).parquet(row.folder))
+            self._note(self.spark.range(0).select(F.lit("").alias("folder")))
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Overwrite every partition that occurs in ``rows`` and leave the others."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PART).parquet(self.path))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if self.version is None:
@@ -75,24 +94,22 @@ class KeyedStore:
 
     def merge(self, batch: DataFrame) -> int:
         """Fold a batch into the table; returns the number of partitions rewritten."""
+        self.finish_merge()
         # A few partition numbers; as literals they prune the scan of the table.
         incoming = self._newest(batch.select(*self.schema.fieldNames())).withColumn(
             PART, self.partition())
         touched = [row[0] for row in incoming.select(PART).distinct().collect()]
-        if self._exists():
-            stored = (self.spark.read.schema(self.stored_schema()).parquet(self.path)
-                      .where(F.col(PART).isin(touched)))
-            rows = stored.unionByName(incoming)
-        else:
-            rows = incoming
+        if not touched:
+            return 0
+        stored = self._written(self.path, self.stored_schema())
+        rows = incoming if stored is None else stored.where(
+            F.col(PART).isin(touched)).unionByName(incoming)
         merged = self._newest(rows.drop(PART)).withColumn(PART, self.partition())
+        folder = f"{self.path}_merges/{uuid.uuid4().hex}"
         # Rebalance by partition: rows of a partition are gathered, and
         # adaptive execution splits a large partition over several tasks
         # (and files) instead of writing it from one task.
-        merged = merged.hint("rebalance", PART).checkpoint(eager=True)
-        n = merged.select(PART).distinct().count()
-        if n == 0:
-            return 0
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PART).parquet(self.path))
-        return n
+        merged.hint("rebalance", PART).write.parquet(folder)
+        self._note(self.spark.range(1).select(F.lit(folder).alias("folder")))
+        self.finish_merge()
+        return len(touched)

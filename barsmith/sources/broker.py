@@ -45,27 +45,37 @@ def _stage(event: F.Column) -> F.Column:
     return F.coalesce(F.try_element_at(stages, event), F.lit(-1))
 
 
-def order_status_current(updates: DataFrame) -> DataFrame:
-    """One row per order: its state after the latest event.
-
-    Latest = greatest event_at, then the later stage.  Exact repeats count
-    once (rows equal in order, event and event time are copies), so replaying
-    rows changes nothing.  Copies are removed before the feed is grouped by
-    order, and both steps aggregate map-side first, so an order (or one of
-    its events) repeated across a large share of the feed is reduced before
-    any shuffle and never lands whole in one task.
+def order_events(updates: DataFrame) -> DataFrame:
+    """Each update as an order with a history of one event, without its arrival time."""
+    event = F.struct("event_at", _stage(F.col("event")).alias("stage"), "event", "account_id", "symbol",
+                     "side", "submitted_at", "status", decimal_text("filled_qty").alias("filled_qty"))
+    return updates.select("order_id", F.array(event).alias("history"))
+
+
+def merged_histories(orders: DataFrame) -> DataFrame:
+    """One row per order with its different events, the latest last.
+
+    Latest = greatest event_at, then the later stage.  Repeated events are
+    dropped before the shuffle, so replaying rows changes nothing and an order
+    repeated across a large share of the feed never lands whole in one task.
     """
-    rows = (updates.dropDuplicates(["order_id", "event", "event_at"])
-            .withColumn("_stage", _stage(F.col("event"))))
-    latest = F.max_by(F.struct("account_id", "symbol", "side", "submitted_at", "status",
-                               "event_at"),
-                      F.struct("event_at", "_stage"))
-    return (rows.groupBy("order_id")
-            .agg(latest.alias("l"), F.count(F.lit(1)).cast("int").alias("events"),
-                 F.max(decimal_text("filled_qty")).alias("filled_qty"))
-            .select("order_id", "l.account_id", "l.symbol", "l.side", "l.submitted_at",
-                    "l.status", F.col("l.event_at").alias("last_event_at"), "events",
-                    "filled_qty"))
+    return (orders.select("order_id", F.explode("history").alias("event"))
+            .groupBy("order_id").agg(F.sort_array(F.collect_set("event")).alias("history")))
+
+
+def order_states(orders: DataFrame) -> DataFrame:
+    """The state of each order after the last event of its merged history."""
+    latest = F.element_at("history", -1)
+    return orders.select(
+        "order_id", *[latest[c].alias(c) for c in ("account_id", "symbol", "side", "submitted_at",
+                                                   "status")],
+        latest["event_at"].alias("last_event_at"), F.size("history").alias("events"),
+        F.array_max(F.transform("history", lambda e: e["filled_qty"])).alias("filled_qty"))
+
+
+def order_status_current(updates: DataFrame) -> DataFrame:
+    """One row per order of a feed: its state after the latest event."""
+    return order_states(merged_histories(order_events(updates)))
 
 
 def day_bounds(day: dt.date) -> tuple[F.Column, F.Column]:

@@ -13,12 +13,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampType)
 
 from barsmith.schemas import ORDER_UPDATES
 from barsmith.sinks.keyed_store import PART, KeyedStore, month_bucket
+from barsmith.sources.broker import merged_histories
 from barsmith.streaming.bars import stream_reader
 
+ORDER_EVENT = StructType([
+    StructField("event_at", TimestampType()), StructField("stage", IntegerType()),
+    StructField("event", StringType()), StructField("account_id", LongType()),
+    StructField("symbol", StringType()), StructField("side", StringType()),
+    StructField("submitted_at", TimestampType()), StructField("status", StringType()),
+    StructField("filled_qty", DoubleType())])
+ORDERS = StructType([StructField("order_id", LongType()),
+                     StructField("history", ArrayType(ORDER_EVENT))])
+
 BUY_ORDERS = StructType([StructField("account_id", LongType()), StructField("day", DateType()),
                          StructField("order_id", LongType())])
 DAILY_BUYS = StructType([StructField("account_id", LongType()), StructField("day", DateType()),
@@ -30,15 +41,23 @@ def _day_partition():
     return month_bucket("day")()
 
 
-def order_event_store(spark: SparkSession, path: str) -> KeyedStore:
-    """The orders table as a keyed set of order events: one row per (order, event, event time).
+def _order_partition():
+    """Blocks of a million order numbers, so that new orders share few partitions."""
+    return F.pmod(F.floor(F.col("order_id") / 1_000_000), F.lit(4096)).cast("int")
+
+
+class OrderTable(KeyedStore):
+    """One row per order, with the different events seen so far.
 
-    Upserting a batch of updates adds only events not seen before, so
-    duplicate deliveries and replays change nothing; an order's current state
-    is then resolved from its events regardless of arrival order.
+    A merge adds only unseen events to an order, so duplicate deliveries and
+    replays change nothing, and arrival order does not matter.
     """
-    return KeyedStore(spark, path, ORDER_UPDATES, ["order_id", "event", "event_at"], None,
-                      month_bucket("event_at"))
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ORDERS, ["order_id"], None, _order_partition)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return merged_histories(rows)
 
 
 def buy_order_set(spark: SparkSession, path: str) -> KeyedStore:
