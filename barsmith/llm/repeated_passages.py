@@ -32,6 +32,7 @@ from barsmith.llm.text_batches import limit_batches, slices, text_bytes
 from barsmith.session import work_path
 
 LENGTH = 400
+FREQUENT = 1000
 
 ANCHOR_SCHEMA = "digest binary, doc_id long, size long, grams array<long>, places array<long>"
 RUN_SCHEMA = ("bucket int, prefixes array<int>, tails array<binary>, before_prefixes array<int>, "
@@ -226,8 +227,14 @@ def repeated_spans(docs: DataFrame, id_col: str, length: int = LENGTH) -> DataFr
               .where(F.col("doc_id").eqNullSafe(F.col("keeper")))
               .select("digest", "keeper", F.explode(F.arrays_zip("grams", "places")).alias("anchor"))
               .select("digest", "keeper", "anchor.grams", "anchor.places"))
-    again = listed.groupBy("grams").agg(F.count("*").alias("n")).where("n > 1").select("grams")
-    wanted = (listed.join(again, "grams").groupBy("digest", "keeper")
+    again = listed.groupBy("grams").agg(F.count("*").alias("n")).where("n > 1")
+    # The most frequent anchors, a fixed number, are known to occur again.  Their rows
+    # are spread by a hash of their own, so no anchor brings its rows into one task.
+    frequent = again.orderBy(F.desc("n")).limit(FREQUENT).select("grams", F.lit(True).alias("frequent"))
+    spread = F.when(F.col("frequent"), F.xxhash64("digest", "places")).otherwise(F.col("grams"))
+    found_again = again.select(F.col("grams").alias("key"), F.lit(True).alias("again"))
+    wanted = (listed.join(F.broadcast(frequent), "grams", "left").withColumn("key", spread)
+              .join(found_again, "key", "left").where("frequent or again").groupBy("digest", "keeper")
               .agg(F.collect_list(F.struct("places", "grams")).alias("wanted")))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
