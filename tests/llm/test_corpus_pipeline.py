@@ -17,3 +17,9 @@ def test_a_repeated_row_stays_once(spark):
     texts = [prose(50, 120), prose(51, 120)]
     rows = [(7, texts[0], 1), (7, texts[0], 1), (3, texts[1], 1), (2, texts[1], 1)]
     assert deduplicated(spark, rows) == [(2, texts[1]), (7, texts[0])]
+
+
+def test_rows_without_an_id_stay(spark):
+    texts = [prose(n, 120) for n in range(52, 55)]
+    rows = [(None, texts[0], 1), (None, texts[1], 1), (None, texts[2], 1), (5, texts[2], 1)]
+    assert deduplicated(spark, rows) == sorted([(5, texts[2]), (None, texts[0]), (None, texts[1])], key=str)
