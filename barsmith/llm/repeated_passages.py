@@ -15,11 +15,16 @@ too.  Sorting every suffix would do, but only few can matter:
    strings occur again.
 
 Texts that are repeated as a whole are found by digest and enter step 1 once.
+
+Runs of words are found in the same way, with a code of four bytes for each word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+import zlib
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,12 +38,42 @@ from barsmith.session import work_path
 
 LENGTH = 400
 FREQUENT = 1000
+WORD_BYTES = 4
 
 ANCHOR_SCHEMA = "digest binary, doc_id long, size long, grams array<long>, places array<long>"
 RUN_SCHEMA = ("bucket int, prefixes array<int>, tails array<binary>, before_prefixes array<int>, "
               "before_tails array<binary>, digests array<binary>, places array<long>")
 
 
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The CRC-32 of each word as bytes, and the n + 1 offsets of the texts."""
+    words = [text.encode().split() for text in texts.to_pylist()]
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+    codes = np.fromiter(map(zlib.crc32, chain.from_iterable(words)), np.uint32, ends[-1] if len(ends) else 0)
+    return codes.view(np.uint8), np.concatenate([[0], ends]) * WORD_BYTES
+
+
+def word_places(text: str, ranges: str) -> Column:
+    """The byte ranges of texts for ranges of their word codes; each goes up to the next word."""
+    @F.pandas_udf("array<struct<start:long, end:long>>")
+    def places(texts: pd.Series, found: pd.Series) -> pd.Series:
+        made = []
+        for text, spans in zip(texts, found, strict=True):
+            made.append([])
+            if spans is None:
+                continue
+            raw = text.encode()
+            starts = [word.start() for word in re.finditer(rb"\S+", raw)] + [len(raw)]
+            starts[0] = 0
+            for span in spans:
+                # A range can reach a few bytes into the code of a word that differs.
+                first, last = -(-span["start"] // WORD_BYTES), span["end"] // WORD_BYTES
+                made[-1].append({"start": starts[first], "end": starts[last]})
+        return pd.Series(made, dtype=object)
+
+    return places(text, ranges)
+
+
 def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     """The minimum or maximum of every ``width`` neighbours."""
     rows = -(-len(values) // width)
@@ -191,10 +226,11 @@ def same_text(docs: DataFrame, id_col: str, other: DataFrame, other_id: str) ->
     return (docs["digest"] == other["digest"]) & docs[id_col].eqNullSafe(other[other_id])
 
 
-def repeated_spans(docs: DataFrame, id_col: str, length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, id_col: str, length: int = LENGTH,
+                   read: Callable = text_bytes) -> DataFrame:
     """(digest, doc_id, spans): the removed byte ranges of each document that has any.
 
-    ``docs`` has digest, text and the id column.
+    ``docs`` has digest, text and the id column; ``read`` gives the bytes that are compared.
     """
     spark = docs.sparkSession
     path = work_path(spark, "passages", unique=True)
@@ -204,7 +240,7 @@ def repeated_spans(docs: DataFrame, id_col: str, length: int = LENGTH) -> DataFr
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                raw, offsets = text_bytes(part.column("text"))
+                raw, offsets = read(part.column("text"))
                 hashes, places = anchors(raw, offsets, length)
                 firsts = np.searchsorted(places, offsets)
                 places = places - np.repeat(offsets[:-1], np.diff(firsts))
@@ -241,9 +277,10 @@ def repeated_spans(docs: DataFrame, id_col: str, length: int = LENGTH) -> DataFr
         for batch in batches:
             for part in slices(batch):
                 entries: dict[int, list] = {}
-                for digest, text, chosen in zip(*(part.column(n).to_pylist() for n in (
-                        "digest", "text", "wanted")), strict=True):
-                    raw = text.encode()
+                texts, offsets = read(part.column("text"))
+                for digest, chosen, start, end in zip(*(part.column(n).to_pylist() for n in (
+                        "digest", "wanted")), offsets[:-1], offsets[1:], strict=True):
+                    raw = texts[start:end].tobytes()
                     for anchor in chosen:
                         at = anchor["places"]
                         entries.setdefault(anchor["grams"] % buckets, []).append(
@@ -280,12 +317,15 @@ def repeated_spans(docs: DataFrame, id_col: str, length: int = LENGTH) -> DataFr
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, text_col: str = "text",
-                             id_col: str = "doc_id", into: str = "passages") -> DataFrame:
+                             id_col: str = "doc_id", into: str = "passages",
+                             words: int | None = None) -> DataFrame:
     """The documents with a struct column ``into``: kept, n_bytes, n_removed, n_spans.
 
     ``kept`` is the UTF-8 text without any byte that lies in a string of ``length``
     bytes which also starts anywhere else, in the same text or another; it is binary
     because a cut can go through a character.  All strings are judged on the input.
+    With ``words``, every run of so many words that starts anywhere else goes too,
+    whatever its length and the white space in it.
     Null texts count as empty.  Texts shorter than ``length`` stay whole.  Repeated
     rows of longer texts lose everything.  A column with the name ``into`` is
     replaced; the others stay.
@@ -317,5 +357,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, text_col: st
             made.append((left, len(raw), len(raw) - len(left), count))
         return pd.DataFrame(made, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (held.join(spans, same_text(held, places[id_col], spans, "doc_id"), "left")
-            .select(*[F.col(new).alias(old) for old, new in places.items()], cut("text", "spans").alias(into)))
+    found, gone = held.join(spans, same_text(held, places[id_col], spans, "doc_id"), "left"), F.col("spans")
+    if words is not None:
+        runs = (repeated_spans(held, places[id_col], words * WORD_BYTES, word_codes)
+                .withColumnRenamed("spans", "word_spans"))
+        found = found.join(runs, same_text(held, places[id_col], runs, "doc_id"), "left")
+        gone = F.sort_array(F.concat(F.coalesce(gone, F.array()), word_places("text", "word_spans")))
+    return found.select(*[F.col(new).alias(old) for old, new in places.items()], cut("text", gone).alias(into))

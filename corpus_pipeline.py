@@ -44,8 +44,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the passages that occur elsewhere; those of which nothing is left go."""
-    cut = remove_repeated_passages(docs, into="_passages")
+    """Documents without the passages that occur elsewhere; those of which nothing is left go.
+
+    A passage has 400 bytes or over 50 words.
+    """
+    cut = remove_repeated_passages(docs, into="_passages", words=51)
     changed = F.col("_passages.n_removed") > 0
     text = F.when(changed, decoded("_passages.kept")).otherwise(F.col("text"))
     return (cut.withColumn("text", text).withColumn("n_chars", F.when(

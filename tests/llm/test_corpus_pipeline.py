@@ -23,3 +23,13 @@ def test_rows_without_an_id_stay(spark):
     texts = [prose(n, 120) for n in range(52, 55)]
     rows = [(None, texts[0], 1), (None, texts[1], 1), (None, texts[2], 1), (5, texts[2], 1)]
     assert deduplicated(spark, rows) == sorted([(5, texts[2]), (None, texts[0]), (None, texts[1])], key=str)
+
+
+def test_passages_of_over_50_words_go(spark):
+    own = [prose(n, 60) for n in range(60, 64)]
+    long, short = " ".join(["ab", *prose(64, 50).split()]), " ".join(prose(65, 50).split())
+    assert len(long.encode()) < 400
+    rows = [(n, f"{text} d{n} {long if n < 2 else short} e{n}", 1) for n, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    found = {row.doc_id: row.text for row in cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {n: f"{text} d{n} e{n}" if n < 2 else rows[n][1] for n, text in enumerate(own)}

@@ -72,3 +72,25 @@ def test_merging_keeps_order_and_prefixes():
         assert all(runs[run][entry] == string for run, entry, string, _ in merged)
         expected = front_code(strings)[0]
         assert [shared for *_, shared in merged] == expected
+
+
+def test_runs_of_words(spark):
+    rng = random.Random(8)
+    base = [prose(n, 40).split() for n in range(6)]
+    texts = ["", " \n ", "  " + " ".join(base[0]), " ".join(base[0])]
+    for n in range(120):
+        words = [word for _ in range(rng.randint(1, 3)) for word in rng.choice(base)]
+        for _ in range(rng.randint(0, 9)):
+            words[rng.randrange(len(words))] = f"new{n}"
+        texts.append("".join(word + rng.choice([" ", "\n", "  "]) for word in words[rng.randint(0, 9):]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    size = 12
+    seen = Counter(tuple(t.split()[i: i + size]) for t in texts for i in range(len(t.split()) - size + 1))
+    removed = 0
+    for row in remove_repeated_passages(docs, 100_000, words=size).collect():
+        words = row.text.split()
+        gone = {i + k for i in range(len(words) - size + 1) if seen[tuple(words[i: i + size])] > 1
+                for k in range(size)}
+        assert bytes(row.passages.kept).decode().split() == [w for i, w in enumerate(words) if i not in gone]
+        removed += len(gone)
+    assert removed > 0
