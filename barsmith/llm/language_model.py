@@ -1,7 +1,7 @@
 """Scoring texts with a log-bilinear neural language model.
 
-Frequent words are classes of their own; all others share classes by their last
-two bytes.  The network gives the probability of the next class after the last
+Frequent words are classes of their own, the more the richer the vocabulary; all
+others share classes by their last two bytes.  The network gives the probability of the next class after the last
 one.  It is trained by noise-contrastive estimation on the class pairs of the
 whole training corpus, counted in Spark.  One matrix product then gives the
 normalised log-probabilities of all classes after each class.  Within a shared
@@ -38,12 +38,20 @@ NOISE = 20
 STEPS = 400
 
 END = b"\n"  # cannot be a word
-CLASSES = FREQUENT + SHARED
+
+
+def own_classes(distinct: int) -> int:
+    """How many words get a class of their own, for a number of distinct words.
+
+    It grows with the cube root, so the table of class pairs, which every task
+    holds, grows more slowly than the vocabulary.
+    """
+    return max(FREQUENT, round(8 * distinct ** (1 / 3)))
 
 
 def shared_class(word: bytes) -> int:
     """The class of a word that has none of its own."""
-    return FREQUENT + zlib.crc32(word[-2:]) % SHARED
+    return zlib.crc32(word[-2:]) % SHARED
 
 
 def text_words(texts: list[str]) -> list[list[bytes]]:
@@ -85,24 +93,25 @@ def count_words(docs: DataFrame, most: int = 500_000) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def count_class_pairs(docs: DataFrame, frequent: dict[bytes, int]) -> np.ndarray:
-    """How often each class follows each other one (or begins a text, after the end mark)."""
+def count_class_pairs(docs: DataFrame, frequent: dict[bytes, int], size: int) -> np.ndarray:
+    """How often each of ``size`` classes follows each other one (or begins a text, after the end mark)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(CLASSES * CLASSES, np.int64)
+        pairs = np.zeros(size * size, np.int64)
         for batch in batches:
             for part in slices(batch):
                 words = list(chain.from_iterable(text_words(part.column("text").to_pylist())))
                 classes = word_classes(words, frequent)
                 before = np.concatenate([[frequent[END]], classes[:-1]])
-                pairs += np.bincount(before * CLASSES + classes, minlength=len(pairs))
+                found, times = np.unique(before * size + classes, return_counts=True)
+                pairs[found] += times
         used = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(pairs[used])], names=["pair", "n"])
 
     rows = (docs.select("text").mapInArrow(count, "pair long, n long")
             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
-    pairs = np.zeros(CLASSES * CLASSES)
+    pairs = np.zeros(size * size)
     pairs[rows["pair"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
-    return pairs.reshape(CLASSES, CLASSES)
+    return pairs.reshape(size, size)
 
 
 def word_classes(words: list[bytes], frequent: dict[bytes, int]) -> np.ndarray:
@@ -179,19 +188,20 @@ def train_word_model(docs: DataFrame, text_col: str = "text", in_memory: int = I
     often = frequency_limit(counts, in_memory)
     rows = counts.where((F.col("n") >= often) | (F.col("word") == F.lit(END))).toPandas()
     kept = dict(zip(map(bytes, rows["word"]), rows["n"].tolist(), strict=True))
-    frequent = {END: 0}
-    for word in nsmallest(FREQUENT, kept, key=lambda word: (-kept[word], word)):
-        if len(frequent) < FREQUENT:
-            frequent.setdefault(word, len(frequent))
+    most = own_classes(distinct)
+    frequent = {END: SHARED}
+    for word in nsmallest(most, kept, key=lambda word: (-kept[word], word)):
+        if len(frequent) < most:
+            frequent.setdefault(word, SHARED + len(frequent))
     own = spark.createDataFrame([(bytearray(word),) for word in frequent], "word binary")
     rows = (counts.join(F.broadcast(own), "word", "left_anti")
             .groupBy((F.crc32(F.expr("substring(word, -2, 2)")) % SHARED).alias("class"))
             .agg(F.sum("n"), F.count("*")).collect())
-    class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
+    class_tokens, class_words = np.zeros(SHARED), np.zeros(SHARED)
     for number, n, words in rows:
-        class_tokens[FREQUENT + number], class_words[FREQUENT + number] = n, words
+        class_tokens[number], class_words[number] = n, words
     return WordModel(counts, tokens, distinct, frequent, kept, class_tokens, class_words,
-                     train_contrastive(count_class_pairs(docs, frequent)))
+                     train_contrastive(count_class_pairs(docs, frequent, SHARED + most)))
 
 
 def score_texts(docs: DataFrame, model: WordModel, id_col: str = "doc_id",
@@ -208,8 +218,8 @@ def score_texts(docs: DataFrame, model: WordModel, id_col: str = "doc_id",
     shared = spark.sparkContext.broadcast(model.in_memory)
     base_total = np.log10(model.tokens + model.distinct + 1)
     # Own classes hold one word; a shared class spreads over its words and one unknown.
-    within = np.where(np.arange(CLASSES) < FREQUENT, 0,
-                      -np.log10(model.class_tokens + model.class_words + 1))
+    within = np.zeros(len(table))
+    within[:SHARED] = -np.log10(model.class_tokens + model.class_words + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
@@ -224,7 +234,7 @@ def score_texts(docs: DataFrame, model: WordModel, id_col: str = "doc_id",
                 before = np.concatenate([[frequent[END]], classes[:-1]])
                 known = np.fromiter(map(counts.get, words, repeat(0)), np.float64, len(words))
                 seen = np.log10(known + 1)
-                chance = table[before, classes] + within[classes] + np.where(classes < FREQUENT, 0, seen)
+                chance = table[before, classes] + within[classes] + np.where(classes < SHARED, seen, 0)
                 rows = first + np.arange(len(texts))
                 first += len(texts)
                 rest = np.flatnonzero(known == 0)

@@ -71,3 +71,12 @@ def test_odd_rows(odd_documents, no_documents):
     unknown = score_texts(odd_documents, train_word_model(no_documents)).collect()
     assert all(r.n_known == 0 and r.base_score == 0 and r.score < 0 for r in unknown)
     assert FREQUENT + SHARED == len(model.table)
+
+
+def test_more_words_get_their_own_class_in_a_rich_vocabulary(spark):
+    docs = spark.range(400).selectExpr(
+        "id AS doc_id", "concat_ws(' ', transform(sequence(0, 999), i -> concat('w', id * 1000 + i))) AS text")
+    model = train_word_model(docs.union(docs.limit(1)))
+    assert model.distinct == 400_001
+    assert FREQUENT < len(model.frequent) == len(model.table) - SHARED
+    assert np.allclose((10.0**model.table).sum(1), 1)
