@@ -23,6 +23,7 @@ from barsmith.llm.text_batches import id_and_text, slices, sums_between
 
 BITS = 16
 SAMPLE = 3000
+EACH = 100
 EPOCHS = 3
 UNKNOWN = "und"
 
@@ -131,12 +132,13 @@ def train_language_id(docs: DataFrame, lang_col: str = "lang", id_col: str = "do
     """Learn from the rows of ``docs`` that have a language.
 
     Document frequencies cover all these rows; weights are fitted on at most
-    ``sample`` of them, four fifths for the weights and the rest for the temperature.
+    ``sample`` of them and up to ``EACH`` of every language, so that rare ones are learned
+    too.  Four fifths of each language serve for the weights, the rest for the temperature.
     """
     labelled = docs.where(F.col(lang_col).isNotNull())
     texts = id_and_text(labelled, id_col, text_col)
     chosen = labelled_sample(texts, labelled.select(F.col(id_col).cast("long").alias("doc_id"),
-                                                    F.col(lang_col).alias("label")), "label", sample)
+                                                    F.col(lang_col).alias("label")), "label", sample, EACH)
     languages = sorted({label for _, _, label in chosen})
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0))
@@ -149,7 +151,11 @@ def train_language_id(docs: DataFrame, lang_col: str = "lang", id_col: str = "do
         at, counts = np.unique(hashes[start:end], return_counts=True)
         values = counts / max(1, end - start) * weight[at] * 10
         rows.append((np.append(at.astype(np.int64), 1 << BITS), np.append(values, 1.0)))
-    fitted = np.arange(len(rows)) % 5 != 4
+    turn = np.zeros(len(rows), np.int64)
+    for language in range(len(languages)):
+        own = np.flatnonzero(labels == language)
+        turn[own] = np.arange(len(own))
+    fitted = turn % 5 != 4
     learned = fit_ftrl([r for r, use in zip(rows, fitted, strict=True) if use], labels[fitted],
                        len(languages))
     kept = np.flatnonzero(~fitted)

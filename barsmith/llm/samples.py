@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import zlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,14 +19,20 @@ def fold_of(doc_id: int | None, folds: int = 3) -> int:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str,
-                    limit: int) -> list[tuple[int, str, object]]:
+                    limit: int, each: int = 0) -> list[tuple[int, str, object]]:
     """(id, whole text, label) of at most ``limit`` labelled documents, the same ones on every run.
 
+    Up to ``each`` documents of every label come on top, so that rare labels are not missed.
     Both tables have ``doc_id``; ``docs`` has ``text``.  Rows are chosen by a hash
     of the id from the narrow label table; only the chosen texts are then read.
     """
-    chosen = (labels.select("doc_id", F.col(label_col).alias("label"))
-              .where(F.col("doc_id").isNotNull() & F.col("label").isNotNull())
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit).dropDuplicates(["doc_id"]))
+    labelled = (labels.select("doc_id", F.col(label_col).alias("label"))
+                .where(F.col("doc_id").isNotNull() & F.col("label").isNotNull()))
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("label")]
+    chosen = labelled.orderBy(*order).limit(limit)
+    if each:
+        place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+        chosen = chosen.union(labelled.withColumn("place", place).where(F.col("place") <= each).drop("place"))
+    chosen = chosen.dropDuplicates(["doc_id"])
     rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").collect()
     return sorted((tuple(row) for row in rows), key=lambda row: (row[0], row[1]))
