@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.decontamination import contamination_report, find_benchmark_passages
+from barsmith.llm.importance_resampling import (bucket_counts, bucket_gains, draw_documents,
+                                                weigh_documents)
 from barsmith.llm.language_id import predict_language, train_language_id
 from barsmith.llm.language_model import score_texts, train_word_model
+from barsmith.llm.pair_index_bpe import decoded_text, encode_texts
 from barsmith.llm.quality_classifier import score_quality, train_quality
 from barsmith.llm.repeated_passages import remove_repeated_passages
 from barsmith.llm.samples import fold
@@ -73,3 +76,21 @@ def passage_removal(spark: SparkSession, root: str) -> DataFrame:
     made = remove_repeated_passages(read_text_table(spark, root, "documents").select("doc_id", "text"))
     return made.select("doc_id", "passages.n_bytes", "passages.n_removed", "passages.n_spans",
                        F.sha2("passages.kept", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw the twentieth of all documents that is most like the benchmark texts."""
+    docs = read_text_table(spark, root, "documents")
+    gains = bucket_gains(bucket_counts(docs), bucket_counts(read_text_table(spark, root, "benchmark")))
+    return draw_documents(weigh_documents(docs, gains)).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document into token ids, decode them again, and return digests of both."""
+    tokenizer = read_tokenizer(default_tokenizer())
+    encoded = encode_texts(read_text_table(spark, root, "documents"), tokenizer)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decoded_text("ids", tokenizer).cast("binary"), 256).alias("decoded_sha256"))

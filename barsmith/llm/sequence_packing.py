@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.text_batches import id_and_text, slices
-from barsmith.llm.tokenize_texts import END_ID, REMEMBER, encoder_for
+from barsmith.llm.tokenize_texts import ENCODED_BYTES, END_ID, REMEMBER, encoder_for
 from barsmith.session import work_path
 
 CAPACITY = 2048
@@ -59,8 +59,8 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
     def pieces(encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, made = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in slices(batch):
-                ids, offsets = encoder.encode(part.column("text").to_pylist(), end_id)
+            for part in slices(batch, limit=ENCODED_BYTES):
+                ids, offsets = encoder.encode(part.column("text"), end_id)
                 sizes = np.diff(offsets)
                 counts = -(-sizes // capacity)
                 doc = np.repeat(np.arange(len(sizes)), counts)

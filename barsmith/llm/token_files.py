@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.text_batches import id_and_text, slices
-from barsmith.llm.tokenize_texts import END_ID, encoder_for
+from barsmith.llm.tokenize_texts import ENCODED_BYTES, END_ID, encoder_for
 
 BLOCK_TOKENS = 1_000_000
 
@@ -103,8 +103,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: s
                 "data": pa.array([data], pa.binary())})
 
         for batch in batches:
-            for part in slices(batch):
-                ids, offsets = encoder.encode(part.column("text").to_pylist(), end_id)
+            for part in slices(batch, limit=ENCODED_BYTES):
+                ids, offsets = encoder.encode(part.column("text"), end_id)
                 doc_ids += part.column("doc_id").to_pylist()
                 lengths.append(np.diff(offsets))
                 held.append(ids)

@@ -10,20 +10,27 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-AT_ONCE = 2000
+# Text that an encoder gets at once.
+ENCODED_BYTES = 4_000_000
+# Text parts that the tokenizer gets in one string, and strings in one call.
+JOINED, AT_ONCE = 200, 20
 # Different text parts whose ids an encoder keeps, at about 200 bytes each.  More save time.
 REMEMBER = 1_000_000
 
+# How byte-level BPE vocabularies write a space.
+SPACE = "\u0120"
+
 _SPACE_BEFORE_SPACE = re.compile(r" \s")
 _CUT = re.compile(r" (?=\S)")
 
@@ -52,15 +59,57 @@ class _Numbering(dict):
         return number
 
 
-class TextEncoder:
-    """Encodes texts with one tokenizer and keeps the ids of about ``remember`` different parts.
+class LibraryParts:
+    """Encodes text parts with the tokenizers library.
 
-    When there are more, the later half goes: frequent parts are met early.
+    A call costs more than a short word, so parts that have one space, their first
+    character, are joined; each of them begins at the next id that stands for a space.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = REMEMBER) -> None:
+    def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        # The tokenizer returns much more than ids, so it gets a few texts at a time.
+        for first in range(0, len(texts), AT_ONCE):
+            for encoding in self.tokenizer.encode_batch_fast(texts[first: first + AT_ONCE],
+                                                             add_special_tokens=False):
+                yield np.array(encoding.ids, np.uint32)
+
+    def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of every part, and all ids one after another."""
+        groups, alone = [[]], False
+        everything = "".join(parts)
+        special = [s for s in self.special if s in everything]
+        for part in parts:
+            single = part.rfind(" ") != 0 or (special and any(s in part for s in special))
+            if single or alone or len(groups[-1]) == JOINED:
+                groups.append([])
+            groups[-1].append(part)
+            alone = single
+        sizes, flat = [], []
+        for group, ids in zip(groups, self._ids(["".join(group) for group in groups]), strict=True):
+            starts = np.flatnonzero(self.begins[ids]) if len(group) > 1 else np.zeros(len(group), int)
+            if len(starts) != len(group):
+                raise ValueError("the tokenizer joins a space with the text before it")
+            sizes.append(np.diff(starts, append=len(ids)))
+            flat.append(ids)
+        return np.concatenate(sizes), np.concatenate(flat)
+
+
+class TextEncoder:
+    """Encodes texts and keeps the ids of about ``remember`` different parts.
+
+    ``parts`` encodes new parts.  When too many are known, the later half goes:
+    frequent parts are met early.
+    """
+
+    def __init__(self, parts, remember: int = REMEMBER) -> None:
+        self.encode_parts, self.special = parts.encode_parts, parts.special
         self.remember = remember
         self.numbers = _Numbering()
         self.ids = np.zeros(0, np.uint32)
@@ -88,35 +137,56 @@ class TextEncoder:
         if not new:
             return
         texts = [k[0] if type(k) is tuple else " " + k for k in new]
-        # The tokenizer returns much more than ids, so it gets a few parts at a time.
-        sizes, flat = array("q"), array("I")
-        for first in range(0, len(texts), AT_ONCE):
-            for encoding in self.tokenizer.encode_batch_fast(texts[first: first + AT_ONCE],
-                                                             add_special_tokens=False):
-                ids = encoding.ids
-                sizes.append(len(ids))
-                flat.extend(ids)
-        sizes = np.array(sizes)
+        sizes, flat = self.encode_parts(texts)
         starts = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.array(flat, np.uint32)])
+        self.ids = np.concatenate([self.ids, flat])
         self.starts = np.concatenate([self.starts, starts])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.numbers.new = []
 
-    def encode(self, texts: list[str], end_id: int | None = END_ID) -> tuple[np.ndarray, np.ndarray]:
-        """All ids one after another, and the n + 1 offsets of the texts; each text ends in ``end_id``."""
-        if len(self.numbers) > self.remember:
-            self.keep(self.remember // 2)
-        parts = [self._parts(text) for text in texts]
-        n_parts = np.fromiter(map(len, parts), np.int64, len(parts))
-        total = int(n_parts.sum())
-        which = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(parts)), np.int64, total)
+    def number(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all parts of the texts (no nulls), and how many parts each text has."""
+        if len(texts) == 0:
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        split = pc.split_pattern(texts.cast(pa.large_string()), " ")
+        offsets = np.asarray(split.offsets).astype(np.int64)
+        coded = split.flatten().dictionary_encode()
+        codes, words = np.asarray(coded.indices), coded.dictionary.to_numpy(False).tolist()
+        which = np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))[codes]
+        which[offsets[:-1]] = [self.numbers[(words[code],)] for code in codes[offsets[:-1]].tolist()]
+        # White space after a space forms one piece with it; such texts are cut elsewhere.
+        odd = np.array([not word or word[0].isspace() for word in words])[codes]
+        odd[offsets[:-1]] = False
+        odd[offsets[1:] - 1] &= which[offsets[1:] - 1] != self.numbers[""]
+        apart = np.diff(np.concatenate([[0], np.cumsum(odd)])[offsets]) > 0
+        for special in self.special:
+            apart |= np.asarray(pc.match_substring(texts, special))
+        n_parts, pieces, done = np.diff(offsets), [], 0
+        for row in np.flatnonzero(apart).tolist():
+            parts = self._parts(texts[row].as_py())
+            pieces += [which[offsets[done]: offsets[row]],
+                       np.fromiter(map(self.numbers.__getitem__, parts), np.int32, len(parts))]
+            n_parts[row], done = len(parts), row + 1
+        return np.concatenate([*pieces, which[offsets[done]:]]), n_parts
+
+    def assemble(self, which: np.ndarray, n_parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of numbered texts one after another, and the n + 1 offsets of the texts."""
         self._learn()
         sizes = self.sizes[which]
         ends = np.cumsum(sizes)
-        positions = np.arange(int(ends[-1]) if total else 0)
+        positions = np.arange(int(ends[-1]) if len(which) else 0)
         ids = self.ids[np.repeat(self.starts[which] - (ends - sizes), sizes) + positions]
-        offsets = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(n_parts)])]
+        return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(n_parts)])]
+
+    def make_room(self) -> None:
+        """Forget the later half of the parts if there are too many; numbers given before are void."""
+        if len(self.numbers) > self.remember:
+            self.keep(self.remember // 2)
+
+    def encode(self, texts: pa.Array, end_id: int | None = END_ID) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after another, and the n + 1 offsets of the texts; each text ends in ``end_id``."""
+        self.make_room()
+        ids, offsets = self.assemble(*self.number(texts))
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -133,7 +203,7 @@ def encoder_for(tokenizer_json: str, remember: int = REMEMBER) -> Iterator[TextE
     """
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
-        _ENCODERS[key] = TextEncoder(tokenizer_json)
+        _ENCODERS[key] = TextEncoder(LibraryParts(tokenizer_json))
     _ENCODERS[key].remember = remember
     try:
         yield _ENCODERS[key]

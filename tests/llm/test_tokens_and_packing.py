@@ -7,13 +7,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from barsmith.llm.sequence_packing import evolve, pack_documents
 from barsmith.llm.token_files import (document_checksums, pack_ids, read_token_files, unpack_ids,
                                       write_token_files)
-from barsmith.llm.tokenize_texts import TextEncoder
+from barsmith.llm.tokenize_texts import LibraryParts, TextEncoder
 from barsmith.session import work_path
 
 CAPACITY = 256
@@ -34,9 +35,9 @@ def test_encoder_agrees_with_the_tokenizer_on_odd_spacing(tokenizer_json):
     tokenizer = Tokenizer.from_str(tokenizer_json)
     texts = ["", " ", "  ", "a  b", "a   b", "a \n b", "a\n  b\t\tc ", "it's  'll", "\u3000x \u00a0 y",
              "a <|endoftext|> b", " \x1cz", "x" * 5000, "12 345,6 7"]
-    encoder = TextEncoder(tokenizer_json, remember=4)
+    encoder = TextEncoder(LibraryParts(tokenizer_json), remember=4)
     for _ in range(3):  # forgets in between
-        ids, offsets = encoder.encode(texts, end_id=None)
+        ids, offsets = encoder.encode(pa.array(texts), end_id=None)
         for text, start, end in zip(texts, offsets[:-1], offsets[1:], strict=True):
             assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
