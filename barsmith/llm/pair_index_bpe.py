@@ -228,8 +228,10 @@ def decoded_text(ids: str | Column, tokenizer_json: str) -> Column:
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bytes_of = MergeRules(tokenizer_json).bytes_of
         for column in columns:
-            yield pa.array([None if ids is None else
-                            b"".join([bytes_of[i] for i in ids]).decode(errors="replace")
-                            for ids in column.to_pylist()], pa.string())
+            numbers, offsets = column.values.to_numpy(), np.asarray(column.offsets).tolist()
+            missing = np.asarray(column.is_null()).tolist()
+            yield pa.array([None if gone else b"".join(
+                map(bytes_of.__getitem__, numbers[start:end].tolist())).decode(errors="replace")
+                for gone, start, end in zip(missing, offsets[:-1], offsets[1:], strict=True)], pa.string())
 
     return decode(ids)
