@@ -47,16 +47,16 @@ RECURSIVE_OUTPUTS = ("ema_12", "ema_26", "dif", "dea", "rsi_wilder", "rsi_6", "r
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 
 
-def _ewm(x: pd.Series, alpha: float) -> pd.Series:
+def ewm(x: pd.Series, alpha: float) -> pd.Series:
     """y_i = (1 - alpha) y_(i-1) + alpha x_i, starting at the first non-missing x."""
     return x.ewm(alpha=alpha, adjust=False).mean()
 
 
-def _span_alpha(span: int) -> float:
+def span_alpha(span: int) -> float:
     return 2.0 / (span + 1.0)
 
 
-def _rsi_from(g: np.ndarray, l: np.ndarray, flat_is_null: bool) -> np.ndarray:
+def rsi_from(g: np.ndarray, l: np.ndarray, flat_is_null: bool) -> np.ndarray:
     with np.errstate(divide="ignore", invalid="ignore"):
         rsi = 100.0 - 100.0 / (1.0 + g / l)
     no_loss = l == 0
@@ -77,14 +77,14 @@ def compute_recurrences(pdf: pd.DataFrame, outputs: Sequence[str]) -> dict[str,
 
     need_ema = want & {"ema_12", "ema_26", "dif", "dea", "macd", "macd_signal", "macd_diff"}
     if need_ema:
-        ema_fast = _ewm(close, _span_alpha(MACD_FAST))
-        ema_slow = _ewm(close, _span_alpha(MACD_SLOW))
+        ema_fast = ewm(close, span_alpha(MACD_FAST))
+        ema_slow = ewm(close, span_alpha(MACD_SLOW))
         dif = ema_fast - ema_slow
         out["ema_12"], out["ema_26"] = ema_fast.to_numpy(), ema_slow.to_numpy()
         out["dif"] = dif.to_numpy()
-        out["dea"] = _ewm(dif, _span_alpha(MACD_SIGNAL)).to_numpy()
+        out["dea"] = ewm(dif, span_alpha(MACD_SIGNAL)).to_numpy()
         macd = dif.where(idx >= MACD_SLOW - 1)
-        signal = _ewm(macd, _span_alpha(MACD_SIGNAL)).where(idx >= MACD_SLOW + MACD_SIGNAL - 2)
+        signal = ewm(macd, span_alpha(MACD_SIGNAL)).where(idx >= MACD_SLOW + MACD_SIGNAL - 2)
         out["macd"] = macd.to_numpy()
         out["macd_signal"] = signal.to_numpy()
         out["macd_diff"] = (macd - signal).to_numpy()
@@ -92,17 +92,17 @@ def compute_recurrences(pdf: pd.DataFrame, outputs: Sequence[str]) -> dict[str,
     change = close.diff()
     if "rsi_wilder" in want:
         gain, loss = change.clip(lower=0), (-change).clip(lower=0)
-        g = _ewm(gain, 1.0 / 14).to_numpy()
-        l = _ewm(loss, 1.0 / 14).to_numpy()
-        out["rsi_wilder"] = _rsi_from(g, l, flat_is_null=True)
+        g = ewm(gain, 1.0 / 14).to_numpy()
+        l = ewm(loss, 1.0 / 14).to_numpy()
+        out["rsi_wilder"] = rsi_from(g, l, flat_is_null=True)
     for k in (6, 14):
         name = f"rsi_{k}"
         if name in want:
             gain = change.clip(lower=0).fillna(0.0)
             loss = (-change).clip(lower=0).fillna(0.0)
-            g = _ewm(gain, 1.0 / k).to_numpy()
-            l = _ewm(loss, 1.0 / k).to_numpy()
-            rsi = _rsi_from(g, l, flat_is_null=False)
+            g = ewm(gain, 1.0 / k).to_numpy()
+            l = ewm(loss, 1.0 / k).to_numpy()
+            rsi = rsi_from(g, l, flat_is_null=False)
             out[name] = np.where(idx >= k - 1, rsi, np.nan)
 
     if "atr_14" in want:
@@ -116,7 +116,7 @@ def compute_recurrences(pdf: pd.DataFrame, outputs: Sequence[str]) -> dict[str,
             seeded = tr.copy()
             seeded.iloc[13] = tr.iloc[:14].mean()
             seeded.iloc[:13] = np.nan
-            atr = _ewm(seeded, 1.0 / 14).to_numpy()
+            atr = ewm(seeded, 1.0 / 14).to_numpy()
             atr[:13] = 0.0
         out["atr_14"] = atr
     return {k: out[k] for k in outputs}

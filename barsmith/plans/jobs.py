@@ -32,6 +32,7 @@ from barsmith.sources.tables import read_table, stream_path, table_path
 from barsmith.operators.recurrences import recurrence_pass
 from barsmith.streaming import bars as bar_streams
 from barsmith.streaming import orders as order_streams
+from barsmith.streaming import scores as score_streams
 
 
 def _state(spark: SparkSession, root: str, *parts: str, unique: bool = False) -> str:
@@ -123,13 +124,12 @@ def stream_bar_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_technical_scores(spark: SparkSession, root: str) -> DataFrame:
-    scores_path = _state(spark, root, "stream_scores", "scores")
-    query = bar_streams.start_score_stream(spark, stream_path(root, "daily_bars"),
-                                           _state(spark, root, "stream_scores", "bars"),
-                                           scores_path,
-                                           _state(spark, root, "stream_scores", "checkpoint"))
+    """Run the score stream to the end of the input and return the score of every symbol and day."""
+    scores_path = _state(spark, root, "symbol_scores", "table")
+    query = score_streams.start_score_stream(spark, stream_path(root, "daily_bars"), scores_path,
+                                             _state(spark, root, "symbol_scores", "checkpoint"))
     query.awaitTermination()
-    return bar_streams.read_scores(spark, scores_path)
+    return score_streams.read_scores(spark, scores_path)
 
 
 def ingest_fundamentals(spark: SparkSession, root: str) -> DataFrame:

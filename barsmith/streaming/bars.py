@@ -1,4 +1,4 @@
-"""Keeping the clean bars and the technical scores current from the feed.
+"""Keeping the clean bars current from the feed.
 
 Bar deliveries are read as a stream with the declared schema and each
 micro-batch is upserted into the clean bars table by (symbol, trade_date),
@@ -6,33 +6,22 @@ the newest delivery winning.  No delivery is dropped for being late: the
 merge is keyed, not windowed, so a correction of a years-old bar lands like
 any other.  The stream's checkpoint records which input is done; because the
 merge is idempotent, a batch replayed after a crash changes nothing.
-
-The score stream adds one step per micro-batch: the symbols whose bars the
-batch touched are rescored over their complete clean history, and their
-rows in the scores table are replaced.  The per-symbol state is the clean
-bars table itself, so a late or corrected bar recomputes exactly what it
-can change.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from barsmith.operators.signals import score_series
 from barsmith.schemas import DAILY_BARS
-from barsmith.sinks.keyed_store import PART, KeyedStore, month_bucket, symbol_bucket
-from barsmith.sources.bars import analysis_series, normalize_deliveries
+from barsmith.sinks.keyed_store import KeyedStore, month_bucket, symbol_bucket
+from barsmith.sources.bars import normalize_deliveries
 
-# Symbol hash buckets of the bar and score tables.  The bar table is
-# partitioned by (trade-date month, bucket) and the score table by bucket,
-# so rescoring a batch reads only the buckets whose symbols it touched.
+# Symbol hash buckets of the bar and score tables, which are partitioned by
+# (trade-date month, bucket).
 BUCKETS = 16
 
 STORED_BARS = StructType([f for f in DAILY_BARS.fields])
-SCORES = StructType([StructField("symbol", StringType()), StructField("trade_date", DateType()),
-                     StructField("score", DoubleType())])
 
 
 def _bar_partition():
@@ -51,11 +40,6 @@ def bar_store(spark: SparkSession, path: str) -> KeyedStore:
                       _bar_partition)
 
 
-def score_store(spark: SparkSession, path: str) -> KeyedStore:
-    return KeyedStore(spark, path, SCORES, ["symbol", "trade_date"], None,
-                      symbol_bucket(BUCKETS))
-
-
 def merge_deliveries(store: KeyedStore, deliveries: DataFrame) -> int:
     """Upsert raw deliveries (NaN read as NULL) into the clean bars table."""
     return store.merge(normalize_deliveries(deliveries))
@@ -90,48 +74,3 @@ def start_bar_ingest(spark: SparkSession, source: str, store_path: str, checkpoi
               .foreachBatch(upsert).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-def rescore_touched(spark: SparkSession, store: KeyedStore, scores: KeyedStore,
-                    batch: DataFrame) -> None:
-    """Replace the scores of every symbol bucket the batch touched, from full histories.
-
-    The touched buckets (at most ``BUCKETS`` numbers) prune the bar table's
-    partitions, so a small correction reads only its buckets' histories.
-    """
-    touched = [r[0] for r in normalize_deliveries(batch)
-               .select(scores.partition().alias(PART)).distinct().collect()]
-    if not touched:
-        return
-    bars = (spark.read.schema(store.stored_schema()).parquet(store.path)
-            .where((F.col(PART) % 100).isin(touched)).drop(PART))
-    fresh = score_series(analysis_series(bars)).withColumn(PART, scores.partition())
-    # One marker row (NULL symbol) per touched bucket: the overwrite then
-    # replaces every touched bucket, also one whose symbols have no usable
-    # bar left, instead of leaving its old scores in place.
-    markers = spark.createDataFrame([(None, None, None, b) for b in touched],
-                                    scores.stored_schema())
-    fresh = fresh.unionByName(markers).hint("rebalance", PART).checkpoint(eager=True)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PART).parquet(scores.path))
-
-
-def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """The scores table kept by the score stream, without its bucket markers."""
-    return score_store(spark, path).read().where(F.col("symbol").isNotNull())
-
-
-def start_score_stream(spark: SparkSession, source: str, store_path: str, scores_path: str,
-                       checkpoint: str, name_glob: str | None = None,
-                       available_now: bool = True, max_files: int | None = None):
-    """Start the stream that keeps the clean bars and their technical scores current."""
-    store, scores = bar_store(spark, store_path), score_store(spark, scores_path)
-
-    def upsert_and_rescore(batch: DataFrame, _batch_id: int) -> None:
-        merge_deliveries(store, batch)
-        rescore_touched(spark, store, scores, batch)
-
-    writer = (read_delivery_stream(spark, source, name_glob, max_files).writeStream
-              .foreachBatch(upsert_and_rescore).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()

@@ -9,8 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.operators.signals import score_series
-from barsmith.sources.bars import clean_bars, load_series, normalize_deliveries
+from barsmith.sources.bars import clean_bars, normalize_deliveries
 from barsmith.sources.tables import read_table
 from barsmith.streaming import bars as bar_streams
 from barsmith.streaming import orders as order_streams
@@ -72,37 +71,6 @@ def test_merge_is_order_free_and_idempotent(spark, small_root, tmp_path):
     assert normalize_deliveries(raw).where(F.isnan("close")).count() == 0
 
 
-def test_score_stream_equals_batch(spark, feed, small_root, tmp_path):
-    query = bar_streams.start_score_stream(spark, os.path.join(feed, "bars"),
-                                           str(tmp_path / "bars"), str(tmp_path / "scores"),
-                                           str(tmp_path / "ck"), max_files=2)
-    query.awaitTermination()
-    got = bar_streams.read_scores(spark, str(tmp_path / "scores"))
-    exp = score_series(load_series(spark, small_root))
-    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
-
-
-def test_score_stream_clears_symbols_without_usable_bars(spark, tmp_path):
-    # Made-up feed: one symbol, then a correction that removes every close.
-    days = pd.bdate_range("2025-01-01", periods=40).date
-    first = pd.DataFrame({"symbol": "ZZZZ", "trade_date": days, "open": 1.0, "high": 1.2,
-                          "low": 0.9, "close": [1.0 + 0.01 * k for k in range(40)],
-                          "volume": 1000.0,
-                          "received_at": pd.Timestamp("2025-03-01", tz="UTC")})
-    fix = first.assign(close=float("nan"), received_at=pd.Timestamp("2025-03-02", tz="UTC"))
-    source = tmp_path / "feed"
-    source.mkdir()
-    for k, part in enumerate((first, fix)):
-        part.to_parquet(source / f"part-{k}.parquet", coerce_timestamps="us")
-    query = bar_streams.start_score_stream(spark, str(source), str(tmp_path / "bars"),
-                                           str(tmp_path / "scores"), str(tmp_path / "ck"),
-                                           max_files=1)
-    query.awaitTermination()
-    assert bar_streams.read_scores(spark, str(tmp_path / "scores")).count() == 0
-    stored = bar_streams.bar_store(spark, str(tmp_path / "bars")).read()
-    assert stored.count() == 40 and stored.where(F.col("close").isNotNull()).count() == 0
-
-
 def test_daily_buy_stream_equals_batch(spark, feed, small_root, tmp_path):
     counts, ck = str(tmp_path / "counts"), str(tmp_path / "ck")
     first = order_streams.start_daily_buys(spark, os.path.join(feed, "orders"),
