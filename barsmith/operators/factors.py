@@ -259,7 +259,7 @@ def profiles_known_before(samples: DataFrame, raw_profiles: DataFrame) -> DataFr
     plus its samples, however often the symbol was fetched.  A sample with
     no earlier fetch gets a NULL profile.
     """
-    profile = F.struct("fetched_at", *[nan_to_null(m).alias(m) for m in METRICS])
+    profile = F.struct("fetched_at", "quote_type", *[nan_to_null(m).alias(m) for m in METRICS])
     daily = (raw_profiles.groupBy("symbol", F.to_date("fetched_at").alias("fd"))
              .agg(F.max_by(profile, "fetched_at").alias("profile")))
     # A profile fetched on day d is visible from day d + 1; at an equal day

@@ -9,6 +9,7 @@ the first rows of the range.  Rows with any missing feature drop; with the
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +29,12 @@ FEATURES = ("ret_1d", "ret_3d", "ret_5d", "ret_10d", "ret_20d",
 
 
 def feature_matrix(series: DataFrame, start: dt.date = DEFAULT_STUDY_START,
-                   end: dt.date = DEFAULT_STUDY_END, symbols=None) -> DataFrame:
-    """The 21 features and the next-day direction label per symbol and day."""
+                   end: dt.date = DEFAULT_STUDY_END, symbols=None,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """The 21 features and the next-day direction label per symbol and day.
+
+    ``keep`` may name ``label_date``: the day of the next close, on which the label rests.
+    """
     ranged = bars_range(series, start, end, symbols)
     complete = ranged.where(F.col("open").isNotNull() & F.col("high").isNotNull()
                             & F.col("low").isNotNull())
@@ -38,16 +43,17 @@ def feature_matrix(series: DataFrame, start: dt.date = DEFAULT_STUDY_START,
         *[ret_back(k).alias(f"ret_{k}d") for k in (1, 3, 5, 10, 20)],
         *ma_deviation_cols(), *volume_ratio_cols(),
         bollinger_pct_col().alias("bb_pct"), cci_col().alias("cci_14"),
-        direction_label_col().alias("label"))
+        direction_label_col().alias("label"),
+        F.lead("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date")).alias("label_date"))
     # Windows first, the grouped recursive pass last: both use the bar
     # source's partitioning by symbol, so the matrix costs one shuffle.
     frame = recurrence_pass(windows, ["rsi_6", "rsi_14", "macd", "macd_signal", "macd_diff",
                                       "atr_14"])
     frame = frame.withColumn("atr_pct", safe_div(F.col("atr_14"), F.col("close")))
-    keep = F.col("pct_chg").isNotNull()
+    complete = F.col("pct_chg").isNotNull()
     for name in FEATURES:
-        keep = keep & F.col(name).isNotNull()
-    return frame.where(keep).select("symbol", "trade_date", "close", *FEATURES, "label")
+        complete = complete & F.col(name).isNotNull()
+    return frame.where(complete).select("symbol", "trade_date", "close", *FEATURES, "label", *keep)
 
 
 def time_split(features: DataFrame, params: ModelParams = MODEL) -> DataFrame:

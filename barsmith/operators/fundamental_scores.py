@@ -6,6 +6,8 @@ subtotal is sum(score * weight) / sum(2 * weight) * 100.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,10 +57,11 @@ def fund_weight_map(w: FundamentalWeights = FUND_WEIGHTS) -> dict[str, float]:
 
 
 def fundamental_scores(profiles: DataFrame,
-                       weights: FundamentalWeights = FUND_WEIGHTS) -> DataFrame:
+                       weights: FundamentalWeights = FUND_WEIGHTS,
+                       keep: Sequence[str] = ()) -> DataFrame:
     """Per symbol: the four rule scores and their weighted subtotal."""
     scored = profiles.select(
-        "symbol",
+        "symbol", *keep,
         valuation_score(F.col("trailing_pe"), F.col("forward_pe")).alias("valuation"),
         profitability_score(F.col("profit_margins"), F.col("return_on_equity"))
         .alias("profitability"),

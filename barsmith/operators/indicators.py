@@ -133,7 +133,9 @@ def cci_col(k: int = 14, constant: float = 0.015) -> Column:
     values = F.collect_list(tp).over(w)
     mean = F.avg(tp).over(w)
     mad = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + F.abs(v - mean)) / F.size(values)
-    return F.when((F.size(values) == k) & (mad != 0), (tp - mean) / (F.lit(constant) * mad))
+    # The mean of equal numbers can differ from them in the last bit, so flat frames are told by their ends.
+    moved = F.array_min(values) != F.array_max(values)
+    return F.when((F.size(values) == k) & moved & (mad != 0), (tp - mean) / (F.lit(constant) * mad))
 
 
 def commodity_channel_index(series: DataFrame) -> DataFrame:
@@ -220,7 +222,7 @@ FROM (SELECT symbol, trade_date, close, count(close) OVER {_BB_W} AS n,
 _CCI_W = "(PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)"
 COMMODITY_CHANNEL_INDEX_SELECT = f"""
 SELECT symbol, trade_date,
-       CASE WHEN len(tps) = 14 AND mad <> 0 THEN (tp - m) / (0.015 * mad) END AS cci_14
+       CASE WHEN len(tps) = 14 AND list_min(tps) <> list_max(tps) AND mad <> 0 THEN (tp - m) / (0.015 * mad) END AS cci_14
 FROM (
   SELECT *, list_sum(list_transform(tps, lambda v: abs(v - m))) / len(tps) AS mad FROM (
     SELECT symbol, trade_date, tp, list(tp) OVER {_CCI_W} AS tps, avg(tp) OVER {_CCI_W} AS m

@@ -20,8 +20,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from barsmith.config import DEFAULT_AS_OF, MODEL, RISK, STUDY, UNIVERSE
 from barsmith.schemas import CLEAN_BARS
 from barsmith.operators import (audits, factors, features, indicators, model, performance, portfolio,
-                                scorecards, signals, universe)
+                                scorecards, signals, universe, walk_forward)
 from barsmith.operators import fundamental_scores as fundamental_rules
+from barsmith.operators import portfolio_backtest as backtest
 from barsmith.plans import cycle
 from barsmith.session import work_path
 from barsmith.sinks.keyed_store import KeyedStore
@@ -369,6 +370,20 @@ def top_features(spark: SparkSession, root: str) -> DataFrame:
     return model.top_features(spark, _fitted(spark, root))
 
 
+def walk_forward_study(spark: SparkSession, root: str) -> DataFrame:
+    """Refit the direction model before each half-year from 2023 on and test it on that half-year."""
+    matrix = features.feature_matrix(_series(spark, root), keep=("label_date",))
+    return walk_forward.walk_forward_study(matrix.checkpoint(eager=True))
+
+
+def portfolio_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the trading rules over all bars, store the trade log, and return the daily portfolio."""
+    rows = backtest.combined_scores(_series(spark, root), read_table(spark, root, "fundamentals"))
+    days, trades = backtest.portfolio_backtest(rows.checkpoint(eager=True))
+    trades.write.mode("overwrite").parquet(_state(spark, root, "backtest_trades"))
+    return days
+
+
 def _rule_predictions(spark: SparkSession, root: str) -> DataFrame:
     return features.rule_predictions(_split(spark, root))
 

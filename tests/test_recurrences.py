@@ -9,6 +9,7 @@ import random
 import pandas as pd
 import pytest
 
+from barsmith.operators.indicators import commodity_channel_index
 from barsmith.operators.recurrences import recurrence_pass
 
 
@@ -161,3 +162,11 @@ def test_flat_and_rising_edge_values(computed):
     assert (flat["rsi_14"].dropna() == 100.0).all()
     up = out[out.symbol == "UP"]
     assert (up["rsi_wilder"].iloc[1:] == 100.0).all()
+
+
+def test_channel_index_of_flat_prices_is_missing(spark):
+    # Made-up prices, each repeated for 30 days: their means often differ in the last bit.
+    rows = [(f"S{n}", dt.date(2024, 1, 1) + dt.timedelta(days=i), 7.13 + n * 1.37, 6.91 + n * 1.37,
+             7.02 + n * 1.37) for n in range(60) for i in range(30)]
+    series = spark.createDataFrame(rows, "symbol string, trade_date date, high double, low double, close double")
+    assert commodity_channel_index(series).where("cci_14 is not null").count() == 0
