@@ -27,9 +27,9 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from barsmith.config import TECH_WEIGHTS, TechnicalWeights
 from barsmith.operators.carried_scores import EMPTY, Carry, score_onward
-from barsmith.sinks.keyed_store import KeyedStore, month_bucket, symbol_bucket
+from barsmith.sinks.keyed_store import KeyedStore, month_bucket
 from barsmith.sources.bars import normalize_deliveries
-from barsmith.streaming.bars import BUCKETS, read_delivery_stream
+from barsmith.streaming.bars import read_delivery_stream
 
 # Executors get this code by value, as for the other grouped passes.
 for module in (__name__, "barsmith.config"):
@@ -121,9 +121,8 @@ def scored_stream(deliveries: DataFrame, weights: TechnicalWeights = TECH_WEIGHT
 
 
 def score_store(spark: SparkSession, path: str) -> KeyedStore:
-    """The scores by (symbol, trade_date), the newest batch winning, in partitions by month and symbol."""
-    return KeyedStore(spark, path, SCORES, ["symbol", "trade_date"], "batch",
-                      lambda: month_bucket("trade_date")() * 100 + symbol_bucket(BUCKETS)())
+    """The scores by (symbol, trade_date), the newest batch winning, in partitions by month."""
+    return KeyedStore(spark, path, SCORES, ["symbol", "trade_date"], "batch", month_bucket("trade_date"))
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
