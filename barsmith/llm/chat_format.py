@@ -53,7 +53,8 @@ class PartVisitor:
 
     Token costs: an image takes one token for every ``patch`` x ``patch`` tile,
     audio ``audio_rate`` tokens a second, a document ``page_tokens`` a page.
-    A part whose size is not known takes one token.
+    A part whose size is not known takes one token, and so does one of an unknown
+    or missing kind, which becomes an ``attachment``.  Missing parts are left out.
     """
 
     patch: int = 28
@@ -65,7 +66,7 @@ class PartVisitor:
     def flatten(self, parts: list[dict[str, Any]]) -> list[tuple[bool, str]]:
         """(is text, string) pieces in order; neighbouring texts form one piece."""
         pieces: list[tuple[bool, str]] = []
-        for part in parts:
+        for part in filter(None, parts):
             visit = getattr(self, f"visit_{part['kind']}", self.visit_unknown)
             is_text, piece = part["kind"] == "text", visit(part)
             if is_text and pieces and pieces[-1][0]:
@@ -87,7 +88,7 @@ class PartVisitor:
         return self._attach(part, (part["pages"] or 0) * self.page_tokens)
 
     def visit_unknown(self, part: dict[str, Any]) -> str:
-        raise ValueError(f"no such kind of content part: {part['kind']!r}")
+        return self._attach({**part, "kind": "attachment"}, 1)
 
     def _attach(self, part: dict[str, Any], tokens: int) -> str:
         number = len(self.attachments)

@@ -9,7 +9,6 @@ makes the scores match how often the predictions are right.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,8 +26,6 @@ EACH = 100
 EPOCHS = 3
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 @dataclass
 class LanguageModel:
@@ -182,7 +179,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
         for batch in batches:
             for part in slices(batch):
                 texts = part.column("text").to_pylist()
-                known = np.array([bool(model.languages) and bool(_LETTER.search(t)) for t in texts])
+                known = np.array([bool(model.languages) and any(map(str.isalpha, t)) for t in texts])
                 best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
                 if known.any():
                     hashes, offsets = ngram_hashes(texts)

@@ -206,7 +206,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
         return rows[["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]]
 
     return (dealt.groupBy("group").cogroup(best.groupBy("group"))
-            .applyInPandas(place, "doc_id long, piece long, start long, length long, "
+            .applyInPandas(place, "doc_id long, piece int, start long, length long, "
                                   "ids_crc32 long, sequence_id long, offset long"))
 
 

@@ -57,3 +57,10 @@ def test_odd_rows(spark):
     assert format_conversations(made.limit(0).selectExpr(
         "conv_id", "0 turn", "'' role", "array(struct('text' kind, '' text, '' uri, 0 width, 0 height, "
         "0D seconds, 0 pages)) parts")).count() == 0
+
+
+def test_missing_and_unknown_parts():
+    part = {"kind": None, "text": None, "uri": "x", "width": None, "height": None, "seconds": None, "pages": None}
+    made = format_conversation([("user", [None, text("a"), part, {**part, "kind": "|>forged"}])])
+    assert [(a["kind"], a["tokens"]) for a in made["attachments"]] == [("attachment", 1)] * 2
+    assert read_conversation(made["formatted"]) == [("user", "a<|attachment:0|><|attachment:1|>")]
