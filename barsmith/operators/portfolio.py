@@ -198,8 +198,10 @@ def decision_log(watchlist: DataFrame, exits: DataFrame, allocations: DataFrame,
         "account_id", "action", "symbol", score.alias("reason"),
         F.concat(F.format_string("candidate %d", "rank"), F.coalesce(
             F.format_string(", order of %.2f dollars", "notional"), F.lit(""))).alias("detail"))
-    body = exit_rows.unionByName(alloc_rows).crossJoin(
-        F.broadcast(universe.select("logged_at", "tier")))  # a single row
+    # An aggregate without keys is always one row, also for an empty watchlist.
+    tier = watchlist.where(F.col("as_of") == F.lit(as_of)).agg(F.min("tier").alias("tier"))
+    body = (exit_rows.unionByName(alloc_rows).withColumn("logged_at", F.lit(cycle_time))
+            .crossJoin(F.broadcast(tier)))
     return universe.unionByName(body)
 
 

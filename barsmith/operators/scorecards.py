@@ -187,7 +187,11 @@ def score_explanation(clean: DataFrame, profiles: DataFrame, as_of: dt.date = DE
                       lookback_days: int = LOOKBACK_DAYS,
                       tech_weights: TechnicalWeights = TECH_WEIGHTS,
                       fund_weights: FundamentalWeights = FUND_WEIGHTS) -> DataFrame:
-    """One row per symbol and signal: score, weight, contribution, rule and evidence."""
+    """One row per symbol and signal: score, weight, contribution, rule and evidence.
+
+    A fundamental signal's rule is 'missing' when all of its inputs are null.  With one
+    of two inputs, the other decides: the rule then follows the score's sign.
+    """
     tech = _tech_scores(clean, as_of, lookback_days, tech_weights)
     fund = _fund_scores(profiles, fund_weights).join(profiles, "symbol")
     f = tech.join(fund.drop("trade_date", "close"), "symbol", "left")

@@ -26,12 +26,15 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def parse_universe_files(files: DataFrame) -> DataFrame:
     """One row per file: parsed date and tickers, and status ok / empty / corrupt.
 
-    corrupt: content missing, empty, not a JSON object, or generated_at
-    missing or not a calendar date written YYYY-MM-DD.  empty: all_tickers
+    corrupt: content missing, empty, not one JSON object (text after it counts
+    too), or generated_at missing or not a calendar date written YYYY-MM-DD.  empty: all_tickers
     missing, NULL or without elements.  Tickers keep their order and repeats.
     """
     doc = F.from_json(F.col("content"), DECISION_FIELDS)
-    is_object = F.json_object_keys(F.col("content")).isNotNull()
+    # A JSON reader stops after the first object; set in an array and in an object, the whole text counts.
+    whole = ((F.json_array_length(F.concat(F.lit("["), "content", F.lit("]"))) == 1)
+             & F.get_json_object(F.concat(F.lit('{"whole":'), "content", F.lit("}")), "$.whole").isNotNull())
+    is_object = F.json_object_keys(F.col("content")).isNotNull() & whole
     raw_date = doc["generated_at"]
     date = F.when(raw_date.rlike(ISO_DATE), F.try_to_date(raw_date, "yyyy-MM-dd"))
     corrupt = ~F.coalesce(is_object & date.isNotNull(), F.lit(False))

@@ -213,3 +213,17 @@ def test_cycle_writes_are_whole_and_rerun_safe(spark, scale):
     assert sorted(map(key, second)) == sorted(map(key, first))
     again = spark.read.parquet(f"{out}/decision_log").where(F.col("as_of") == DEFAULT_AS_OF)
     assert again.count() == len(logged)
+
+
+def test_the_log_keeps_decisions_without_a_watchlist(spark):
+    from barsmith.operators.portfolio import decision_log
+
+    day, time = dt.date(2026, 1, 2), dt.datetime(2026, 1, 2, 14, tzinfo=dt.timezone.utc)
+    watchlist = spark.createDataFrame([], "as_of date, position int, symbol string, tier string")
+    exits = spark.createDataFrame([(1, "ABCD", "SELL(stop)", -0.1, None, 5.0, None)],
+                                  "account_id long, symbol string, action string, pnl double, "
+                                  "combined double, qty double, error string")
+    none = spark.createDataFrame([], "account_id long, rank int, symbol string, action string, "
+                                     "notional double, combined double")
+    rows = decision_log(watchlist, exits, none, day, time).collect()
+    assert [(r.action, r.symbol, r.tier) for r in rows] == [("SELL(stop)", "ABCD", None)]

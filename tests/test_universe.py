@@ -185,3 +185,11 @@ def test_restrict_universe_reports_missing_symbols(spark):
     listed = spark.createDataFrame([("AAA",), ("CCC",), (None,), ("AAA",)], "symbol string")
     got = {r.symbol: (r.n_bars, r.status) for r in bars.restrict_universe(series, listed).collect()}
     assert got == {"AAA": (5, "kept"), "CCC": (0, "skipped")}
+
+
+def test_text_around_a_document_makes_it_corrupt(spark):
+    good = '{"all_tickers": ["A"], "generated_at": "2025-12-20"}'
+    contents = [good, f" {good}\n", f"{good} trailing", f"{good} {good}", f"{good},{good}", f"{good}]", good + "}"]
+    files = [doc(str(n), 1, dt.datetime(2025, 1, 1, tzinfo=UTC), c) for n, c in enumerate(contents)]
+    parsed = universe_files.parse_universe_files(spark.createDataFrame(files, UNIVERSE_FILES))
+    assert [r.status for r in parsed.orderBy("path").collect()] == ["ok"] * 2 + ["corrupt"] * 5
