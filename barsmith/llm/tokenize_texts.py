@@ -8,6 +8,7 @@ has the tokenizer encode each different part once and looks up the rest.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ ENCODED_BYTES = 4_000_000
 JOINED, AT_ONCE = 200, 20
 # Different text parts whose ids an encoder keeps, at about 200 bytes each.  More save time.
 REMEMBER = 1_000_000
+# Those that stay after a task; an encoder with less room than this keeps none.
+KEPT = 500_000
 
 # How byte-level BPE vocabularies write a space.
 SPACE = "\u0120"
@@ -192,6 +195,14 @@ class TextEncoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
+def give_back_memory() -> None:
+    """Return the process's free memory to the system, where its C library can do so."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 _ENCODERS: dict[int, TextEncoder] = {}
 
 
@@ -199,7 +210,8 @@ _ENCODERS: dict[int, TextEncoder] = {}
 def encoder_for(tokenizer_json: str, remember: int = REMEMBER) -> Iterator[TextEncoder]:
     """The worker process's encoder of a tokenizer, made on first use.
 
-    After a task it keeps only the most frequent parts, so an idle worker stays small.
+    After a task it keeps only the more frequent parts.  An encoder with little room is
+    dropped, and free memory goes back to the system, so an idle worker stays small.
     """
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
@@ -208,4 +220,8 @@ def encoder_for(tokenizer_json: str, remember: int = REMEMBER) -> Iterator[TextE
     try:
         yield _ENCODERS[key]
     finally:
-        _ENCODERS[key].keep(remember // 4)
+        if remember < KEPT:
+            del _ENCODERS[key]
+            give_back_memory()
+        else:
+            _ENCODERS[key].keep(KEPT)
