@@ -18,11 +18,21 @@ from barsmith.llm.sequence_packing import pack_documents
 from barsmith.llm.simhash import near_duplicates
 from barsmith.llm.text_batches import decoded, read_text_table
 from barsmith.llm.tokenize_texts import default_tokenizer, read_tokenizer
-from barsmith.session import work_path
+from barsmith.session import remove_work, work_path
+
+
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from all labelled ones."""
+    """Documents that the quality classifier accepts; it learns from all labelled ones.
+
+    Null texts are scored like empty ones.
+    """
     score = quality_score(train_quality(docs, read_text_table(spark, root, "labels")))
     return docs.where(score("text") >= 0.5)
 
@@ -31,39 +41,43 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
     """One row of each group of near duplicates: the one with the smallest id.
 
     Ids can repeat or be null, so a stored number tells the rows apart.  A row
-    without an id is kept if no other row of its group has one.
+    without an id is kept if no other row of its group has one.  All texts without
+    words form one group.
     """
+    row = unused(docs, "_row")
     path = work_path(spark, "numbered", unique=True)
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
-            .agg(F.min(order).alias("first")).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    groups = near_duplicates(rows, row).select(F.col("doc_id").alias(row), F.col("component_id").alias("group"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    kept = (rows.select(row, "doc_id").join(groups, row).groupBy("group")
+            .agg(F.min(order).alias("first")).select(F.col("first.row").alias(row)))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages that occur elsewhere; those of which nothing is left go.
 
-    A passage has 400 bytes or over 50 words.
+    A passage has 400 bytes or over 50 words.  Null and empty texts stay as they are.
     """
-    cut = remove_repeated_passages(docs, into="_passages", words=51)
-    changed = F.col("_passages.n_removed") > 0
-    text = F.when(changed, decoded("_passages.kept")).otherwise(F.col("text"))
+    found = unused(docs, "_passages")
+    cut = remove_repeated_passages(docs, into=found, words=51)
+    changed = F.col(f"{found}.n_removed") > 0
+    text = F.when(changed, decoded(f"{found}.kept")).otherwise(F.col("text"))
     return (cut.withColumn("text", text).withColumn("n_chars", F.when(
                 changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .where(~changed | (F.length("text") > 0)).select(*docs.columns))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without passages of benchmark items."""
-    found = find_benchmark_passages(docs, read_text_table(spark, root, "benchmark"), into="_found")
-    return found.where(F.size("_found.hit_starts") == 0).select(*docs.columns)
+    """Documents without passages of benchmark items; null and empty texts have none."""
+    into = unused(docs, "_found")
+    found = find_benchmark_passages(docs, read_text_table(spark, root, "benchmark"), into=into)
+    return found.where(F.size(f"{into}.hit_starts") == 0).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Places of all documents' tokens in training sequences."""
+    """Places of all documents' tokens in training sequences; an empty text takes one end token."""
     # Executors still hold memory of the earlier stages, so the encoder gets less.
     return pack_documents(docs, read_tokenizer(default_tokenizer()), remember=200_000)
 
@@ -78,10 +92,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents below ``root``."""
+    """Apply all stages to the documents below ``root``; each result goes once the next is stored."""
     docs = read_text_table(spark, root, "documents")
     path = work_path(spark, "corpus", unique=True)
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, root).write.parquet(f"{path}/{number}")
         docs = spark.read.parquet(f"{path}/{number}")
+        if number:
+            remove_work(spark, f"{path}/{number - 1}")
     return docs
