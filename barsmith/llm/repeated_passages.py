@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -39,6 +39,7 @@ from barsmith.session import work_path
 LENGTH = 400
 FREQUENT = 1000
 WORD_BYTES = 4
+SPACES = re.compile(rb"\s+")
 
 ANCHOR_SCHEMA = "digest binary, doc_id long, size long, grams array<long>, places array<long>"
 RUN_SCHEMA = ("bucket int, prefixes array<int>, tails array<binary>, before_prefixes array<int>, "
@@ -74,6 +75,35 @@ def word_places(text: str, ranges: str) -> Column:
     return places(text, ranges)
 
 
+def whole_words(raw: bytes, start: int, end: int) -> tuple[int, int]:
+    """The part of a range that holds whole words only, up to the next word."""
+    if start and not raw[start - 1: start].isspace():
+        start = next((m.end() for m in SPACES.finditer(raw, start, end)), end)
+    if end < len(raw) and not raw[end - 1: end].isspace():
+        while end > start and not raw[end - 1: end].isspace():
+            end -= 1
+    return start, end
+
+
+def spans_to_cut(raw: bytes, ranges: Iterable[dict[str, int]], least: int,
+                 words: int | None) -> list[tuple[int, int]]:
+    """Maximal ranges of at least ``least`` bytes, and the whole words of others that have ``words``."""
+    spans: list[list[int]] = []
+    for found in ranges:
+        if spans and found["start"] <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], found["end"])
+        else:
+            spans.append([found["start"], found["end"]])
+    made = []
+    for start, end in spans:
+        if end - start < least:
+            start, end = whole_words(raw, start, end)
+            if words is None or len(raw[start:end].split()) < words:
+                continue
+        made.append((start, end))
+    return made
+
+
 def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     """The minimum or maximum of every ``width`` neighbours."""
     rows = -(-len(values) // width)
@@ -318,14 +348,18 @@ def repeated_spans(docs: DataFrame, id_col: str, length: int = LENGTH,
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, text_col: str = "text",
                              id_col: str = "doc_id", into: str = "passages",
-                             words: int | None = None) -> DataFrame:
+                             words: int | None = None, least: int | None = None,
+                             least_words: int | None = None, as_text: bool = False) -> DataFrame:
     """The documents with a struct column ``into``: kept, n_bytes, n_removed, n_spans.
 
     ``kept`` is the UTF-8 text without any byte that lies in a string of ``length``
     bytes which also starts anywhere else, in the same text or another; it is binary
-    because a cut can go through a character.  All strings are judged on the input.
+    because a cut can go through a character.  ``as_text`` leaves out bytes that are no
+    whole character and gives a string.  All strings are judged on the input.
     With ``words``, every run of so many words that starts anywhere else goes too,
-    whatever its length and the white space in it.
+    whatever its length and the white space in it; this takes a second search.
+    With ``least`` or ``least_words``, a run of such strings only goes if it has so many bytes
+    or whole words; of a shorter run than ``least``, only whole words go.
     Null texts count as empty.  Texts shorter than ``length`` stay whole.  Repeated
     rows of longer texts lose everything.  A column with the name ``into`` is
     replaced; the others stay.
@@ -341,26 +375,26 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, text_col: st
     held = row.toDF(*names).select("*", text.alias("text"), digest.alias("digest"))
     spans = repeated_spans(held, places[id_col], length)
 
-    @F.pandas_udf("struct<kept:binary, n_bytes:long, n_removed:long, n_spans:long>")
+    @F.pandas_udf(f"struct<kept:{'string' if as_text else 'binary'}, n_bytes:long, n_removed:long, n_spans:long>")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         made = []
         for text, ranges in zip(texts, found, strict=True):
-            raw, kept, end, count = text.encode(), [], 0, 0
-            for span in ranges if ranges is not None else ():
-                start = span["start"]
-                if start > end or not count:
-                    kept.append(raw[end:start])
-                    count += 1
-                end = max(end, span["end"])
-            kept.append(raw[end:])
-            left = b"".join(kept)
-            made.append((left, len(raw), len(raw) - len(left), count))
+            raw, kept, done = text.encode(), [], 0
+            gone = spans_to_cut(raw, ranges if ranges is not None else (), least or 0, least_words)
+            for start, end in gone:
+                kept.append(raw[done:start])
+                done = end
+            left = b"".join([*kept, raw[done:]])
+            made.append((left.decode(errors="ignore") if as_text else left, len(raw), len(raw) - len(left),
+                         len(gone)))
         return pd.DataFrame(made, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
+    # Not deterministic in name only: a filter on the result then doesn't run the function again.
     found, gone = held.join(spans, same_text(held, places[id_col], spans, "doc_id"), "left"), F.col("spans")
     if words is not None:
         runs = (repeated_spans(held, places[id_col], words * WORD_BYTES, word_codes)
                 .withColumnRenamed("spans", "word_spans"))
         found = found.join(runs, same_text(held, places[id_col], runs, "doc_id"), "left")
         gone = F.sort_array(F.concat(F.coalesce(gone, F.array()), word_places("text", "word_spans")))
-    return found.select(*[F.col(new).alias(old) for old, new in places.items()], cut("text", gone).alias(into))
+    return found.select(*[F.col(new).alias(old) for old, new in places.items()],
+                        cut.asNondeterministic()("text", gone).alias(into))
