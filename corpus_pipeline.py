@@ -16,7 +16,7 @@ from barsmith.llm.quality_classifier import quality_score, train_quality
 from barsmith.llm.repeated_passages import remove_repeated_passages
 from barsmith.llm.sequence_packing import pack_documents
 from barsmith.llm.simhash import near_duplicates
-from barsmith.llm.text_batches import decoded, read_text_table
+from barsmith.llm.text_batches import read_text_table
 from barsmith.llm.tokenize_texts import default_tokenizer, read_tokenizer
 from barsmith.session import remove_work, work_path
 
@@ -58,12 +58,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages that occur elsewhere; those of which nothing is left go.
 
-    A passage has 400 bytes or over 50 words.  Null and empty texts stay as they are.
+    A passage has 400 bytes or over 50 words.  The search finds repeated strings of 240
+    bytes, which 51 words fall short of only if they have under four letters on average.
+    Null and empty texts stay as they are.
     """
     found = unused(docs, "_passages")
-    cut = remove_repeated_passages(docs, into=found, words=51)
+    cut = remove_repeated_passages(docs, 240, into=found, least=400, least_words=51, as_text=True)
     changed = F.col(f"{found}.n_removed") > 0
-    text = F.when(changed, decoded(f"{found}.kept")).otherwise(F.col("text"))
+    text = F.when(changed, F.col(f"{found}.kept")).otherwise(F.col("text"))
     return (cut.withColumn("text", text).withColumn("n_chars", F.when(
                 changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .where(~changed | (F.length("text") > 0)).select(*docs.columns))
