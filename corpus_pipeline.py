@@ -40,18 +40,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest id.
 
-    Ids can repeat or be null, so a stored number tells the rows apart.  A row
-    without an id is kept if no other row of its group has one.  All texts without
-    words form one group.
+    Where ids repeat or are null, a stored number tells the rows apart.  A row without an
+    id is kept if no other row of its group has one.  All texts without words form one group.
     """
-    row = unused(docs, "_row")
-    path = work_path(spark, "numbered", unique=True)
-    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    groups = near_duplicates(rows, row).select(F.col("doc_id").alias(row), F.col("component_id").alias("group"))
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
-    kept = (rows.select(row, "doc_id").join(groups, row).groupBy("group")
-            .agg(F.min(order).alias("first")).select(F.col("first.row").alias(row)))
+    rows, row = docs, "doc_id"
+    total, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if ids < total:
+        row, path = unused(docs, "_row"), work_path(spark, "numbered", unique=True)
+        docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+        rows = spark.read.parquet(path)
+    groups = near_duplicates(rows, row).select(F.col("doc_id").alias("number"), F.col("component_id").alias("group"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")
+    kept = (rows.select(F.col(row).alias("number"), "doc_id").join(groups, "number").groupBy("group")
+            .agg(F.min(order).alias("first")).select(F.col("first.number").alias(row)))
     return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
