@@ -19,9 +19,11 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from barsmith.config import DEFAULT_AS_OF, MODEL, RISK, STUDY, UNIVERSE
 from barsmith.schemas import CLEAN_BARS
-from barsmith.operators import (audits, factors, features, indicators, model, performance, portfolio,
-                                scorecards, signals, universe, walk_forward)
+from barsmith.operators import (audits, factors, features, indicators, model, performance, permutation,
+                                portfolio, scorecards, signals, stateful_signals, universe,
+                                walk_forward)
 from barsmith.operators import fundamental_scores as fundamental_rules
+from barsmith.operators import ic_confidence as confidence
 from barsmith.operators import portfolio_backtest as backtest
 from barsmith.plans import cycle
 from barsmith.session import work_path
@@ -384,6 +386,22 @@ def portfolio_backtest(spark: SparkSession, root: str) -> DataFrame:
     return days
 
 
+def feature_permutation(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy that the direction model loses on test rows when one feature is shuffled."""
+    split = _split(spark, root).checkpoint(eager=True)
+    return permutation.permutation_importance(split.where("split = 'test'"), _fitted(spark, root, split))
+
+
+def ic_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """The factor study's ICs with bootstrap intervals over calendar quarters."""
+    return confidence.ic_confidence(_series(spark, root))
+
+
+def custom_signal_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """The technical scorecard with a reversal signal that remembers the last three-day run."""
+    return stateful_signals.custom_scorecard(_clean(spark, root))
+
+
 def _rule_predictions(spark: SparkSession, root: str) -> DataFrame:
     return features.rule_predictions(_split(spark, root))
 
