@@ -291,8 +291,8 @@ def repeated_spans(docs: DataFrame, id_col: str, length: int = LENGTH,
 
     listed = (found.join(texts.select("digest", "keeper"), "digest")
               .where(F.col("doc_id").eqNullSafe(F.col("keeper")))
-              .select("digest", "keeper", F.explode(F.arrays_zip("grams", "places")).alias("anchor"))
-              .select("digest", "keeper", "anchor.grams", "anchor.places"))
+              .select("digest", F.explode(F.arrays_zip("grams", "places")).alias("anchor"))
+              .select("digest", "anchor.grams", "anchor.places"))
     again = listed.groupBy("grams").agg(F.count("*").alias("n")).where("n > 1")
     # The most frequent anchors, a fixed number, are known to occur again.  Their rows
     # are spread by a hash of their own, so no anchor brings its rows into one task.
@@ -300,8 +300,9 @@ def repeated_spans(docs: DataFrame, id_col: str, length: int = LENGTH,
     spread = F.when(F.col("frequent"), F.xxhash64("digest", "places")).otherwise(F.col("grams"))
     found_again = again.select(F.col("grams").alias("key"), F.lit(True).alias("again"))
     wanted = (listed.join(F.broadcast(frequent), "grams", "left").withColumn("key", spread)
-              .join(found_again, "key", "left").where("frequent or again").groupBy("digest", "keeper")
-              .agg(F.collect_list(F.struct("places", "grams")).alias("wanted")))
+              .join(found_again, "key", "left").where("frequent or again").groupBy("digest")
+              .agg(F.collect_list(F.struct("places", "grams")).alias("wanted"))
+              .join(texts.select("digest", "keeper"), "digest"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
