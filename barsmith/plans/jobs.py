@@ -25,6 +25,9 @@ from barsmith.operators import (audits, factors, features, indicators, model, pe
 from barsmith.operators import fundamental_scores as fundamental_rules
 from barsmith.operators import ic_confidence as confidence
 from barsmith.operators import portfolio_backtest as backtest
+from barsmith.operators import score_portfolios as bucket_portfolios
+from barsmith.operators import survivorship
+from barsmith.operators.ic_history import ICHistory
 from barsmith.plans import cycle
 from barsmith.session import work_path
 from barsmith.sinks.keyed_store import KeyedStore
@@ -397,6 +400,21 @@ def ic_confidence(spark: SparkSession, root: str) -> DataFrame:
     return confidence.ic_confidence(_series(spark, root))
 
 
+def rank_ic_history(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the monthly table of the score's rank IC up to date and return it."""
+    return ICHistory(spark, _state(spark, root, "ic_history")).update(_series(spark, root))
+
+
+def survivorship_bias(spark: SparkSession, root: str) -> DataFrame:
+    """The score study on all symbols, today's largest, and the largest of each day."""
+    return survivorship.survivorship_bias(_series(spark, root))
+
+
+def score_portfolios(spark: SparkSession, root: str) -> DataFrame:
+    """Returns after fees of one portfolio for each score bucket."""
+    return bucket_portfolios.score_portfolios(_series(spark, root))
+
+
 def custom_signal_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """The technical scorecard with a reversal signal that remembers the last three-day run."""
     return stateful_signals.custom_scorecard(_clean(spark, root))
