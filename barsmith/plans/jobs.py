@@ -26,7 +26,7 @@ from barsmith.operators import fundamental_scores as fundamental_rules
 from barsmith.operators import ic_confidence as confidence
 from barsmith.operators import portfolio_backtest as backtest
 from barsmith.operators import score_portfolios as bucket_portfolios
-from barsmith.operators import survivorship
+from barsmith.operators import lookahead, survivorship
 from barsmith.operators.ic_history import ICHistory
 from barsmith.plans import cycle
 from barsmith.session import work_path
@@ -410,6 +410,11 @@ def survivorship_bias(spark: SparkSession, root: str) -> DataFrame:
     return survivorship.survivorship_bias(_series(spark, root))
 
 
+def lookahead_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose score in today's data differs from the one known that evening."""
+    return lookahead.lookahead_audit(read_table(spark, root, "daily_bars"))
+
+
 def score_portfolios(spark: SparkSession, root: str) -> DataFrame:
     """Returns after fees of one portfolio for each score bucket."""
     return bucket_portfolios.score_portfolios(_series(spark, root))
