@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -473,37 +474,31 @@ def model_study(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dataset_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts at each stage of the research data, one row per measure."""
-    raw = read_table(spark, root, "daily_bars")
-    clean = _clean(spark, root).checkpoint(eager=True)
+    """Row counts at each stage of the research data, one row per measure.
+
+    Each stage is read once for all of its counts.  Which rows are samples depends only on
+    their positions, so no score is computed for them.
+    """
+    clean = _clean(spark, root).select(*bar_source.BAR_COLUMNS).checkpoint(eager=True)
     series = bar_source.analysis_series(clean)
-    history = bar_source.min_history_symbols(series, STUDY.min_bars)
-    samples = factors.factor_samples(series, STUDY.horizon)
-    ic_rows = (factors.eligible_series(series)
-               .where(factors.sample_mask(STUDY, max(STUDY.ic_horizons))))
-    # Counted four times below, so the features are computed once.
-    split = features.time_split(features.feature_matrix(series)).select("split").checkpoint(eager=True)
-
-    def one(name: str, df: DataFrame, expr=None) -> DataFrame:
-        value = F.count(F.lit(1)) if expr is None else expr
-        return df.agg(value.cast("long").alias("value")).select(F.lit(name).alias("measure"),
-                                                                "value")
-    quarantined = bar_source.quarantined_bars(clean).select("symbol", "trade_date").distinct()
-    parts = [
-        one("raw_rows", raw), one("clean_bars", clean), one("quarantined_bars", quarantined),
-        one("analysis_bars", series),
-        one("symbols", series.select("symbol").distinct()),
-        one("eligible_symbols", history.where("eligible")),
-        one("bucket_samples", samples), one("ic_samples", ic_rows),
-        one("feature_rows", split),
-        one("train_rows", split.where(F.col("split") == "train")),
-        one("validation_rows", split.where(F.col("split") == "validation")),
-        one("test_rows", split.where(F.col("split") == "test")),
+    usable = F.col("close").isNotNull() & F.col("volume").isNotNull()
+    first, rows = F.col("i") == 0, F.count(F.lit(1))
+    stages = [
+        read_table(spark, root, "daily_bars").agg(rows.alias("raw_rows")),
+        clean.agg(rows.alias("clean_bars"), F.count_if(~usable).alias("quarantined_bars"),
+                  F.count_if(usable).alias("analysis_bars")),
+        bar_source.with_positions(series).agg(
+            F.count_if(first).alias("symbols"),
+            F.count_if(first & (F.col("n") >= STUDY.min_bars)).alias("eligible_symbols"),
+            F.count_if(factors.sample_mask(STUDY, STUDY.horizon)).alias("bucket_samples"),
+            F.count_if(factors.sample_mask(STUDY, max(STUDY.ic_horizons))).alias("ic_samples")),
+        features.time_split(features.feature_matrix(series)).agg(
+            rows.alias("feature_rows"),
+            *[F.count_if(F.col("split") == part).alias(f"{part}_rows")
+              for part in ("train", "validation", "test")]),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, (
+        stage.unpivot([], stage.columns, "measure", "value") for stage in stages))
 
 
 # Scorecards ---------------------------------------------------------------------
