@@ -28,6 +28,7 @@ from barsmith.operators import ic_confidence as confidence
 from barsmith.operators import portfolio_backtest as backtest
 from barsmith.operators import score_portfolios as bucket_portfolios
 from barsmith.operators import lookahead, survivorship
+from barsmith.operators.block_smoothing import smoothed_in_blocks
 from barsmith.operators.ic_history import ICHistory
 from barsmith.plans import cycle
 from barsmith.session import work_path
@@ -36,7 +37,7 @@ from barsmith.sources import bars as bar_source
 from barsmith.sources import broker, universe_files
 from barsmith.sources.fundamentals import latest_profiles
 from barsmith.sources.tables import read_table, stream_path, table_path
-from barsmith.operators.recurrences import recurrence_pass
+from barsmith.operators.recurrences import MACD_FAST, MACD_SLOW, recurrence_pass, span_alpha
 from barsmith.streaming import bars as bar_streams
 from barsmith.streaming import orders as order_streams
 from barsmith.streaming import scores as score_streams
@@ -222,6 +223,12 @@ def ewm_smoothing(spark: SparkSession, root: str) -> DataFrame:
         "symbol", "trade_date", "ema_12", "ema_26")
 
 
+def ewm_long_series(spark: SparkSession, root: str) -> DataFrame:
+    """Running means of close at spans 12 and 26, each year of a symbol in a task of its own."""
+    return smoothed_in_blocks(_series(spark, root), F.year("trade_date"), {
+        "ema_12": span_alpha(MACD_FAST), "ema_26": span_alpha(MACD_SLOW)})
+
+
 def rsi_wilder(spark: SparkSession, root: str) -> DataFrame:
     return recurrence_pass(_series(spark, root), ["rsi_wilder"]).select(
         "symbol", "trade_date", F.col("rsi_wilder").alias("rsi"))
