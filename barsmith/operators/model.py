@@ -1,11 +1,7 @@
 """Boosted-tree direction model with early stopping on validation log-loss.
 
-Spark ML's gradient-boosted trees stop at the first round that does not
-improve the validation error; the study instead keeps boosting while a
-lower validation log-loss appears within ``patience`` rounds.  So the model
-is fitted for a round budget, the validation loss of every prefix is read
-with ``evaluateEachIteration`` (one number per round), and the model is
-refitted with the chosen number of rounds.  The same seed and input give
+Boosting goes on while a lower validation log-loss appears within ``patience`` rounds; the
+trees up to the lowest loss are kept.  No round is fitted twice.  The same seed and input give
 the same model.
 """
 
@@ -13,36 +9,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.config import MODEL, ModelParams
+from barsmith.operators.boosting import BoostedTrees, boost
 from barsmith.operators.features import FEATURES
 
 
 @dataclass
 class FittedDirectionModel:
-    model: GBTClassificationModel
+    model: BoostedTrees
     rounds: int
     validation_losses: list[float]
 
 
-def assemble(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features",
-                           handleInvalid="error").transform(df)
-
-
-def _classifier(params: ModelParams, rounds: int) -> GBTClassifier:
-    return GBTClassifier(labelCol="label", featuresCol="features", maxIter=rounds,
-                         maxDepth=params.max_depth, stepSize=params.learning_rate,
-                         subsamplingRate=params.subsample,
-                         featureSubsetStrategy=str(params.feature_fraction),
-                         lossType="logistic", seed=params.seed)
-
-
 def choose_rounds(losses: list[float], patience: int) -> tuple[int, bool]:
     """Rounds kept and whether the patience rule settled within ``losses``.
 
@@ -64,58 +45,48 @@ def fit_direction_model(split_features: DataFrame,
                         params: ModelParams = MODEL) -> FittedDirectionModel:
     """Fit on 'train' rows; pick the number of rounds on 'validation' rows.
 
-    The round budget grows geometrically (2 x patience, then doubling, up to
-    ``max_rounds``) until the patience rule settles, so a study whose best
-    round comes early never pays for all rounds.
+    Without validation rows the model has 2 x patience rounds, at most ``max_rounds``.
     """
-    data = assemble(split_features.select("split", "label", *FEATURES))
-    train = data.where(F.col("split") == "train").select("label", "features").persist()
-    validation = data.where(F.col("split") == "validation").select("label", "features").persist()
-    has_validation = bool(validation.take(1))
-    budget = min(params.max_rounds, 2 * params.patience)
-    while True:
-        model = _classifier(params, budget).fit(train)
-        if not has_validation:
-            rounds, losses = budget, []
-            break
-        losses = [float(x) for x in model.evaluateEachIteration(validation)]
-        rounds, settled = choose_rounds(losses, params.patience)
-        if settled or budget >= params.max_rounds:
-            break
-        budget = min(params.max_rounds, budget * 2)
-    if rounds != budget:
-        model = _classifier(params, rounds).fit(train)
-    train.unpersist()
-    validation.unpersist()
-    return FittedDirectionModel(model, rounds, losses)
+    data = split_features.select("symbol", "trade_date", "split", "label", *FEATURES)
+    unchecked = min(params.max_rounds, 2 * params.patience)
+
+    def enough(losses: list[float]) -> bool:
+        if losses and losses[0] != losses[0]:
+            return len(losses) >= unchecked
+        return choose_rounds(losses, params.patience)[1]
+
+    model, losses = boost(data, FEATURES, params, enough)
+    if losses[0] != losses[0]:
+        rounds, losses = unchecked, []
+    else:
+        rounds = choose_rounds(losses, params.patience)[0]
+    return FittedDirectionModel(model.first(rounds), rounds, losses)
 
 
 def save_model(fitted: FittedDirectionModel, path: str) -> None:
-    fitted.model.write().overwrite().save(path)
+    text = SparkSession.active().createDataFrame([(fitted.model.to_json(),)], "model string")
+    text.coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def load_model(path: str) -> GBTClassificationModel:
-    return GBTClassificationModel.load(path)
+def load_model(path: str) -> BoostedTrees:
+    return BoostedTrees.from_json(SparkSession.active().read.schema("model string").parquet(path).first().model)
 
 
-def predict_direction(split_features: DataFrame, model: GBTClassificationModel) -> DataFrame:
+def predict_direction(split_features: DataFrame, model: BoostedTrees) -> DataFrame:
     """Probability of an up day and the 0/1 call for validation and test rows."""
     rows = split_features.where(F.col("split").isin("validation", "test"))
-    scored = model.transform(assemble(rows))
-    prob = vector_to_array("probability")[1]
-    return scored.select("symbol", "trade_date", "split", "label",
-                         prob.alias("probability"),
-                         F.when(prob > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
+    scored = rows.select("symbol", "trade_date", "split", "label", model.probability().alias("probability"))
+    return scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int"))
 
 
 def training_summary(split_features: DataFrame, fitted: FittedDirectionModel) -> DataFrame:
     """One row: sizes, feature names, rounds kept and validation quality."""
     rows = split_features.where(F.col("split").isin("train", "validation"))
-    scored = fitted.model.transform(assemble(rows))
+    scored = rows.select("split", "label", fitted.model.probability().alias("probability"))
     is_val = F.col("split") == "validation"
-    p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-15)), F.lit(1 - 1e-15))
+    p = F.least(F.greatest("probability", F.lit(1e-15)), F.lit(1 - 1e-15))
     loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
-    correct = (F.col("label") == F.col("prediction").cast("int")).cast("double")
+    correct = (F.col("label") == (F.col("probability") > 0.5).cast("int")).cast("double")
     return scored.agg(
         F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
         F.count(F.when(is_val, 1)).alias("n_validation"),
@@ -125,11 +96,9 @@ def training_summary(split_features: DataFrame, fitted: FittedDirectionModel) ->
         F.avg(F.when(is_val, correct)).alias("validation_accuracy"))
 
 
-def top_features(spark: SparkSession, model: GBTClassificationModel, k: int = 15) -> DataFrame:
+def top_features(spark: SparkSession, model: BoostedTrees, k: int = 15) -> DataFrame:
     """The k most important features, rank 1 the least important of them."""
-    imp = model.featureImportances.toArray().tolist()
-    total = sum(imp)
-    rows = [(name, float(v / total) if total > 0 else 0.0) for name, v in zip(FEATURES, imp)]
+    rows = list(zip(model.names, model.importances.tolist(), strict=True))
     frame = spark.createDataFrame(rows, "feature string, importance double")
     top = frame.withColumn("_r", F.row_number().over(
         Window.orderBy(F.desc("importance"), F.asc("feature")))).where(F.col("_r") <= k)

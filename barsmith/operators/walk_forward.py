@@ -4,9 +4,8 @@ For every test period a new model learns from earlier rows only: the months righ
 the period choose the number of rounds, everything before them trains.  A label rests on
 the next close, so a row whose next close lies in a later part is left out.
 
-Boosting draws its row samples by partition.  The rows of each fit are therefore dealt
-into partitions by their own number and key, so bars dated in or after a period can't
-change its model.
+A model depends only on the rows that it learns from, so bars dated in or after a period
+can't change its model.
 """
 
 from __future__ import annotations
@@ -21,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.config import MODEL, ModelParams
-from barsmith.operators.features import FEATURES
-from barsmith.operators.model import FittedDirectionModel, assemble, fit_direction_model
+from barsmith.operators.model import FittedDirectionModel, fit_direction_model
 
 HALF_YEAR = 6
 HALF_YEARS = tuple(dt.date(year, month, 1) for year in (2023, 2024) for month in (1, 7))
@@ -54,10 +52,8 @@ class Period:
 def fit_period(features: DataFrame, period: Period, rows: int, params: ModelParams = MODEL,
                rows_a_task: int = 250_000) -> FittedDirectionModel:
     """Fit a period's model; ``rows`` is the number of its training and validation rows."""
-    learned = (features.withColumn("split", period.split()).where("split in ('train', 'validation')")
-               .repartition(1 + rows // rows_a_task, "symbol", "trade_date")
-               .sortWithinPartitions("symbol", "trade_date"))
-    return fit_direction_model(learned, params)
+    learned = features.withColumn("split", period.split()).where("split in ('train', 'validation')")
+    return fit_direction_model(learned.coalesce(1 + rows // rows_a_task), params)
 
 
 def walk_forward_study(features: DataFrame, starts: Sequence[dt.date] = HALF_YEARS,
@@ -81,9 +77,9 @@ def walk_forward_study(features: DataFrame, starts: Sequence[dt.date] = HALF_YEA
         accuracy = None
         if sizes.train and sizes.validation:
             fitted = fit_period(features, period, sizes.train + sizes.validation, params)
-            tested = assemble(features.where(split == "test").select("label", *FEATURES))
-            accuracy = fitted.model.transform(tested).agg(
-                F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+            tested = features.where(split == "test").select("label", fitted.model.probability().alias("probability"))
+            accuracy = tested.agg(F.avg(
+                ((F.col("probability") > 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
         return (period.start, *sizes[:3], sizes.up_share, accuracy)
 
     spark = features.sparkSession

@@ -349,7 +349,7 @@ def time_split(spark: SparkSession, root: str) -> DataFrame:
 
 def _model_path(spark: SparkSession, root: str) -> str:
     """Where the model of the present bars and parameters is kept."""
-    return _state(spark, root, "direction_model", _input_version(spark, root, "daily_bars", MODEL))
+    return _state(spark, root, "direction_trees", _input_version(spark, root, "daily_bars", MODEL))
 
 
 def _fitted(spark: SparkSession, root: str, split: DataFrame | None = None):
