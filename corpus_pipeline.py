@@ -82,7 +82,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Places of all documents' tokens in training sequences; an empty text takes one end token."""
     # Executors still hold memory of the earlier stages, so the encoder gets less.
-    return pack_documents(docs, read_tokenizer(default_tokenizer()), remember=200_000)
+    return pack_documents(docs, read_tokenizer(default_tokenizer()), remember=100_000)
 
 
 STAGES = [

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from barsmith.llm.sequence_packing import evolve, pack_documents
 from barsmith.llm.token_files import (document_checksums, pack_ids, read_token_files, unpack_ids,
                                       write_token_files)
-from barsmith.llm.tokenize_texts import LibraryParts, TextEncoder
+from barsmith.llm.tokenize_texts import KEPT, LibraryParts, TextEncoder, encoder_for
 from barsmith.session import work_path
 
 CAPACITY = 256
@@ -42,6 +42,15 @@ def test_encoder_agrees_with_the_tokenizer_on_odd_spacing(tokenizer_json):
             assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_encoder_with_little_room_starts_small_and_leaves_nothing(tokenizer_json):
+    with encoder_for(tokenizer_json) as roomy:
+        roomy.encode(pa.array(["some words to remember"]))
+    with encoder_for(tokenizer_json, KEPT - 1) as small:
+        assert small is not roomy and len(small.numbers) == 0 and small.encode_parts.__self__.at_once == 1
+    with encoder_for(tokenizer_json) as later:
+        assert later is not small and later is not roomy
+
+
 @pytest.mark.parametrize("ids", [[], [7], [0, 50256] * 3, list(range(70_000)) * 2, [2**31, 1, 1]])
 def test_ids_survive_packing(ids):
     if ids == [2**31, 1, 1]:
