@@ -41,3 +41,13 @@ def test_every_round_is_grown_once(rows, monkeypatch):
     assert fitted.validation_losses[fitted.rounds - 1] == best
     summary = model.training_summary(rows, fitted).first()
     assert summary.validation_logloss == pytest.approx(best, abs=1e-5) and summary.validation_accuracy > 0.7
+
+
+def test_model_depends_on_rows_only_and_survives_storage(rows, tmp_path):
+    params = ModelParams(max_rounds=7, patience=7, max_depth=3)
+    one = model.fit_direction_model(rows, params)
+    two = model.fit_direction_model(rows.orderBy(F.rand(3)).repartition(5), params)
+    assert one.model.to_json() == two.model.to_json()
+    model.save_model(one, str(tmp_path / "kept"))
+    assert model.load_model(str(tmp_path / "kept")).to_json() == one.model.to_json()
+    assert one.model.importances[FEATURES.index("ret_1d")] == 0 and one.model.importances.sum() == pytest.approx(1)
