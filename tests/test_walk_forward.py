@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.config import ModelParams
+from barsmith.operators import boosting
 from barsmith.operators.features import FEATURES, feature_matrix
 from barsmith.operators.walk_forward import Period, fit_period, months_later, walk_forward_study
 from test_model_study import synthetic_bars
@@ -63,3 +64,11 @@ def test_periods_without_a_past_have_no_accuracy(spark, bars):
     empty = matrix(bars.limit(0))
     assert set(FEATURES) <= set(empty.columns)
     assert walk_forward_study(empty, STARTS, 2, QUICK).count() == 0
+
+
+def test_periods_grow_each_round_once(bars, monkeypatch):
+    grown = []
+    grow = boosting.grow
+    monkeypatch.setattr(boosting, "grow", lambda *args: grown.append(args[3]) or grow(*args))
+    walk_forward_study(matrix(bars), STARTS[:2], 2, ModelParams(max_rounds=7, patience=7, max_depth=2))
+    assert sorted(grown) == sorted([*range(7)] * 2)
