@@ -51,3 +51,21 @@ def test_model_depends_on_rows_only_and_survives_storage(rows, tmp_path):
     model.save_model(one, str(tmp_path / "kept"))
     assert model.load_model(str(tmp_path / "kept")).to_json() == one.model.to_json()
     assert one.model.importances[FEATURES.index("ret_1d")] == 0 and one.model.importances.sum() == pytest.approx(1)
+
+
+def test_probabilities_match_a_plain_loop(rows):
+    fitted = model.fit_direction_model(rows, ModelParams(max_rounds=5, patience=5, max_depth=3)).model
+    made = {(r.symbol, r.trade_date): r for r in model.predict_direction(rows, fitted).collect()}
+    tested = rows.where("split = 'validation'").collect()
+    assert len(made) == len(tested) == 1000
+    for row in tested[:200]:
+        score = 0.0
+        for features, cuts, values in zip(*fitted.trees, strict=True):
+            node = 0
+            while node < len(features):
+                cut, value = cuts[node], row[FEATURES[features[node]]]
+                edges = fitted.edges[features[node]]
+                node = 2 * node + (2 if cut < len(edges) and value > edges[cut] else 1)
+            score += values[node - len(features)]
+        got = made[row.symbol, row.trade_date]
+        assert got.probability == pytest.approx(1 / (1 + np.exp(-score))) and got.prediction == int(score > 0)
