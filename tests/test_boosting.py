@@ -69,3 +69,22 @@ def test_probabilities_match_a_plain_loop(rows):
             score += values[node - len(features)]
         got = made[row.symbol, row.trade_date]
         assert got.probability == pytest.approx(1 / (1 + np.exp(-score))) and got.prediction == int(score > 0)
+
+
+def test_first_split_is_the_best_one(rows):
+    """One tree of one level, all rows and features: compared with all cuts tried in a loop."""
+    fitted = model.fit_direction_model(rows, ModelParams(max_rounds=1, max_depth=1, subsample=1.0,
+                                                         feature_fraction=1.0)).model
+    train = rows.where("split = 'train'").toPandas()
+    gradient = train["label"].to_numpy() - 0.5
+
+    def gain(feature: int, cut: int) -> float:
+        left = train[FEATURES[feature]].to_numpy() <= fitted.edges[feature][cut]
+        parts = [gradient[left], gradient[~left]]
+        return sum(p.sum() ** 2 / len(p) for p in parts if len(p)) - gradient.sum() ** 2 / len(gradient)
+
+    best = max(gain(f, c) for f, edges in enumerate(fitted.edges) for c in range(len(edges)))
+    features, cuts, values = (x[0] for x in fitted.trees)
+    assert gain(features[0], cuts[0]) == pytest.approx(best) == pytest.approx(fitted.gains[0][0])
+    left = train[FEATURES[features[0]]].to_numpy() <= fitted.edges[features[0]][cuts[0]]
+    assert values == pytest.approx([0.2 * gradient[left].mean(), 0.2 * gradient[~left].mean()], abs=1e-5)
