@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from barsmith.config import ModelParams
+from barsmith.operators.boosting import scores
 from barsmith.operators.features import FEATURES
 from barsmith.operators.model import fit_direction_model
-from barsmith.operators.permutation import permutation_importance
+from barsmith.operators.permutation import correct_calls, permutation_importance
 
 
 def test_planted_feature_comes_first(spark):
@@ -32,3 +34,18 @@ def test_planted_feature_comes_first(spark):
     again = permutation_importance(tested.repartition(5), model).collect()
     assert {r.feature: tuple(r) for r in again} == {f: tuple(r) for f, r in made.items()}
     assert permutation_importance(tested.limit(0), model).count() == 0
+
+
+def test_changed_trees_give_the_same_calls_as_all_trees():
+    # Made up: random trees of two levels and random bin numbers of five features.
+    rng = np.random.default_rng(2)
+    trees = rng.integers(0, 5, (12, 3)), rng.integers(5, 25, (12, 3)), rng.integers(-99, 99, (12, 4)) / 1024
+    own, donor = rng.integers(0, 32, (2, 400, 5)).astype(np.uint8)
+    label = rng.integers(0, 2, 400)
+    batch = pd.DataFrame({"label": label, "own": [r.tobytes() for r in own], "donor": [r.tobytes() for r in donor]})
+    made = pd.concat(correct_calls(trees)(iter([batch]))).set_index("number")["correct"]
+    for f in range(-1, 5):
+        mixed = own.copy()
+        if f >= 0:
+            mixed[:, f] = donor[:, f]
+        assert made[f] == ((sum(scores(mixed.T, trees)) > 0) == (label == 1)).sum()
