@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.config import DEFAULT_STUDY_END, DEFAULT_STUDY_START, MODEL, ModelParams
-from barsmith.functions.columns import safe_div
-from barsmith.operators.indicators import (bollinger_pct_col, cci_col, direction_label_col,
-                                           ma_deviation_cols, ret_back, volume_ratio_cols)
-from barsmith.operators.recurrences import recurrence_pass
+from barsmith.operators.indicators import direction_label_col
+from barsmith.operators.rolling import with_features
 from barsmith.sources.bars import bars_range
 
 FEATURES = ("ret_1d", "ret_3d", "ret_5d", "ret_10d", "ret_20d",
@@ -38,18 +36,13 @@ def feature_matrix(series: DataFrame, start: dt.date = DEFAULT_STUDY_START,
     ranged = bars_range(series, start, end, symbols)
     complete = ranged.where(F.col("open").isNotNull() & F.col("high").isNotNull()
                             & F.col("low").isNotNull())
-    windows = complete.select(
-        "symbol", "trade_date", "high", "low", "close", "pct_chg",
-        *[ret_back(k).alias(f"ret_{k}d") for k in (1, 3, 5, 10, 20)],
-        *ma_deviation_cols(), *volume_ratio_cols(),
-        bollinger_pct_col().alias("bb_pct"), cci_col().alias("cci_14"),
+    labelled = complete.select(
+        "symbol", "trade_date", "high", "low", "close", "volume", "pct_chg",
         direction_label_col().alias("label"),
         F.lead("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date")).alias("label_date"))
-    # Windows first, the grouped recursive pass last: both use the bar
-    # source's partitioning by symbol, so the matrix costs one shuffle.
-    frame = recurrence_pass(windows, ["rsi_6", "rsi_14", "macd", "macd_signal", "macd_diff",
-                                      "atr_14"])
-    frame = frame.withColumn("atr_pct", safe_div(F.col("atr_14"), F.col("close")))
+    # The label's windows and the grouped pass both use the bar source's
+    # partitioning by symbol, so the matrix costs one shuffle.
+    frame = with_features(labelled, FEATURES)
     complete = F.col("pct_chg").isNotNull()
     for name in FEATURES:
         complete = complete & F.col(name).isNotNull()
