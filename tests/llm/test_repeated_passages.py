@@ -94,3 +94,18 @@ def test_runs_of_words(spark):
         assert bytes(row.passages.kept).decode().split() == [w for i, w in enumerate(words) if i not in gone]
         removed += len(gone)
     assert removed > 0
+
+
+def test_texts_with_more_columns_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(i, f"made up {i} " * 60, "en") for i in range(20)],
+                                 "doc_id long, text string, lang string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        made = remove_repeated_passages(docs)
+        assert len(made.collect()) == 20
+        plan = made._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # c0, c1 and c2 are the documents' columns.
+    assert any("ReusedExchange [c0#" in line and "c1#" in line and "c2#" in line for line in plan)
