@@ -56,6 +56,7 @@ def binned(values: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> np.ndar
 
 def nodes(bins: np.ndarray, features: np.ndarray, cuts: np.ndarray, levels: int) -> np.ndarray:
     """The node, counted within its level, that each row reaches after ``levels`` levels."""
+    cuts = cuts.astype(np.uint8)  # numpy compares bytes with bytes several times faster than with longer numbers
     node = np.zeros(bins.shape[1], np.uint8)
     for level in range(levels):
         right = np.zeros(bins.shape[1], bool)
