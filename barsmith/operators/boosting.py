@@ -253,12 +253,22 @@ def grow(stored: RDD, since: Trees, params: ModelParams, number: int,
     return features, cuts, np.rint(values * LEAF_UNIT) / LEAF_UNIT, gains
 
 
+def quantiles(values: np.ndarray) -> np.ndarray:
+    """The values that cut sorted numbers into BINS parts of equal size, interpolated as Spark's percentile does."""
+    if not len(values):
+        return np.zeros(0)
+    values = np.sort(values)
+    place = np.arange(1, BINS) / BINS * (len(values) - 1)
+    below, above = np.floor(place).astype(int), np.ceil(place).astype(int)
+    between = (above - place) * values[below] + (place - below) * values[above]
+    return np.where(values[below] == values[above], values[below], between)
+
+
 def bin_edges(rows: DataFrame, names: Sequence[str], n_rows: int) -> list[np.ndarray]:
     """Values that separate each feature's bins, from the quantiles of at most about QUANTILE_ROWS rows."""
     some = rows.where(F.col("key") < F.lit(min(2 ** 32, 2 ** 32 * QUANTILE_ROWS // max(1, n_rows))))
-    parts = F.array(*(F.lit(k / BINS) for k in range(1, BINS)))
-    found = some.agg(*(F.percentile(F.col(name).cast("double"), parts).alias(name) for name in names)).first()
-    return [np.unique(np.array(edges or [], float)) for edges in found]
+    found = some.select(*(F.col(name).cast("double") for name in names)).toArrow()
+    return [np.unique(quantiles(found[name].to_numpy())) for name in names]
 
 
 def boost(rows: DataFrame, names: Sequence[str], params: ModelParams,

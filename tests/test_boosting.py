@@ -88,3 +88,12 @@ def test_first_split_is_the_best_one(rows):
     assert gain(features[0], cuts[0]) == pytest.approx(best) == pytest.approx(fitted.gains[0][0])
     left = train[FEATURES[features[0]]].to_numpy() <= fitted.edges[features[0]][cuts[0]]
     assert values == pytest.approx([0.2 * gradient[left].mean(), 0.2 * gradient[~left].mean()], abs=1e-5)
+
+
+def test_bin_edges_are_sparks_percentiles(rows):
+    keyed = rows.withColumn("key", F.lit(0))
+    parts = F.array(*(F.lit(k / boosting.BINS) for k in range(1, boosting.BINS)))
+    wanted = rows.agg(*(F.percentile(name, parts) for name in FEATURES)).first()
+    for edges, exact in zip(boosting.bin_edges(keyed, FEATURES, 3000), wanted, strict=True):
+        assert edges.tolist() == sorted(set(exact))
+    assert all(len(edges) == 0 for edges in boosting.bin_edges(keyed.where("false"), FEATURES, 0))
