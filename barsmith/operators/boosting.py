@@ -196,6 +196,21 @@ def summed(stored: RDD, of_block: Callable[[Block], np.ndarray]) -> np.ndarray:
     return sum(stored.mapPartitions(task).collect())
 
 
+def bin_sums(bins: np.ndarray, node: np.ndarray, weight: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The weights of all rows by feature, node and bin.
+
+    Two features share one pass over the rows, by both their bins; whole weights keep the sums exact.
+    """
+    first = node.astype(np.intp) * BINS ** 2
+    sums = []
+    for f in range(0, len(bins), 2):
+        one, other = bins[f], bins[min(f + 1, len(bins) - 1)]
+        pair = np.bincount(first + (one.astype(np.uint16) * BINS + other), weight, n_nodes * BINS ** 2)
+        pair = pair.reshape(n_nodes, BINS, BINS)
+        sums += [pair.sum(2), pair.sum(1)]
+    return np.array(sums[:len(bins)])
+
+
 def histograms(stored: RDD, since: Trees, grown: tuple[np.ndarray, np.ndarray], level: int,
                chosen: np.ndarray, draw: tuple[int, int]) -> np.ndarray:
     """Rows and gradients by node of a level, chosen feature and bin: an array of 2 x nodes x features x bins.
@@ -211,11 +226,9 @@ def histograms(stored: RDD, since: Trees, grown: tuple[np.ndarray, np.ndarray],
             score = score + more.astype(np.float32)
         gradient = np.rint((labels - probability(score)) * UNIT)
         weight = np.where(keys * factor < below, gradient + ROW, 0.0)
-        first = nodes(bins, *grown, level).astype(np.intp) * BINS
-        size = BINS << level
-        both = np.array([np.bincount(first + bins[f], weight, size) for f in chosen])
+        both = bin_sums(bins[chosen], nodes(bins, *grown, level), weight, 1 << level)
         count = np.rint(both / ROW)
-        return np.array([count, both - count * ROW]).reshape(2, len(chosen), -1, BINS).swapaxes(1, 2)
+        return np.array([count, both - count * ROW]).swapaxes(1, 2)
 
     return summed(stored, of_block)
 

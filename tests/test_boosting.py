@@ -90,6 +90,17 @@ def test_first_split_is_the_best_one(rows):
     assert values == pytest.approx([0.2 * gradient[left].mean(), 0.2 * gradient[~left].mean()], abs=1e-5)
 
 
+def test_bin_sums_match_a_count_for_each_feature():
+    rng = np.random.default_rng(3)
+    node, weight = rng.integers(0, 4, 500), rng.integers(-9, 9, 500).astype(float)
+    for n_features in (1, 2, 5):
+        bins = rng.integers(0, boosting.BINS, (n_features, 500)).astype(np.uint8)
+        plain = np.zeros((n_features, 4, boosting.BINS))
+        for f in range(n_features):
+            np.add.at(plain[f], (node, bins[f]), weight)
+        assert (boosting.bin_sums(bins, node, weight, 4) == plain).all()
+
+
 def test_bin_edges_are_sparks_percentiles(rows):
     keyed = rows.withColumn("key", F.lit(0))
     parts = F.array(*(F.lit(k / boosting.BINS) for k in range(1, boosting.BINS)))
