@@ -30,6 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BINS = 32
 BLOCK_ROWS = 65_536
+# A task costs Spark about as much time as counting so many rows takes.
+TASK_ROWS = 4 * BLOCK_ROWS
 # Rows, chosen by hash, whose quantiles separate the bins.
 QUANTILE_ROWS = 50_000
 # Rounds between two updates of the stored scores.
@@ -298,8 +300,8 @@ def boost(rows: DataFrame, names: Sequence[str], params: ModelParams,
     if not sizes.get("train"):
         raise ValueError("there are no rows to train on")
     edges = bin_edges(parts["train"], names, sizes["train"])
-    most = 2 * rows.sparkSession.sparkContext.defaultParallelism
-    train, tested = (blocks(parts[part], names, edges, min(most, 1 + sizes.get(part, 0) // BLOCK_ROWS))
+    most = rows.sparkSession.sparkContext.defaultParallelism
+    train, tested = (blocks(parts[part], names, edges, min(most, 1 + sizes.get(part, 0) // TASK_ROWS))
                      for part in parts)
     grown, losses = [], []
 

@@ -108,3 +108,12 @@ def test_bin_edges_are_sparks_percentiles(rows):
     for edges, exact in zip(boosting.bin_edges(keyed, FEATURES, 3000), wanted, strict=True):
         assert edges.tolist() == sorted(set(exact))
     assert all(len(edges) == 0 for edges in boosting.bin_edges(keyed.where("false"), FEATURES, 0))
+
+
+def test_a_small_table_is_fitted_in_one_task(rows, monkeypatch):
+    tasks = []
+    blocks = boosting.blocks
+    monkeypatch.setattr(boosting, "blocks", lambda *args: tasks.append(args[3]) or blocks(*args))
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 500)
+    model.fit_direction_model(rows, ModelParams(max_rounds=1))
+    assert tasks == [1, 1]
