@@ -35,7 +35,8 @@ def evening_scores(bars: pd.DataFrame, weights: TechnicalWeights) -> pd.Series:
     """The score of each day from what was known that evening; bars sorted by day and delivery."""
     day, known, close, volume = (bars[c].to_numpy() for c in ("day", "known", "close", "volume"))
     days, late = np.unique(day), known > day
-    _, month_starts = np.unique(bars["month"].to_numpy(), return_index=True)
+    months = day.astype("datetime64[D]").astype("datetime64[M]")
+    _, month_starts = np.unique(months, return_index=True)
     bounds = [*month_starts, len(bars)]
     version = np.searchsorted(np.unique(known[late]), days, side="right")
     carries, scores, done = {0: EMPTY}, {}, days[0] - 1
@@ -57,7 +58,7 @@ def evening_scores(bars: pd.DataFrame, weights: TechnicalWeights) -> pd.Series:
 
 def restated_scores(bars: pd.DataFrame, weights: TechnicalWeights) -> pd.DataFrame:
     """One symbol's days on which today's score and the evening's differ."""
-    bars = bars.sort_values(["day", "known"])
+    bars = bars.assign(known=bars["day"] + bars["delay"]).sort_values(["day", "known"])
     final = bars.drop_duplicates("day", keep="last")
     usable = final.dropna(subset=["close", "volume"])
     scores, _ = score_onward(EMPTY, usable["close"].to_numpy(), usable["volume"].to_numpy(), weights)
@@ -77,11 +78,13 @@ def lookahead_audit(raw: DataFrame, weights: TechnicalWeights = TECH_WEIGHTS) ->
     ``late_bars`` counts the symbol's bars up to that day whose newest delivery came after
     it.  A symbol's group holds one row for each bar and day of delivery, however often
     the feed repeats itself.
+
+    Every bar is shuffled twice, so rows carry the delivery's delay in days, which is mostly
+    0 and compresses well, and nothing that can be derived from the day.
     """
     known = F.greatest(F.to_date("received_at"), F.col("trade_date"))
     deliveries = (normalize_deliveries(raw).groupBy(
-        "symbol", F.unix_date("trade_date").alias("day"), F.unix_date(known).alias("known"),
-        F.unix_date(F.trunc("trade_date", "month")).alias("month"))
+        "symbol", F.unix_date("trade_date").alias("day"), F.date_diff(known, "trade_date").alias("delay"))
         .agg(F.max_by("close", "received_at").alias("close"),
              F.max_by("volume", "received_at").alias("volume")))
     found = deliveries.groupBy("symbol").applyInPandas(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -64,3 +65,16 @@ def test_timely_feeds_have_no_rows(spark):
     raw = spark.createDataFrame(made_up_deliveries(late=False), SCHEMA)
     assert lookahead_audit(raw).count() == 0
     assert lookahead_audit(raw.limit(0)).count() == 0
+
+
+def test_bars_delivered_before_their_day_are_known_that_day(spark):
+    raw = spark.createDataFrame(made_up_deliveries(late=False), SCHEMA)
+    early = raw.withColumn("received_at", F.expr("received_at - INTERVAL 3 DAYS"))
+    assert lookahead_audit(early).count() == 0
+
+
+def test_grouped_rows_carry_nothing_that_follows_from_the_day(spark):
+    raw = spark.createDataFrame(made_up_deliveries(late=False), SCHEMA)
+    plan = lookahead_audit(raw)._jdf.queryExecution().executedPlan().toString()
+    carried = re.search(r"FlatMapGroupsInPandas \[\S+\], .*?\((.*?)\)#", plan)[1]
+    assert re.findall(r"(\w+)#", carried) == ["symbol", "day", "delay", "close", "volume"]
