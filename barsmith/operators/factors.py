@@ -263,15 +263,16 @@ def profiles_known_before(samples: DataFrame, raw_profiles: DataFrame) -> DataFr
     daily = (raw_profiles.groupBy("symbol", F.to_date("fetched_at").alias("fd"))
              .agg(F.max_by(profile, "fetched_at").alias("profile")))
     # A profile fetched on day d is visible from day d + 1; at an equal day
-    # the profile row sorts before the samples.
-    marks = daily.select("symbol", F.date_add("fd", 1).alias("_t"), F.lit(0).alias("_kind"),
+    # the profile row sorts before the samples.  The order starts with trade_date, so
+    # later windows over a symbol's days need no other sort.
+    marks = daily.select("symbol", F.date_add("fd", 1).alias("trade_date"), F.lit(0).alias("_kind"),
                          "profile")
-    rows = samples.select("*", F.col("trade_date").alias("_t"), F.lit(1).alias("_kind"))
-    w = (Window.partitionBy("symbol").orderBy("_t", "_kind")
+    rows = samples.withColumn("_kind", F.lit(1))
+    w = (Window.partitionBy("symbol").orderBy("trade_date", "_kind")
          .rowsBetween(Window.unboundedPreceding, 0))
     joined = (rows.unionByName(marks, allowMissingColumns=True)
               .withColumn("profile", F.last("profile", ignorenulls=True).over(w)))
-    return joined.where(F.col("_kind") == 1).drop("_t", "_kind")
+    return joined.where(F.col("_kind") == 1).drop("_kind")
 
 
 def fundamental_factor_study(series: DataFrame, raw_profiles: DataFrame,

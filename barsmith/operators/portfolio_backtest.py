@@ -35,15 +35,20 @@ def combined_scores(series: DataFrame, raw_profiles: DataFrame, rules: RiskRules
 
     The fundamental part comes from the latest profile fetched before the day, 0 without
     one; the score is null for symbols whose profile says that they aren't shares.
+
+    Profiles are matched before the bars are scored: the grouped pass hides how its rows are
+    partitioned, so a match after it would shuffle every row by symbol again.
     """
-    scored = with_backtest_score(series, extra={"ret_1d": ret_back(1)})
-    known = profiles_known_before(scored.select("symbol", "trade_date", "close", "ret_1d", "score"),
-                                  raw_profiles)
-    rated = fundamental_scores(known.select("symbol", "trade_date", "close", "ret_1d", "score", "profile.*"),
-                               keep=("trade_date", "close", "ret_1d", "score", "quote_type"))
-    combined = F.col("score") * rules.tech_weight + F.coalesce("fund_score", F.lit(0.0)) * rules.fund_weight
-    return rated.select("symbol", "trade_date", "close", "ret_1d", F.when(
-        F.coalesce("quote_type", F.lit("EQUITY")) == "EQUITY", combined).alias("combined"))
+    known = profiles_known_before(series.select("symbol", "trade_date", "close", "volume"), raw_profiles)
+    rated = fundamental_scores(known.select("symbol", "trade_date", "close", "volume", "profile.*"),
+                               keep=("trade_date", "close", "volume", "quote_type"))
+    fundamental = F.when(F.coalesce("quote_type", F.lit("EQUITY")) == "EQUITY",
+                         F.coalesce("fund_score", F.lit(0.0)))
+    scored = with_backtest_score(
+        rated.select("symbol", "trade_date", "close", "volume", fundamental.alias("fundamental")),
+        extra={"ret_1d": ret_back(1)})
+    combined = F.col("score") * rules.tech_weight + F.col("fundamental") * rules.fund_weight
+    return scored.select("symbol", "trade_date", "close", "ret_1d", combined.alias("combined"))
 
 
 @dataclass

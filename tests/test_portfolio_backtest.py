@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from barsmith.operators.fundamental_scores import fundamental_scores
 from barsmith.operators.portfolio_backtest import combined_scores, portfolio_backtest
 from barsmith.operators.signals import score_series
+from barsmith.schemas import FUNDAMENTALS
 from barsmith.sources.bars import load_series
 from barsmith.sources.fundamentals import latest_profiles
 from barsmith.sources.tables import read_table
@@ -107,3 +109,30 @@ def test_scores_use_the_profile_of_the_day_before(spark, small_root):
     assert made == {s: None if kinds.get(s) not in (None, "EQUITY") else
                     pytest.approx(0.4 * score + 0.6 * rated.get(s, 0.0)) for s, score in scores.items()}
     assert None in made.values() and len(rated) > 0
+
+
+def test_bars_meet_their_profiles_and_scores_in_one_shuffle_by_symbol(spark, small_root):
+    plan = combined_scores(load_series(spark, small_root), read_table(spark, small_root, "fundamentals")
+                           )._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", plan)) == 1
+    assert len(re.findall(r"Sort \[symbol#\d+ ASC NULLS FIRST, trade_date", plan)) == 1
+
+
+def test_odd_profiles_leave_every_bar_in_place(spark):
+    # Made up for the test: A has no profile, B's came twice, C's has no kind or values, D is a fund, E has no bars.
+    days = [dt.date(2024, 1, n) for n in range(1, 6)]
+    series = spark.createDataFrame([(s, day, 10.0, 5.0) for s in "ABCD" for day in days],
+                                   "symbol string, trade_date date, close double, volume double")
+    fetched = dt.datetime(2024, 1, 3, 12)
+    rest = (None,) * 6
+    profiles = spark.createDataFrame(
+        [("B", fetched, None, "EQUITY", 10.0, *rest)] * 2 + [("C", fetched, None, None, float("nan"), *rest),
+         ("D", fetched, None, "ETF", 10.0, *rest), ("E", fetched, None, "EQUITY", 10.0, *rest)], FUNDAMENTALS)
+    rows = combined_scores(series, profiles).collect()
+    made = {(r.symbol, r.trade_date): r.combined for r in rows}
+    assert len(rows) == len(made) == 20
+    for day in days:
+        known, plain = day > fetched.date(), made["A", day]
+        assert made["C", day] == plain
+        assert made["B", day] == pytest.approx(plain + known * 0.6 * 1.5 / 11 * 100)
+        assert made["D", day] == (None if known else plain)
