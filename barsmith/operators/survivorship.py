survivorship_bias: size and score symbols from the same shuffled bars

Symptom: survivorship_bias reads all bars twice and shuffles them twice as often as it needs to.
Evidence: over 1.23 million deliveries (0.03 GB) it wrote 138 MB of shuffle data and read 2.46 million rows; the largest symbols of each day were stored first, in a query of their own that shuffled the bars (35 and 22 MB) as the scoring did again.
Fix: both run in one query, where Spark reuses the shuffled bars and the day's ranking; the largest symbols are no longer stored in between.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 846 -> 853 s, shuffle 1.34 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.21 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3488 -> 3228 s, shuffle 8.02 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 1.26 GB, longest task 106 -> 109 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 899 -> 846 s, shuffle 1.34 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.21 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -22,20 +22,22 @@ def largest_by_day(series: DataFrame, top: int = 20, days: int = 20,
                    params: StudyParams = STUDY) -> DataFrame:
     """The symbols with the greatest mean traded value over their last ``days`` rows, per day."""
     size = full_mean(F.col("close") * F.col("volume"), days)
+    # Joins on the day would drop rows without one; dropping them here keeps all uses of the
+    # result alike, so that Spark computes it once.
     sized = (eligible_series(series, params).select("symbol", "trade_date", size.alias("size"))
-             .where("size is not null"))
+             .where("size is not null and trade_date is not null"))
     order = Window.partitionBy("trade_date").orderBy(F.desc("size"), F.desc("symbol"))
     return (sized.withColumn("place", F.row_number().over(order)).where(F.col("place") <= top)
             .select("symbol", "trade_date"))
 
 
-def survivorship_bias(series: DataFrame, top: int = 20, params: StudyParams = STUDY) -> DataFrame:
-    """One row per universe: symbols, samples, mean return, win rate and rank IC.
+def universe_samples(series: DataFrame, top: int = 20, params: StudyParams = STUDY) -> DataFrame:
+    """symbol, score, fwd_ret and universe of every sample, one row per universe that it belongs to.
 
-    A universe without samples has counts of 0 and no other values.
+    Nothing is stored on the way: within one query, the sizes and the scores read the same
+    shuffled bars.
     """
-    spark = series.sparkSession
-    largest = largest_by_day(series, top, params=params).checkpoint(eager=True)
+    largest = largest_by_day(series, top, params=params)
     newest = largest.agg(F.max("trade_date").alias("trade_date"))
     # At most ``top`` symbols.
     today = largest.join(F.broadcast(newest), "trade_date").select("symbol", F.lit(True).alias("today"))
@@ -44,8 +46,16 @@ def survivorship_bias(series: DataFrame, top: int = 20, params: StudyParams = ST
                .join(F.broadcast(today), "symbol", "left"))
     universes = F.array_compact(F.array(F.lit("all"), F.when(F.col("today"), "hindsight"),
                                         F.when(F.col("then"), "at_the_time")))
-    rows = samples.select("symbol", "score", "fwd_ret",
-                          F.explode(universes).alias("universe")).checkpoint(eager=True)
+    return samples.select("symbol", "score", "fwd_ret", F.explode(universes).alias("universe"))
+
+
+def survivorship_bias(series: DataFrame, top: int = 20, params: StudyParams = STUDY) -> DataFrame:
+    """One row per universe: symbols, samples, mean return, win rate and rank IC.
+
+    A universe without samples has counts of 0 and no other values.
+    """
+    spark = series.sparkSession
+    rows = universe_samples(series, top, params).checkpoint(eager=True)
     returns = rows.groupBy("universe").agg(
         F.count_distinct("symbol").alias("symbols"), F.count(F.lit(1)).alias("n"),
         F.avg("fwd_ret").alias("mean_ret"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from barsmith.operators.factors import factor_samples, score_rank_ic
 from barsmith.operators.score_portfolios import score_portfolios
 from barsmith.operators.signals import with_backtest_score
-from barsmith.operators.survivorship import survivorship_bias
+from barsmith.operators.survivorship import survivorship_bias, universe_samples
 from barsmith.sources.bars import load_series
 
 
@@ -71,6 +73,24 @@ def test_universes_equal_a_count_by_hand(series):
     assert rows["all"].n == score_rank_ic(factor_samples(series)).first().n
 
 
+def test_bars_without_a_symbol_count_only_among_all(series):
+    largest = series.groupBy("symbol").agg(F.sum(F.col("close") * F.col("volume")).alias("size"))
+    name = largest.orderBy(F.desc("size")).first().symbol
+    nameless = series.withColumn("symbol", F.when(F.col("symbol") != name, F.col("symbol")))
+    before, after = ({r.universe: r for r in survivorship_bias(s, top=1).collect()} for s in (series, nameless))
+    assert after["all"].n == before["all"].n and after["all"].symbols == before["all"].symbols - 1
+    assert before["at_the_time"].n > after["at_the_time"].n
+
+
+def test_sizes_and_scores_share_their_shuffles(spark, tiny_root):
+    samples = universe_samples(load_series(spark, tiny_root))
+    samples.collect()
+    plan = samples._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    for key in ("symbol", "trade_date"):
+        assert len(re.findall(rf"[+:]- Exchange hashpartitioning\({key}#\d+, \d+\)", plan)) == 1
+    assert plan.count("FileScan") == 1
+
+
 def test_without_bars(series):
     assert score_portfolios(series.limit(0)).count() == 0
     assert [tuple(r)[1:] for r in survivorship_bias(series.limit(0)).collect()] == [(0, 0, None, None, None)] * 3
